@@ -11,7 +11,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from encore.plans import star
+from encore.plans import checks, listeners, quality, reports, star
 from encore.sources.tables import play_log, song_catalog
 
 
@@ -40,3 +40,206 @@ def dim_artists(spark: SparkSession, data_dir: str) -> DataFrame:
 def dim_time(spark: SparkSession, data_dir: str) -> DataFrame:
     """Time dimension: one calendar row per distinct event ts (millisecond grain)."""
     return star.dim_time(play_log(spark, data_dir))
+
+
+def _star_rows(spark: SparkSession, data_dir: str) -> dict[str, DataFrame]:
+    return star.build_star(play_log(spark, data_dir), song_catalog(spark, data_dir))
+
+
+# Constraint reports over the star rows (not stored) ---------------------------
+
+def check_not_null(spark: SparkSession, data_dir: str) -> DataFrame:
+    """NULL counts of every declared NOT NULL star column."""
+    return checks.check_not_null(_star_rows(spark, data_dir))
+
+
+def check_varchar_width(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Strings longer than their declared width in UTF-8 bytes, per column."""
+    return checks.check_varchar_width(_star_rows(spark, data_dir))
+
+
+def check_unique_keys(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Primary-key values occurring more than once in a star table."""
+    return checks.check_unique_keys(_star_rows(spark, data_dir))
+
+
+def check_foreign_keys(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Fact keys without a row in the referenced dimension."""
+    return checks.check_foreign_keys(_star_rows(spark, data_dir))
+
+
+# Song-play reports ------------------------------------------------------------
+
+def _ev_so(spark: SparkSession, data_dir: str):
+    return play_log(spark, data_dir), song_catalog(spark, data_dir)
+
+
+def plays_by_hour(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Song plays per hour of day."""
+    return reports.plays_by_hour(*_ev_so(spark, data_dir))
+
+
+def plays_weekday_hour(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Listening heat map: plays per weekday and hour."""
+    return reports.plays_weekday_hour(*_ev_so(spark, data_dir))
+
+
+def top_songs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ten most played catalog songs."""
+    return reports.top_songs(*_ev_so(spark, data_dir))
+
+
+def top_artists(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ten most played artists, with distinct listeners."""
+    return reports.top_artists(*_ev_so(spark, data_dir))
+
+
+def plays_by_level_daily(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Daily plays and listeners per subscription level."""
+    return reports.plays_by_level_daily(*_ev_so(spark, data_dir))
+
+
+def plays_by_state(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Plays and listeners per listener state."""
+    return reports.plays_by_state(*_ev_so(spark, data_dir))
+
+
+def top_songs_per_state(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The three most played songs of each state."""
+    return reports.top_songs_per_state(*_ev_so(spark, data_dir))
+
+
+def artist_monthly_trend(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Monthly plays per artist against the month before."""
+    return reports.artist_monthly_trend(*_ev_so(spark, data_dir))
+
+
+def plays_rollup_calendar(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Plays per day, month, year and overall in one rollup."""
+    return reports.plays_rollup_calendar(*_ev_so(spark, data_dir))
+
+
+def plays_cube_state_level(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Plays by state and level with all subtotals."""
+    return reports.plays_cube_state_level(*_ev_so(spark, data_dir))
+
+
+def artist_geo_cells(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Plays and artists per one-degree cell of artist coordinates."""
+    return reports.artist_geo_cells(*_ev_so(spark, data_dir))
+
+
+def listener_song_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Plays and last play time per identified listener and song."""
+    return reports.listener_song_counts(*_ev_so(spark, data_dir))
+
+
+def match_rate_daily(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Daily share of plays that find a catalog song."""
+    return reports.match_rate_daily(*_ev_so(spark, data_dir))
+
+
+def unmatched_tracks_top(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The twenty most played tracks missing from the catalog."""
+    return reports.unmatched_tracks_top(*_ev_so(spark, data_dir))
+
+
+def relaxed_match_songplays(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Plays matched to the catalog ignoring case, outer blanks and tiny length drift."""
+    return reports.relaxed_match_songplays(*_ev_so(spark, data_dir))
+
+
+def plays_enriched(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Fact rows joined with their user, song, artist and time rows."""
+    rows = _star_rows(spark, data_dir)
+    rows["songplays"] = rows["songplays"].drop("songplay_id")
+    return reports.plays_enriched(rows)
+
+
+# Listener behaviour -------------------------------------------------------------
+
+def daily_active_users(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Daily active listeners with event and play counts."""
+    return listeners.daily_active_users(play_log(spark, data_dir))
+
+
+def monthly_active_users(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Monthly active and paying listeners."""
+    return listeners.monthly_active_users(play_log(spark, data_dir))
+
+
+def error_rate_daily(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Daily share of events ending in HTTP 404."""
+    return listeners.error_rate_daily(play_log(spark, data_dir))
+
+
+def user_agent_platforms(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Events and listeners per device platform."""
+    return listeners.user_agent_platforms(play_log(spark, data_dir))
+
+
+def session_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Events, plays and time span of each (session, user)."""
+    return listeners.session_summary(play_log(spark, data_dir))
+
+
+def sessionize_by_gap(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Listening sessions rebuilt from a 30-minute inactivity gap."""
+    return listeners.sessionize_by_gap(play_log(spark, data_dir))
+
+
+def user_level_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Periods of unchanged subscription level per listener."""
+    return listeners.user_level_history(play_log(spark, data_dir))
+
+
+def monthly_upgrades(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Upgrades and downgrades per month."""
+    return listeners.monthly_upgrades(play_log(spark, data_dir))
+
+
+def churned_users(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Listeners who cancelled, when, and their listening before."""
+    return listeners.churned_users(play_log(spark, data_dir))
+
+
+def user_activity_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One activity profile per listener."""
+    return listeners.user_activity_summary(play_log(spark, data_dir))
+
+
+def retention_weekly_cohorts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Weekly cohorts by first activity and their later weekly activity."""
+    return listeners.retention_weekly_cohorts(play_log(spark, data_dir))
+
+
+def song_transitions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Counts of which track follows which within a session."""
+    return listeners.song_transitions(play_log(spark, data_dir))
+
+
+# Input quality ------------------------------------------------------------------
+
+def staging_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per-column profile of the staging events."""
+    return quality.staging_profile(play_log(spark, data_dir))
+
+
+def repeated_events_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Staging events delivered more than once, with copy counts."""
+    return quality.repeated_events_report(play_log(spark, data_dir))
+
+
+def catalog_quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Catalog rows failing each quality rule."""
+    return quality.catalog_quality_report(song_catalog(spark, data_dir))
+
+
+def release_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Re-released tracks grouped under their several song ids."""
+    return quality.release_groups(song_catalog(spark, data_dir))
+
+
+def artists_conformed(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One resolved row per artist id."""
+    return quality.artists_conformed(song_catalog(spark, data_dir))
