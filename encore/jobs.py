@@ -9,10 +9,16 @@ return what they read back.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 
-from encore.plans import checks, listeners, quality, reports, star
-from encore.sources.tables import play_log, song_catalog
+from encore import schemas
+from encore.plans import checks, exports, listeners, pipeline, quality, reports, star
+from encore.plans.warehouse import Warehouse
+from encore.session import shared_work_dir
+from encore.sources import json_load
+from encore.sources.tables import play_log, read_table, song_catalog
 
 
 # Star builders ---------------------------------------------------------------
@@ -243,3 +249,128 @@ def release_groups(spark: SparkSession, data_dir: str) -> DataFrame:
 def artists_conformed(spark: SparkSession, data_dir: str) -> DataFrame:
     """One resolved row per artist id."""
     return quality.artists_conformed(song_catalog(spark, data_dir))
+
+
+# Loads and stored tables (side effects go to a fresh folder) -------------------------
+
+def _warehouse(spark: SparkSession, label: str) -> Warehouse:
+    return Warehouse(spark, f"{shared_work_dir(spark)}/encore-{label}-{uuid.uuid4().hex[:12]}")
+
+
+def _raw(spark: SparkSession, data_dir: str):
+    return (
+        read_table(spark, data_dir, "log_lines"),
+        read_table(spark, data_dir, "json_paths"),
+        read_table(spark, data_dir, "song_files"),
+    )
+
+
+def validate_json_paths(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Usability of each path map for the 18-column staging events table."""
+    return json_load.validate_json_paths(read_table(spark, data_dir, "json_paths"))
+
+
+def song_files_key_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Top-level keys of the song documents and whether staging expects them."""
+    return json_load.song_files_key_drift(read_table(spark, data_dir, "song_files"))
+
+
+def load_staging_events(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Strict load of the event log through map events_v1 into staging_events, read back.
+
+    Fails as a whole, loading nothing, if any non-blank line is bad.
+    """
+    lines, json_paths, _ = _raw(spark, data_dir)
+    wh = _warehouse(spark, "load-events")
+    wh.create_tables([schemas.STAGING_EVENTS])
+    wh.append("staging_events", json_load.load_events(lines, json_paths, "events_v1"))
+    return wh.read("staging_events")
+
+
+def load_staging_songs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Strict load of the song documents into staging_songs, read back."""
+    _, _, docs = _raw(spark, data_dir)
+    wh = _warehouse(spark, "load-songs")
+    wh.create_tables([schemas.STAGING_SONGS])
+    wh.append("staging_songs", json_load.load_songs(docs))
+    return wh.read("staging_songs")
+
+
+def load_staging(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Both staging loads, events then songs: (table_name, rows_appended)."""
+    wh = _warehouse(spark, "load-staging")
+    counts = pipeline.load_staging(wh, *_raw(spark, data_dir))
+    return spark.createDataFrame(counts, "table_name string, rows_appended bigint")
+
+
+def build_star(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Star build from staged play_log and song_catalog: (table_name, rows_appended).
+
+    Stops at the first table with a NOT NULL or width violation.
+    """
+    wh = _warehouse(spark, "build-star")
+    wh.create_tables(list(schemas.STAGING_TABLES))
+    wh.append("staging_events", play_log(spark, data_dir))
+    wh.append("staging_songs", song_catalog(spark, data_dir))
+    counts = pipeline.build_star(wh)
+    return spark.createDataFrame(counts, "table_name string, rows_appended bigint")
+
+
+def run_etl(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The nightly load, raw JSON to star schema: (table_name, row_count) of seven tables."""
+    return pipeline.run_etl(_warehouse(spark, "run-etl"), *_raw(spark, data_dir))
+
+
+def full_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Reset the schema, then the whole load: (table_name, row_count)."""
+    return pipeline.full_refresh(_warehouse(spark, "full-refresh"), *_raw(spark, data_dir))
+
+
+def run_etl_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whole load setting bad records and rows aside: (table_name, rows_loaded, rows_rejected)."""
+    return pipeline.run_etl_quarantine(_warehouse(spark, "quarantine"), *_raw(spark, data_dir))
+
+
+def load_events_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Event log load that sets bad lines aside with reasons; returns the bad lines."""
+    lines, json_paths, _ = _raw(spark, data_dir)
+    return pipeline.load_events_quarantine(_warehouse(spark, "events-quarantine"), lines, json_paths)
+
+
+def load_songs_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Song document load that sets bad documents aside with reasons; returns them."""
+    _, _, docs = _raw(spark, data_dir)
+    return pipeline.load_songs_quarantine(_warehouse(spark, "songs-quarantine"), docs)
+
+
+def incremental_file_load(spark: SparkSession, data_dir: str) -> DataFrame:
+    """File-by-file event load with a ledger; a rerun skips recorded files."""
+    lines, json_paths, _ = _raw(spark, data_dir)
+    wh = _warehouse(spark, "incremental")
+    pipeline.incremental_file_load(wh, lines, json_paths)
+    return pipeline.incremental_file_load(wh, lines, json_paths)
+
+
+def identity_append(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Facts appended in two batches split at 2018-12-01 UTC, ids continuing."""
+    return exports.identity_append(_warehouse(spark, "identity"), *_ev_so(spark, data_dir))
+
+
+def bucketed_star_write(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Songplays and time stored in 8 buckets on their timestamp keys; songplays read back."""
+    location = f"{shared_work_dir(spark)}/encore-buckets-{uuid.uuid4().hex[:12]}"
+    songplays, _ = exports.bucketed_star_write(spark, *_ev_so(spark, data_dir), location, buckets=8)
+    return songplays
+
+
+def songplays_partitioned_export(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Facts written to Parquet folders per play year and month: rows per folder."""
+    path = f"{shared_work_dir(spark)}/encore-export-{uuid.uuid4().hex[:12]}/songplays"
+    return exports.songplays_partitioned_export(
+        star.songplay_rows(*_ev_so(spark, data_dir)), path
+    )
+
+
+def users_latest_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Users table kept by monthly merges of new events, newest event winning."""
+    return exports.users_latest_upsert(_warehouse(spark, "users-upsert"), play_log(spark, data_dir))
