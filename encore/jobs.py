@@ -19,6 +19,7 @@ from encore.plans.warehouse import Warehouse
 from encore.session import shared_work_dir
 from encore.sources import json_load
 from encore.sources.tables import play_log, read_table, song_catalog
+from encore.streaming import jobs as streams
 
 
 # Star builders ---------------------------------------------------------------
@@ -374,3 +375,50 @@ def songplays_partitioned_export(spark: SparkSession, data_dir: str) -> DataFram
 def users_latest_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """Users table kept by monthly merges of new events, newest event winning."""
     return exports.users_latest_upsert(_warehouse(spark, "users-upsert"), play_log(spark, data_dir))
+
+
+# Streams over the input folder ---------------------------------------------------------
+
+def _stream_paths(spark: SparkSession, label: str):
+    root = f"{shared_work_dir(spark)}/encore-{label}-{uuid.uuid4().hex[:12]}"
+    return Warehouse(spark, f"{root}/warehouse"), f"{root}/checkpoint"
+
+
+def stream_plays_hourly(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Hourly events and plays, counted continuously from the event stream."""
+    wh, ckpt = _stream_paths(spark, "stream-hourly")
+    return streams.stream_plays_hourly(spark, data_dir, wh, ckpt)
+
+
+def stream_dedup_events(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each distinct event of the stream passed on exactly once."""
+    wh, ckpt = _stream_paths(spark, "stream-dedup")
+    return streams.stream_dedup_events(spark, data_dir, wh, ckpt)
+
+
+def stream_songplays_append(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Song-play facts appended continuously as events arrive."""
+    wh, ckpt = _stream_paths(spark, "stream-songplays")
+    return streams.stream_songplays_append(
+        spark, data_dir, song_catalog(spark, data_dir), wh, ckpt
+    )
+
+
+def stream_users_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One-row-per-listener users table maintained from the event stream."""
+    wh, ckpt = _stream_paths(spark, "stream-users")
+    return streams.stream_users_upsert(spark, data_dir, wh, ckpt)
+
+
+def stream_quarantine_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Arriving log lines split into staging rows and quarantined lines."""
+    wh, ckpt = _stream_paths(spark, "stream-quarantine")
+    return streams.stream_quarantine_lines(
+        spark, data_dir, read_table(spark, data_dir, "json_paths"), wh, ckpt
+    )
+
+
+def stream_session_activity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Listening sessions closed in event time after 30 idle minutes."""
+    wh, ckpt = _stream_paths(spark, "stream-sessions")
+    return streams.stream_session_activity(spark, data_dir, wh, ckpt)

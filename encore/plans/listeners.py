@@ -81,7 +81,7 @@ def sessionize_by_gap(events: DataFrame, gap_ms: int = SESSION_GAP_MS) -> DataFr
         "user_id",
         "ts",
         gap_ms,
-        {"events": F.lit(1), "plays": _is_play().cast("int")},
+        {"events": F.lit(1), "plays": F.when(_is_play(), 1).otherwise(0)},
     )
     return sessions.select("user_id", "session_start", "session_end", "events", "plays")
 
