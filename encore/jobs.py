@@ -255,7 +255,7 @@ def artists_conformed(spark: SparkSession, data_dir: str) -> DataFrame:
 # Loads and stored tables (side effects go to a fresh folder) -------------------------
 
 def _warehouse(spark: SparkSession, label: str) -> Warehouse:
-    return Warehouse(spark, f"{shared_work_dir(spark)}/encore-{label}-{uuid.uuid4().hex[:12]}")
+    return Warehouse(spark, f"{shared_work_dir(spark)}/encore-{label}-{uuid.uuid4().hex[:12]}", new=True)
 
 
 def _raw(spark: SparkSession, data_dir: str):
@@ -381,7 +381,7 @@ def users_latest_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _stream_paths(spark: SparkSession, label: str):
     root = f"{shared_work_dir(spark)}/encore-{label}-{uuid.uuid4().hex[:12]}"
-    return Warehouse(spark, f"{root}/warehouse"), f"{root}/checkpoint"
+    return Warehouse(spark, f"{root}/warehouse", new=True), f"{root}/checkpoint"
 
 
 def stream_plays_hourly(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -180,45 +180,38 @@ def run_etl_quarantine(
     spark = wh.spark
 
     paths = json_load.checked_paths(json_paths, map_name, json_load.STAGING_EVENTS.schema)
-    # Parse each input once; the checkpoint feeds both the accepted and the rejected write.
-    ev = json_load.parse_event_lines(log_lines, paths).checkpoint()
-    so = json_load.parse_song_documents(song_docs.withColumn("line_no", F.lit(None).cast("int"))).checkpoint()
-
-    ev_good = ev.where(F.col("reason").isNull()).select(*json_load.STAGING_EVENTS.columns)
-    so_good = so.where(F.col("reason").isNull()).select(*json_load.STAGING_SONGS.columns)
-    ev_bad = ev.where(F.col("reason").isNotNull()).select(
-        F.lit("staging_events").alias("table_name"), "file_path", "line_no",
-        F.col("line").alias("raw_text"), "reason",
+    ev = json_load.parse_event_lines(log_lines, paths).select(
+        "*", F.lit("staging_events").alias("table_name"), F.col("line").alias("raw_text")
     )
-    so_bad = so.where(F.col("reason").isNotNull()).select(
-        F.lit("staging_songs").alias("table_name"), "file_path", "line_no",
-        F.col("body").alias("raw_text"), "reason",
+    so = json_load.parse_song_documents(song_docs).select(
+        "*", F.lit("staging_songs").alias("table_name"), F.lit(None).cast("int").alias("line_no"),
+        F.col("body").alias("raw_text"),
     )
-    ev_entry = wh.write_batch("staging_events", ev_good)
-    so_entry = wh.write_batch("staging_songs", so_good)
-    rej_entry = wh.write_batch("staging_rejects", ev_bad.unionByName(so_bad))
-    wh.commit([ev_entry, so_entry, rej_entry])
+    # Each input is parsed once: accepted and rejected records leave in one write.
+    ev_good, ev_bad = wh.write_split(ev, F.col("reason").isNull(), "staging_events", "staging_rejects", ("raw_text",))
+    so_good, so_bad = wh.write_split(so, F.col("reason").isNull(), "staging_songs", "staging_rejects", ("raw_text",))
+    wh.commit([ev_good, ev_bad, so_good, so_bad])
 
-    loaded = {"staging_events": ev_entry.rows, "staging_songs": so_entry.rows}
-    rejected = {"staging_events": ev.where(F.col("reason").isNotNull()).count()}
-    rejected["staging_songs"] = rej_entry.rows - rejected["staging_events"]
+    loaded = {"staging_events": ev_good.rows, "staging_songs": so_good.rows}
+    rejected = {"staging_events": ev_bad.rows, "staging_songs": so_bad.rows}
 
-    events = spark.read.parquet(ev_entry.batch)
-    songs = spark.read.parquet(so_entry.batch)
+    def accepted(entry, schema):
+        if entry.batch is None:
+            return spark.createDataFrame([], schema)
+        return spark.read.schema(schema).parquet(entry.batch)
+
+    events = accepted(ev_good, json_load.STAGING_EVENTS.schema)
+    songs = accepted(so_good, json_load.STAGING_SONGS.schema)
     for spec in STAR_TABLES:
         first_id = wh.next_id("songplays") if spec.name == "songplays" else 0
         rows = _star_rows(spec.name, events, songs, first_id)
         flagged = rows.withColumn("violations", row_violations(spec.not_null, spec.widths))
-        if spec.name == "songplays":
-            # Ids must agree between the accepted and rejected writes.
-            flagged = flagged.checkpoint()
-        good = flagged.where(F.size("violations") == 0).drop("violations")
-        bad = flagged.where(F.size("violations") > 0)
         id_column = "songplay_id" if spec.name == "songplays" else None
-        good_entry = wh.write_batch(spec.name, good, id_column)
-        bad_entry = wh.write_batch(f"{spec.name}_rejects", bad)
-        wh.commit([good_entry, bad_entry])
-        loaded[spec.name], rejected[spec.name] = good_entry.rows, bad_entry.rows
+        good, bad = wh.write_split(
+            flagged, F.size("violations") == 0, spec.name, f"{spec.name}_rejects", id_column=id_column
+        )
+        wh.commit([good, bad])
+        loaded[spec.name], rejected[spec.name] = good.rows, bad.rows
 
     rows = [(n, int(loaded[n]), int(rejected[n])) for n in ALL_NAMES]
     return spark.createDataFrame(rows, "table_name string, rows_loaded bigint, rows_rejected bigint")
@@ -236,10 +229,8 @@ def load_events_quarantine(
     ]))
     wh.create_tables([json_load.STAGING_EVENTS, quarantine])
     paths = json_load.checked_paths(json_paths, map_name, json_load.STAGING_EVENTS.schema)
-    parsed = json_load.parse_event_lines(log_lines, paths).checkpoint()
-    good = parsed.where(F.col("reason").isNull()).select(*json_load.STAGING_EVENTS.columns)
-    bad = parsed.where(F.col("reason").isNotNull()).select("file_path", "line_no", "line", "reason")
-    wh.commit([wh.write_batch("staging_events", good), wh.write_batch("events_quarantine", bad)])
+    parsed = json_load.parse_event_lines(log_lines, paths)
+    wh.commit(list(wh.write_split(parsed, F.col("reason").isNull(), "staging_events", "events_quarantine", ("line",))))
     return wh.read("events_quarantine")
 
 
@@ -251,10 +242,8 @@ def load_songs_quarantine(wh: Warehouse, song_docs: DataFrame) -> DataFrame:
         T.StructField("reason", T.StringType()),
     ]))
     wh.create_tables([json_load.STAGING_SONGS, quarantine])
-    parsed = json_load.parse_song_documents(song_docs).checkpoint()
-    good = parsed.where(F.col("reason").isNull()).select(*json_load.STAGING_SONGS.columns)
-    bad = parsed.where(F.col("reason").isNotNull()).select("file_path", "body", "reason")
-    wh.commit([wh.write_batch("staging_songs", good), wh.write_batch("songs_quarantine", bad)])
+    parsed = json_load.parse_song_documents(song_docs)
+    wh.commit(list(wh.write_split(parsed, F.col("reason").isNull(), "staging_songs", "songs_quarantine", ("body",))))
     return wh.read("songs_quarantine")
 
 

@@ -33,7 +33,8 @@ def fact_pairs(events: DataFrame, songs: DataFrame) -> DataFrame:
 
 
 def _ranked(top: DataFrame, order) -> DataFrame:
-    # `top` is already cut to k rows, so one window over it is cheap.
+    # `top` is already cut to k rows, so one window over it is cheap. Ties
+    # are broken by key ascending, NULL keys last.
     return top.withColumn("rank", F.row_number().over(Window.orderBy(*order)).cast("int"))
 
 
@@ -56,13 +57,13 @@ def plays_weekday_hour(events: DataFrame, songs: DataFrame) -> DataFrame:
 def top_songs(events: DataFrame, songs: DataFrame, k: int = 10) -> DataFrame:
     """The k most played catalog songs: (rank, song_id, title, plays)."""
     counts = fact_pairs(events, songs).groupBy("song_id").agg(F.count(F.lit(1)).alias("plays"))
-    top = counts.orderBy(F.desc("plays"), F.asc("song_id")).limit(k)
+    top = counts.orderBy(F.desc("plays"), F.asc_nulls_last("song_id")).limit(k)
     titles = (
         songs.join(top.select("song_id"), "song_id", "left_semi")
         .groupBy("song_id")
         .agg(F.min("title").alias("title"))
     )
-    ranked = _ranked(top.join(titles, "song_id", "left"), [F.desc("plays"), F.asc("song_id")])
+    ranked = _ranked(top.join(titles, "song_id", "left"), [F.desc("plays"), F.asc_nulls_last("song_id")])
     return ranked.select("rank", "song_id", "title", "plays")
 
 
@@ -71,13 +72,13 @@ def top_artists(events: DataFrame, songs: DataFrame, k: int = 10) -> DataFrame:
     counts = fact_pairs(events, songs).groupBy("artist_id").agg(
         F.count(F.lit(1)).alias("plays"), F.countDistinct("user_id").alias("listeners")
     )
-    top = counts.orderBy(F.desc("plays"), F.asc("artist_id")).limit(k)
+    top = counts.orderBy(F.desc("plays"), F.asc_nulls_last("artist_id")).limit(k)
     names = (
         songs.join(top.select("artist_id"), "artist_id", "left_semi")
         .groupBy("artist_id")
         .agg(F.min("artist_name").alias("name"))
     )
-    ranked = _ranked(top.join(names, "artist_id", "left"), [F.desc("plays"), F.asc("artist_id")])
+    ranked = _ranked(top.join(names, "artist_id", "left"), [F.desc("plays"), F.asc_nulls_last("artist_id")])
     return ranked.select("rank", "artist_id", "name", "plays", "listeners")
 
 
@@ -109,7 +110,7 @@ def top_songs_per_state(events: DataFrame, songs: DataFrame, k: int = 3) -> Data
         .groupBy("state", "song_id")
         .agg(F.count(F.lit(1)).alias("plays"))
     )
-    w = Window.partitionBy("state").orderBy(F.desc("plays"), F.asc("song_id"))
+    w = Window.partitionBy("state").orderBy(F.desc("plays"), F.asc_nulls_last("song_id"))
     return (
         counts.withColumn("rank", F.row_number().over(w).cast("int"))
         .where(F.col("rank") <= k)
@@ -241,7 +242,7 @@ def unmatched_tracks_top(events: DataFrame, songs: DataFrame, k: int = 20) -> Da
         "left_anti",
     )
     counts = unmatched.groupBy("song", "artist").agg(F.count(F.lit(1)).alias("plays"))
-    order = [F.desc("plays"), F.asc("song"), F.asc("artist")]
+    order = [F.desc("plays"), F.asc_nulls_last("song"), F.asc_nulls_last("artist")]
     return _ranked(counts.orderBy(*order).limit(k), order).select("rank", "song", "artist", "plays")
 
 

@@ -28,7 +28,7 @@ import json
 import uuid
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -61,10 +61,11 @@ class Entry:
 
 
 class Warehouse:
-    def __init__(self, spark: SparkSession, root: str):
+    def __init__(self, spark: SparkSession, root: str, new: bool = False):
+        """Open the warehouse at ``root``; ``new=True`` for a folder known to be empty."""
         self.spark = spark
         self.root = root.rstrip("/")
-        self._log_cache: list | None = None
+        self._log_cache: list | None = [] if new else None
 
     # Commit log ---------------------------------------------------------------
 
@@ -90,7 +91,8 @@ class Warehouse:
         ]
         record = self.spark.createDataFrame(rows, COMMIT_SCHEMA)
         record.coalesce(1).write.json(f"{self.root}/_commits/{seq:012d}-{uuid.uuid4().hex[:8]}")
-        self._log_cache = None
+        # Single writer: the log is now what we had plus what we just wrote.
+        self._log_cache = log + [T.Row(**dict(zip(COMMIT_SCHEMA.fieldNames(), r))) for r in rows]
 
     def committed(self, tag: str) -> bool:
         return any(r["tag"] == tag for r in self._log())
@@ -109,7 +111,8 @@ class Warehouse:
             elif r["action"] in ("append", "replace") and exists:
                 if r["action"] == "replace":
                     batches, rows, max_id = [], 0, None
-                batches.append(r["batch"])
+                if r["batch"] is not None:
+                    batches.append(r["batch"])
                 rows += r["rows"] or 0
                 if r["max_id"] is not None:
                     max_id = r["max_id"] if max_id is None else max(max_id, r["max_id"])
@@ -184,6 +187,44 @@ class Warehouse:
         max_id = got.get("max_id") if id_column else None
         return Entry("append", name, path, rows, None if max_id is None else int(max_id))
 
+    def write_split(
+        self,
+        df: DataFrame,
+        accepted: Column,
+        into: str,
+        rejects: str,
+        raw_columns: tuple[str, ...] = (),
+        id_column: str | None = None,
+    ) -> tuple[Entry, Entry]:
+        """Write the rows of ``df`` for two tables in one pass, uncommitted.
+
+        Rows where ``accepted`` is true are bound for table ``into``, the others
+        for ``rejects``. Both sides are written by one job as one folder
+        partitioned by the flag, so the input is computed once; each table
+        reads only its own columns from its side. ``raw_columns`` (such as
+        the raw text of a record) are kept for rejected rows only.
+        """
+        names = list(dict.fromkeys(self.schema(into).fieldNames() + self.schema(rejects).fieldNames()))
+        flag = F.coalesce(accepted, F.lit(False))
+        cols = [
+            (F.when(~flag, F.col(n)) if n in raw_columns else F.col(n)).alias(n) for n in names
+        ]
+        obs = Observation(f"split_{uuid.uuid4().hex[:8]}")
+        path = f"{self.root}/_split/batch-{uuid.uuid4().hex}"
+        out = df.select(*cols, flag.alias("_accepted"))
+        metrics = [F.count_if("_accepted").alias("good"), F.count_if(~F.col("_accepted")).alias("bad")]
+        if id_column:
+            metrics.append(F.max(F.when(F.col("_accepted"), F.col(id_column))).alias("max_id"))
+        out.observe(obs, *metrics).write.partitionBy("_accepted").parquet(path)
+        got = obs.get
+        good, bad = int(got.get("good") or 0), int(got.get("bad") or 0)
+        max_id = got.get("max_id") if id_column else None
+        return (
+            Entry("append", into, f"{path}/_accepted=true" if good else None, good,
+                  None if max_id is None else int(max_id)),
+            Entry("append", rejects, f"{path}/_accepted=false" if bad else None, bad),
+        )
+
     def append(self, name: str, df: DataFrame, tag: str | None = None, id_column: str | None = None) -> int:
         """Append ``df`` to table ``name`` atomically; returns the rows appended.
 
