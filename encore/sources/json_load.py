@@ -281,10 +281,9 @@ def read_song_files(spark, root: str) -> DataFrame:
     nested folders are searched recursively.
     """
     return (
-        spark.read.option("wholetext", "true")
-        .option("recursiveFileLookup", "true")
+        spark.read.option("recursiveFileLookup", "true")
         .option("pathGlobFilter", "*.json")
-        .text(root)
+        .text(root, wholetext=True)
         .select(F.col("_metadata.file_path").alias("file_path"), F.col("value").alias("body"))
     )
 
