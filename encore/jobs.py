@@ -14,11 +14,14 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 
 from encore import schemas
-from encore.plans import checks, exports, listeners, pipeline, quality, reports, star
+from encore.plans import (
+    approx, checks, exports, graphs, lateness, listeners, models, pipeline, quality, reports, star,
+)
 from encore.plans.warehouse import Warehouse
 from encore.session import shared_work_dir
 from encore.sources import json_load
 from encore.sources.tables import play_log, read_table, song_catalog
+from encore.sources.tables import table_path as read_path
 from encore.streaming import jobs as streams
 
 
@@ -422,3 +425,57 @@ def stream_session_activity(spark: SparkSession, data_dir: str) -> DataFrame:
     """Listening sessions closed in event time after 30 idle minutes."""
     wh, ckpt = _stream_paths(spark, "stream-sessions")
     return streams.stream_session_activity(spark, data_dir, wh, ckpt)
+
+
+# Approximate, graph and similarity jobs -----------------------------------------------
+
+def approx_daily_listeners(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Estimated daily distinct listeners (HyperLogLog)."""
+    return approx.approx_daily_listeners(play_log(spark, data_dir))
+
+
+def approx_top_songs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Songs with at least 1% of all song plays."""
+    return approx.approx_top_songs(*_ev_so(spark, data_dir))
+
+
+def approx_length_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Approximate track-length percentiles per level."""
+    return approx.approx_length_quantiles(play_log(spark, data_dir))
+
+
+def approx_listeners_per_song(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Plays and estimated distinct listeners per song."""
+    return approx.approx_listeners_per_song(*_ev_so(spark, data_dir))
+
+
+def artist_pagerank(spark: SparkSession, data_dir: str) -> DataFrame:
+    """PageRank of artists in the graph of what listeners play next."""
+    return graphs.artist_pagerank(play_log(spark, data_dir))
+
+
+def song_similarity_minhash(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Song pairs with strongly overlapping listener sets (MinHash LSH, verified)."""
+    return graphs.song_similarity(*_ev_so(spark, data_dir))
+
+
+# Models and arrival lateness ------------------------------------------------------------
+
+def level_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Paid-level scores of held-out listeners from a model trained on the others."""
+    return models.level_classifier(play_log(spark, data_dir))
+
+
+def listener_kmeans(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Listener segments by k-means over activity features."""
+    return models.listener_segments(play_log(spark, data_dir))
+
+
+def churn_model(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Churn scores from activity before a cutoff, with the outcome after it."""
+    return models.churn_model(play_log(spark, data_dir))
+
+
+def late_events_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per arrival day and source file: how far events trail the stream's progress."""
+    return lateness.late_events_report(spark.read.parquet(read_path(data_dir, "play_log")))
