@@ -15,7 +15,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from encore import schemas
 from encore.plans import (
-    approx, checks, exports, graphs, lateness, listeners, models, pipeline, quality, reports, star,
+    approx, checks, exports, graphs, lateness, listeners, models, pipeline, quality, recommend, reports,
+    star,
 )
 from encore.plans.warehouse import Warehouse
 from encore.session import shared_work_dir
@@ -479,3 +480,8 @@ def churn_model(spark: SparkSession, data_dir: str) -> DataFrame:
 def late_events_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per arrival day and source file: how far events trail the stream's progress."""
     return lateness.late_events_report(spark.read.parquet(read_path(data_dir, "play_log")))
+
+
+def song_recommendations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Ten unplayed catalog songs per listener from implicit-feedback ALS."""
+    return recommend.song_recommendations(*_ev_so(spark, data_dir))

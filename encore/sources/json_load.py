@@ -117,22 +117,36 @@ def parse_records(
 
     Keeps the input columns and adds the typed columns plus ``reason``: NULL
     for a good record, else 'not_json', 'repeated_key' or 'bad_value'.
-    Blank texts are not filtered here. The text is parsed once into a VARIANT,
-    each field is extracted once, its JSON type read once, and then converted.
+    Blank texts are not filtered here.
+
+    A good record is parsed once: the text wrapped in brackets is parsed into
+    a VARIANT array, which must hold exactly one object (trailing text or a
+    second value would otherwise be dropped silently). Only texts that fail
+    to parse are read again, to tell a repeated key from broken JSON. Each
+    field is then extracted once, its JSON type read once, and converted.
     """
     if len(paths) != len(schema.fields):
         raise PathMapError(f"{len(paths)} paths for {len(schema.fields)} columns")
     n = len(paths)
     text = F.col(text_col)
-    keys = F.json_object_keys(text)
-    parsed = df.select(
+    wrapped = F.try_parse_json(F.concat(F.lit("["), text, F.lit("]")))
+    parsed = df.select(*df.columns, wrapped.alias("_w"), F.regexp_like(text, F.lit(r"^\s*\{")).alias("_obj"))
+    single = (
+        F.col("_w").isNotNull()
+        & F.coalesce(F.col("_obj"), F.lit(False))
+        & F.try_variant_get("_w", "$[1]", "variant").isNull()
+    )
+    # A text that is one complete object to a plain JSON reader but that the
+    # VARIANT parser refuses repeats a key (at some depth). Only texts that
+    # did not parse are read this second time.
+    repeated = F.col("_w").isNull() & _complete_object(text)
+    parsed = parsed.select(
         *df.columns,
-        _complete_object(text).alias("_complete"),
-        F.coalesce(F.size(keys) != F.size(F.array_distinct(keys)), F.lit(False)).alias("_repeated"),
-    ).withColumn("_v", F.when(F.col("_complete"), F.try_parse_json(text)))
+        F.when(single, F.try_variant_get("_w", "$[0]", "variant")).alias("_v"),
+        F.coalesce(repeated, F.lit(False)).alias("_repeated"),
+    )
     fields = parsed.select(
         *df.columns,
-        "_complete",
         "_repeated",
         F.col("_v").isNull().alias("_unparsed"),
         *[F.try_variant_get(F.col("_v"), path, "variant").alias(f"_c{i}") for i, path in enumerate(paths)],
@@ -144,12 +158,12 @@ def parse_records(
     for i, field in enumerate(schema.fields):
         value, bad = _typed(F.col(f"_c{i}"), F.col(f"_s{i}"), field.dataType, numeric_text)
         converted += [value.alias(field.name), F.coalesce(bad, F.lit(False)).alias(f"_b{i}")]
-    typed = kinds.select(*df.columns, "_complete", "_repeated", "_unparsed", *converted)
+    typed = kinds.select(*df.columns, "_repeated", "_unparsed", *converted)
     typed = _checkpoint_metrics(typed, "json_typed")
     any_bad = F.greatest(*[F.col(f"_b{i}") for i in range(n)])
     reason = (
-        F.when(~F.col("_complete"), F.lit(NOT_JSON))
-        .when(F.col("_repeated") | F.col("_unparsed"), F.lit(REPEATED_KEY))
+        F.when(F.col("_repeated"), F.lit(REPEATED_KEY))
+        .when(F.col("_unparsed"), F.lit(NOT_JSON))
         .when(any_bad, F.lit(BAD_VALUE))
     )
     return typed.select(*df.columns, *[f.name for f in schema.fields], reason.alias("reason"))

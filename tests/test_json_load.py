@@ -171,3 +171,10 @@ def test_song_files_read_from_nested_folders(spark, tmp_path):
     docs = json_load.read_song_files(spark, str(tmp_path / "song_data"))
     songs = json_load.load_songs(docs).collect()
     assert sorted(r.song_id for r in songs) == ["S1", "S2", "S2", "S3"]
+
+
+def test_nested_repeated_key(spark):
+    paths = [f"$['{k}']" for k in golden.EVENT_KEYS]
+    line = '{"userId":"9","extra":{"a":1,"a":2}}'
+    got = json_load.parse_event_lines(golden.log_lines_df(spark, [line]), paths).collect()
+    assert [r.reason for r in got] == ["repeated_key"]
