@@ -13,6 +13,8 @@ variant sets bad records and rows aside in reject tables instead.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -274,27 +276,26 @@ def incremental_file_load(
     """
     wh.create_tables([json_load.STAGING_EVENTS, FILE_LEDGER])
     paths = json_load.checked_paths(json_paths, map_name, json_load.STAGING_EVENTS.schema)
+    spark = wh.spark
     done = wh.read("file_ledger").select("file_path")
     new_lines = log_lines.join(done, "file_path", "left_anti")
-    parsed = json_load.parse_event_lines(new_lines, paths)
-    per_file = (
-        new_lines.select("file_path").distinct()
-        .join(
-            parsed.groupBy("file_path").agg(
-                F.count(F.lit(1)).alias("lines"),
-                F.count_if(F.col("reason").isNotNull()).alias("bad"),
-            ),
-            "file_path",
-            "left",
-        )
-        .select(
-            "file_path",
-            F.when(F.coalesce("bad", F.lit(0)) > 0, "rejected").otherwise("loaded").alias("status"),
-            F.when(F.coalesce("bad", F.lit(0)) > 0, F.lit(0)).otherwise(F.coalesce("lines", F.lit(0)))
-            .cast("bigint").alias("rows"),
-        )
-    ).checkpoint()
-    loaded_files = per_file.where(F.col("status") == "loaded").select("file_path")
+    # Parse once into a scratch table in the warehouse folder; the per-file
+    # verdicts and the accepted rows are both read from it.
+    scratch = f"{wh.root}/_scratch/lines-{uuid.uuid4().hex}"
+    json_load.parse_event_lines(new_lines, paths).write.parquet(scratch)
+    parsed = spark.read.parquet(scratch)
+    files = new_lines.select("file_path").distinct()
+    verdicts = parsed.groupBy("file_path").agg(
+        F.count(F.lit(1)).alias("lines"), F.count_if(F.col("reason").isNotNull()).alias("bad")
+    )
+    rejected = F.coalesce("bad", F.lit(0)) > 0
+    per_file = files.join(verdicts, "file_path", "left").select(
+        "file_path",
+        F.when(rejected, "rejected").otherwise("loaded").alias("status"),
+        F.when(rejected, F.lit(0)).otherwise(F.coalesce("lines", F.lit(0))).cast("bigint").alias("rows"),
+    )
+    ledger_entry = wh.write_batch("file_ledger", per_file)
+    loaded_files = spark.read.parquet(ledger_entry.batch).where(F.col("status") == "loaded").select("file_path")
     good = parsed.join(loaded_files, "file_path", "left_semi").select(*json_load.STAGING_EVENTS.columns)
-    wh.commit([wh.write_batch("staging_events", good), wh.write_batch("file_ledger", per_file)])
+    wh.commit([wh.write_batch("staging_events", good), ledger_entry])
     return wh.read("file_ledger")

@@ -13,10 +13,21 @@ RECOMMENDED_CONF = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
+    # Target size of a shuffle partition after coalescing; with a generous
+    # spark.sql.shuffle.partitions the runtime merges small ones up to this.
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "128m",
     "spark.sql.execution.arrow.pyspark.enabled": "true",
     "spark.sql.parquet.filterPushdown": "true",
 }
 
+# Settings for a large cluster (see README, "Sizing"); not applied by default.
+CLUSTER_CONF = {
+    "spark.sql.shuffle.partitions": "8000",
+    "spark.sql.files.maxPartitionBytes": "128m",
+    "spark.sql.streaming.stateStore.providerClass":
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+}
+
 
 def build_session(master: str | None = None, app_name: str = "encore", **conf: str) -> SparkSession:
     """Create or get a session with the recommended settings plus ``conf``."""
