@@ -245,6 +245,17 @@ class Warehouse:
         self.commit([Entry("replace", name, entry.batch, entry.rows, entry.max_id)], tag)
         return entry.rows
 
+    def register_views(self, names: list[str] | None = None, prefix: str = "") -> list[str]:
+        """Expose committed tables as temporary views for ``spark.sql``.
+
+        Views are snapshots: they name the batches committed when they were
+        registered.
+        """
+        names = names or sorted({r["table_name"] for r in self._log() if self.exists(r["table_name"])})
+        for name in names:
+            self.read(name).createOrReplaceTempView(f"{prefix}{name}")
+        return [f"{prefix}{n}" for n in names]
+
     def table_sizes(self, names: list[str]) -> DataFrame:
         """(table_name, row_count) for each table, from the commit log."""
         rows = [(n, self.row_count(n)) for n in names]
