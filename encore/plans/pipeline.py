@@ -88,7 +88,7 @@ def build_star(wh: Warehouse, run_id: str | None = None) -> list[tuple[str, int]
     for spec in STAR_TABLES:
         tag = _tag(run_id, spec.name)
         if tag is not None and wh.committed(tag):
-            appended.append((spec.name, wh.append(spec.name, None, tag)))
+            appended.append((spec.name, wh.committed_rows(tag, spec.name)))
             continue
         first_id = wh.next_id("songplays") if spec.name == "songplays" else 0
         rows = _star_rows(spec.name, events, songs, first_id)

@@ -168,14 +168,24 @@ class Warehouse:
         max_id = self._state(name)[4]
         return 0 if max_id is None else max_id + 1
 
-    def write_batch(self, name: str, df: DataFrame, id_column: str | None = None) -> Entry:
+    def write_batch(
+        self, name: str, df: DataFrame, id_column: str | None = None, by_position: bool = False
+    ) -> Entry:
         """Write ``df`` as a new, not yet committed batch of table ``name``.
 
-        Rows are conformed to the table's schema by name. The row count (and
-        the largest ``id_column`` value) are observed during the same write.
+        Rows are conformed to the table's schema by column name, or with
+        ``by_position`` column by column in order, as ``INSERT INTO t SELECT``
+        does; values are cast to the declared types. The row count (and the
+        largest ``id_column`` value) are observed during the same write.
         """
         schema = self.schema(name)
-        conformed = df.select([F.col(f.name).cast(f.dataType).alias(f.name) for f in schema.fields])
+        if by_position:
+            if len(df.columns) != len(schema.fields):
+                raise ValueError(f"{name}: {len(df.columns)} columns for {len(schema.fields)}")
+            sources = [F.col(f"`{c}`") for c in df.columns]
+        else:
+            sources = [F.col(f.name) for f in schema.fields]
+        conformed = df.select([c.cast(f.dataType).alias(f.name) for c, f in zip(sources, schema.fields)])
         metrics = [F.count(F.lit(1)).alias("rows")]
         if id_column:
             metrics.append(F.max(id_column).alias("max_id"))
@@ -225,15 +235,26 @@ class Warehouse:
             Entry("append", rejects, f"{path}/_accepted=false" if bad else None, bad),
         )
 
-    def append(self, name: str, df: DataFrame, tag: str | None = None, id_column: str | None = None) -> int:
+    def committed_rows(self, tag: str, name: str) -> int:
+        """Rows that the commit tagged ``tag`` added to table ``name``."""
+        return sum((r["rows"] or 0) for r in self._log() if r["tag"] == tag and r["table_name"] == name)
+
+    def append(
+        self,
+        name: str,
+        df: DataFrame,
+        tag: str | None = None,
+        id_column: str | None = None,
+        by_position: bool = False,
+    ) -> int:
         """Append ``df`` to table ``name`` atomically; returns the rows appended.
 
         With a ``tag`` already in the log, nothing is written and the recorded
         row count is returned, which makes re-running a step harmless.
         """
         if tag is not None and self.committed(tag):
-            return sum((r["rows"] or 0) for r in self._log() if r["tag"] == tag and r["table_name"] == name)
-        entry = self.write_batch(name, df, id_column)
+            return self.committed_rows(tag, name)
+        entry = self.write_batch(name, df, id_column, by_position)
         self.commit([entry], tag)
         return entry.rows
 

@@ -87,3 +87,15 @@ def test_warehouse_tables_as_sql_views(spark, tmp_path):
     assert "night_songplays" in views
     n = spark.sql("SELECT count(*) FROM night_songplays s JOIN night_songs USING (song_id)").first()[0]
     assert n == 3
+
+
+def test_positional_append(spark, tmp_path):
+    from encore.schemas import SONGS
+
+    wh = Warehouse(spark, str(tmp_path / "wh"), new=True)
+    wh.create_tables([SONGS])
+    # Columns named differently but in the table's order, as INSERT ... SELECT matches them.
+    df = spark.createDataFrame([("S1", "Tide", "A1", 2001, 200.5)], "a string, b string, c string, d long, e double")
+    wh.append("songs", df, by_position=True)
+    row = wh.read("songs").collect()[0]
+    assert (row.song_id, row.title, row.artist_id, row.year, row.duration) == ("S1", "Tide", "A1", 2001, 200.5)
