@@ -21,8 +21,7 @@ from encore.plans import (
 from encore.plans.warehouse import Warehouse
 from encore.session import shared_work_dir
 from encore.sources import json_load
-from encore.sources.tables import play_log, read_table, song_catalog
-from encore.sources.tables import table_path as read_path
+from encore.sources.tables import play_log, read_table, song_catalog, table_path
 from encore.streaming import jobs as streams
 
 
@@ -479,7 +478,7 @@ def churn_model(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def late_events_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per arrival day and source file: how far events trail the stream's progress."""
-    return lateness.late_events_report(spark.read.parquet(read_path(data_dir, "play_log")))
+    return lateness.late_events_report(spark.read.parquet(table_path(data_dir, "play_log")))
 
 
 def song_recommendations(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -22,7 +22,10 @@ from pyspark.sql import types as T
 from encore.operators.constraints import row_violations, violation_counts
 from encore.plans import star
 from encore.plans.warehouse import Warehouse
-from encore.schemas import ALL_TABLES, STAGING_TABLES, STAR_TABLES, TableSpec
+from encore.schemas import (
+    ALL_TABLES, EVENTS_QUARANTINE, FILE_LEDGER, SONGS_QUARANTINE, STAGING_REJECTS, STAGING_TABLES, STAR_TABLES,
+    TableSpec,
+)
 from encore.sources import json_load
 
 ALL_NAMES = [s.name for s in ALL_TABLES]
@@ -143,20 +146,6 @@ def full_refresh(
 
 # Quarantine ------------------------------------------------------------------------
 
-STAGING_REJECTS = TableSpec(
-    "staging_rejects",
-    T.StructType(
-        [
-            T.StructField("table_name", T.StringType()),
-            T.StructField("file_path", T.StringType()),
-            T.StructField("line_no", T.IntegerType()),
-            T.StructField("raw_text", T.StringType()),
-            T.StructField("reason", T.StringType()),
-        ]
-    ),
-)
-
-
 def star_rejects_spec(spec: TableSpec) -> TableSpec:
     """Reject table of a star table: its columns plus the broken rules."""
     fields = list(spec.schema.fields) + [T.StructField("violations", T.ArrayType(T.StringType()))]
@@ -223,13 +212,7 @@ def load_events_quarantine(
     wh: Warehouse, log_lines: DataFrame, json_paths: DataFrame, map_name: str = "events_v1"
 ) -> DataFrame:
     """Append good log lines to staging_events and bad ones, with reasons, to events_quarantine."""
-    quarantine = TableSpec("events_quarantine", T.StructType([
-        T.StructField("file_path", T.StringType()),
-        T.StructField("line_no", T.IntegerType()),
-        T.StructField("line", T.StringType()),
-        T.StructField("reason", T.StringType()),
-    ]))
-    wh.create_tables([json_load.STAGING_EVENTS, quarantine])
+    wh.create_tables([json_load.STAGING_EVENTS, EVENTS_QUARANTINE])
     paths = json_load.checked_paths(json_paths, map_name, json_load.STAGING_EVENTS.schema)
     parsed = json_load.parse_event_lines(log_lines, paths)
     wh.commit(list(wh.write_split(parsed, F.col("reason").isNull(), "staging_events", "events_quarantine", ("line",))))
@@ -238,12 +221,7 @@ def load_events_quarantine(
 
 def load_songs_quarantine(wh: Warehouse, song_docs: DataFrame) -> DataFrame:
     """Append good song documents to staging_songs and bad ones, with reasons, to songs_quarantine."""
-    quarantine = TableSpec("songs_quarantine", T.StructType([
-        T.StructField("file_path", T.StringType()),
-        T.StructField("body", T.StringType()),
-        T.StructField("reason", T.StringType()),
-    ]))
-    wh.create_tables([json_load.STAGING_SONGS, quarantine])
+    wh.create_tables([json_load.STAGING_SONGS, SONGS_QUARANTINE])
     parsed = json_load.parse_song_documents(song_docs)
     wh.commit(list(wh.write_split(parsed, F.col("reason").isNull(), "staging_songs", "songs_quarantine", ("body",))))
     return wh.read("songs_quarantine")
@@ -251,18 +229,6 @@ def load_songs_quarantine(wh: Warehouse, song_docs: DataFrame) -> DataFrame:
 
 # File-by-file loading ----------------------------------------------------------------
 
-FILE_LEDGER = TableSpec(
-    "file_ledger",
-    T.StructType(
-        [
-            T.StructField("file_path", T.StringType()),
-            T.StructField("status", T.StringType()),
-            T.StructField("rows", T.LongType()),
-        ]
-    ),
-)
-
-
 def incremental_file_load(
     wh: Warehouse, log_lines: DataFrame, json_paths: DataFrame, map_name: str = "events_v1"
 ) -> DataFrame:

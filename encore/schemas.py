@@ -38,7 +38,7 @@ _TYPES = {
 }
 
 
-def _struct(spec: str) -> T.StructType:
+def flat_schema(spec: str) -> T.StructType:
     """Schema from 'name type, ...' with flat types (usable without a session)."""
     fields = []
     for item in spec.split(","):
@@ -49,7 +49,7 @@ def _struct(spec: str) -> T.StructType:
 
 STAGING_EVENTS = TableSpec(
     "staging_events",
-    _struct(
+    flat_schema(
         "artist string, auth string, first_name string, gender string, "
         "item_in_session int, last_name string, length double, level string, "
         "location string, method string, page string, registration bigint, "
@@ -60,7 +60,7 @@ STAGING_EVENTS = TableSpec(
 
 STAGING_SONGS = TableSpec(
     "staging_songs",
-    _struct(
+    flat_schema(
         "song_id string, title string, year int, duration double, artist_id string, "
         "artist_name string, artist_location string, artist_latitude double, "
         "artist_longitude double"
@@ -69,7 +69,7 @@ STAGING_SONGS = TableSpec(
 
 SONGPLAYS = TableSpec(
     "songplays",
-    _struct(
+    flat_schema(
         "user_id string, ts string, level string, song_id string, artist_id string, "
         "session_id string, location string, user_agent string, songplay_id bigint"
     ),
@@ -84,7 +84,7 @@ SONGPLAYS = TableSpec(
 
 USERS = TableSpec(
     "users",
-    _struct("user_id string, first_name string, last_name string, gender string, level string"),
+    flat_schema("user_id string, first_name string, last_name string, gender string, level string"),
     not_null=("user_id",),
     widths={"user_id": 255, "first_name": 255, "last_name": 255, "gender": 10, "level": 10},
     key=("user_id",),
@@ -92,7 +92,7 @@ USERS = TableSpec(
 
 SONGS = TableSpec(
     "songs",
-    _struct("song_id string, title string, artist_id string, year int, duration double"),
+    flat_schema("song_id string, title string, artist_id string, year int, duration double"),
     not_null=("song_id", "artist_id"),
     widths={"song_id": 255, "title": 255, "artist_id": 255},
     key=("song_id",),
@@ -100,7 +100,7 @@ SONGS = TableSpec(
 
 ARTISTS = TableSpec(
     "artists",
-    _struct("artist_id string, name string, location string, latitude double, longitude double"),
+    flat_schema("artist_id string, name string, location string, latitude double, longitude double"),
     not_null=("artist_id",),
     widths={"artist_id": 255, "name": 255, "location": 500},
     key=("artist_id",),
@@ -108,7 +108,7 @@ ARTISTS = TableSpec(
 
 TIME = TableSpec(
     "time",
-    _struct(
+    flat_schema(
         "ts_raw bigint, start_time timestamp_ntz, hour int, day int, week int, "
         "month int, year int, weekday int"
     ),
@@ -117,6 +117,22 @@ TIME = TableSpec(
     bucket_key="ts_raw",
 )
 
+# Tables kept by the load and upsert jobs besides the seven warehouse tables.
+USERS_LATEST = TableSpec(
+    "users_latest",
+    flat_schema("user_id string, first_name string, last_name string, gender string, level string, last_seen_ts bigint"),
+    key=("user_id",),
+)
+EVENTS_QUARANTINE = TableSpec(
+    "events_quarantine", flat_schema("file_path string, line_no int, line string, reason string")
+)
+SONGS_QUARANTINE = TableSpec("songs_quarantine", flat_schema("file_path string, body string, reason string"))
+STAGING_REJECTS = TableSpec(
+    "staging_rejects",
+    flat_schema("table_name string, file_path string, line_no int, raw_text string, reason string"),
+)
+FILE_LEDGER = TableSpec("file_ledger", flat_schema("file_path string, status string, rows bigint"))
+
 STAGING_TABLES = (STAGING_EVENTS, STAGING_SONGS)
 # Star tables in the order the build fills them: fact first, then dimensions.
 STAR_TABLES = (SONGPLAYS, USERS, SONGS, ARTISTS, TIME)
@@ -135,7 +151,7 @@ FACT_REFERENCES = (
 RAW_SCHEMAS = {
     "play_log": STAGING_EVENTS.schema,
     "song_catalog": STAGING_SONGS.schema,
-    "log_lines": _struct("file_path string, line_no int, line string"),
-    "song_files": _struct("file_path string, body string"),
-    "json_paths": _struct("map_name string, position int, json_path string"),
+    "log_lines": flat_schema("file_path string, line_no int, line string"),
+    "song_files": flat_schema("file_path string, body string"),
+    "json_paths": flat_schema("map_name string, position int, json_path string"),
 }
