@@ -193,6 +193,8 @@ def run_etl_quarantine(
 
     events = accepted(ev_good, json_load.STAGING_EVENTS.schema)
     songs = accepted(so_good, json_load.STAGING_SONGS.schema)
+    # The five star tables and their reject tables become visible together.
+    star_entries = []
     for spec in STAR_TABLES:
         first_id = wh.next_id("songplays") if spec.name == "songplays" else 0
         rows = _star_rows(spec.name, events, songs, first_id)
@@ -201,8 +203,9 @@ def run_etl_quarantine(
         good, bad = wh.write_split(
             flagged, F.size("violations") == 0, spec.name, f"{spec.name}_rejects", id_column=id_column
         )
-        wh.commit([good, bad])
+        star_entries += [good, bad]
         loaded[spec.name], rejected[spec.name] = good.rows, bad.rows
+    wh.commit(star_entries)
 
     rows = [(n, int(loaded[n]), int(rejected[n])) for n in ALL_NAMES]
     return spark.createDataFrame(rows, "table_name string, rows_loaded bigint, rows_rejected bigint")
