@@ -6,11 +6,11 @@ ordering work in two levels:
 
 1. within (key, time bucket) -- a bounded slice of one key's rows -- find the
    local runs with an ordinary window;
-2. within key, over one summary row per bucket (or per local change), stitch
-   the local runs into global ones.
+2. within key, over one row per local run, stitch the local runs into global
+   ones.
 
-Only the second level sees a whole key, and it sees one row per active bucket
-or per change, not one per event.
+Only the second level sees a whole key, and it sees one row per local run,
+not one per event.
 """
 
 from __future__ import annotations
@@ -34,57 +34,42 @@ def gap_sessions(
     ``measures`` maps output names to per-row numeric columns that are summed
     per session (e.g. ``{"events": F.lit(1)}``). Rows with NULL key or ts must
     be filtered by the caller. Returns (key, session_start, session_end, *measures).
+
+    Sessions are first cut within (key, time bucket) slices; the second level
+    orders one row per local session by key. A key has at most one session
+    per ``gap_ms`` of its time span, so that window stays small however many
+    events the key has. The plan is a single chain of operators: the input is
+    scanned and aggregated once.
     """
     names = list(measures)
     points = df.groupBy(key, ts).agg(*[F.sum(measures[n]).alias(n) for n in names])
     points = points.withColumn("_bucket", F.floor(F.col(ts) / F.lit(bucket_ms)))
 
     local = Window.partitionBy(key, "_bucket").orderBy(ts)
-    points = points.withColumn("_prev", F.lag(ts).over(local))
-    points = points.withColumn(
-        "_is_start", F.col("_prev").isNull() | ((F.col(ts) - F.col("_prev")) > gap_ms)
-    )
+    prev = F.lag(ts).over(local)
+    points = points.withColumn("_is_start", prev.isNull() | ((F.col(ts) - prev) > gap_ms))
     points = points.withColumn(
         "_local_start",
         F.last(F.when(F.col("_is_start"), F.col(ts)), ignorenulls=True).over(
             local.rowsBetween(Window.unboundedPreceding, Window.currentRow)
         ),
     )
-
-    buckets = points.groupBy(key, "_bucket").agg(
-        F.min(ts).alias("_first"),
-        F.max(ts).alias("_last"),
-        F.count_if("_is_start").alias("_n_local"),
-        F.max("_local_start").alias("_last_local_start"),
+    local_sessions = points.groupBy(key, "_bucket", "_local_start").agg(
+        F.max(ts).alias("_end"), *[F.sum(n).alias(n) for n in names]
     )
-    chain = Window.partitionBy(key).orderBy("_bucket")
-    buckets = buckets.withColumn(
-        "_continues", (F.col("_first") - F.lag("_last").over(chain)) <= gap_ms
-    ).withColumn("_continues", F.coalesce("_continues", F.lit(False)))
-    # A bucket whose only local session continues the previous one passes the
-    # previous bucket's open session through; otherwise its last session is its own.
-    buckets = buckets.withColumn(
-        "_own_last",
-        F.when(F.col("_continues") & (F.col("_n_local") == 1), F.lit(None)).otherwise(
-            F.col("_last_local_start")
-        ),
+
+    chain = Window.partitionBy(key).orderBy("_local_start")
+    prev_end = F.lag("_end").over(chain)
+    stitched = local_sessions.withColumn(
+        "_is_new", prev_end.isNull() | ((F.col("_local_start") - prev_end) > gap_ms)
     ).withColumn(
-        "_carry",
-        F.last("_own_last", ignorenulls=True).over(
-            chain.rowsBetween(Window.unboundedPreceding, -1)
+        "session_start",
+        F.last(F.when(F.col("_is_new"), F.col("_local_start")), ignorenulls=True).over(
+            chain.rowsBetween(Window.unboundedPreceding, Window.currentRow)
         ),
     )
-
-    joined = points.join(
-        buckets.select(key, "_bucket", "_first", "_continues", "_carry"), [key, "_bucket"]
-    )
-    session_start = F.when(
-        F.col("_continues") & (F.col("_local_start") == F.col("_first")), F.col("_carry")
-    ).otherwise(F.col("_local_start"))
-    return (
-        joined.withColumn("session_start", session_start)
-        .groupBy(key, "session_start")
-        .agg(F.max(ts).alias("session_end"), *[F.sum(n).cast("bigint").alias(n) for n in names])
+    return stitched.groupBy(key, "session_start").agg(
+        F.max("_end").alias("session_end"), *[F.sum(n).cast("bigint").alias(n) for n in names]
     )
 
 

@@ -7,7 +7,7 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from encore.operators.constraints import duplicate_keys, orphan_keys, violation_counts
+from encore.operators.constraints import duplicate_keys, violation_counts
 from encore.schemas import FACT_REFERENCES, STAR_TABLES
 
 
@@ -47,12 +47,34 @@ def check_unique_keys(star: dict[str, DataFrame]) -> DataFrame:
 
 
 def check_foreign_keys(star: dict[str, DataFrame]) -> DataFrame:
-    """Fact key values with no row in the referenced dimension: (fk_column, key_value, row_count)."""
-    frames = []
-    for fact_col, dim, dim_col in FACT_REFERENCES:
-        orphans = orphan_keys(star["songplays"], fact_col, star[dim], dim_col)
-        frames.append(orphans.select(F.lit(fact_col).alias("fk_column"), "key_value", "row_count"))
-    return _union(frames)
+    """Fact key values with no row in the referenced dimension: (fk_column, key_value, row_count).
+
+    The fact is read once: its four key columns are unpivoted into
+    (fk_column, key_value) rows and counted per key, then anti-joined with
+    the dimension keys tagged the same way.
+    """
+    fact_keys = star["songplays"].select(
+        F.explode(
+            F.array(
+                *[
+                    F.struct(F.lit(fc).alias("fk_column"), F.col(fc).cast("string").alias("key_value"))
+                    for fc, _, _ in FACT_REFERENCES
+                ]
+            )
+        ).alias("k")
+    ).select("k.*")
+    counts = (
+        fact_keys.where(F.col("key_value").isNotNull())
+        .groupBy("fk_column", "key_value")
+        .agg(F.count(F.lit(1)).alias("row_count"))
+    )
+    dim_keys = _union(
+        [
+            star[dim].select(F.lit(fc).alias("fk_column"), F.col(dc).cast("string").alias("key_value"))
+            for fc, dim, dc in FACT_REFERENCES
+        ]
+    ).where(F.col("key_value").isNotNull()).distinct()
+    return counts.join(dim_keys, ["fk_column", "key_value"], "left_anti")
 
 
 # Reference SQL (DuckDB dialect). Each check runs over the star rows built by

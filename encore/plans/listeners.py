@@ -110,28 +110,27 @@ def monthly_upgrades(events: DataFrame) -> DataFrame:
 
 
 def churned_users(events: DataFrame) -> DataFrame:
-    """Listeners who cancelled: first cancellation ts and activity before it."""
+    """Listeners who cancelled: first cancellation ts and activity before it.
+
+    The cancellation row itself joins back, so every churned listener keeps a
+    row even with no activity before it.
+    """
     ev = listener_events(events)
     churn = (
         ev.where((F.col("page") == "Cancellation Confirmation") & F.col("ts").isNotNull())
         .groupBy("user_id")
         .agg(F.min("ts").alias("churn_ts"))
     )
-    before = (
+    before = F.col("ts") < F.col("churn_ts")
+    return (
         ev.join(churn, "user_id")
-        .where(F.col("ts") < F.col("churn_ts"))
         .groupBy("user_id")
         .agg(
-            F.count_if(_is_play()).alias("plays_before"),
-            F.countDistinct("session_id").alias("sessions_before"),
+            F.min("churn_ts").alias("churn_ts"),
+            F.count_if(before & _is_play()).alias("plays_before"),
+            F.countDistinct(F.when(before, F.col("session_id"))).alias("sessions_before"),
         )
     )
-    return churn.join(before, "user_id", "left").select(
-        "user_id",
-        "churn_ts",
-        F.coalesce("plays_before", F.lit(0)).cast("bigint").alias("plays_before"),
-        F.coalesce("sessions_before", F.lit(0)).cast("bigint").alias("sessions_before"),
-    )
 
 
 def user_activity_summary(events: DataFrame) -> DataFrame:
@@ -155,13 +154,17 @@ def user_activity_summary(events: DataFrame) -> DataFrame:
 
 
 def retention_weekly_cohorts(events: DataFrame) -> DataFrame:
-    """Listeners per first-activity ISO week and how many are active each later week."""
+    """Listeners per first-activity ISO week and how many are active each later week.
+
+    A listener's cohort is the least of its active weeks, taken by a window
+    over its (listener, week) rows (one per active week); the cohort's size is
+    its count at offset 0, where each member appears exactly once.
+    """
     ev = listener_events(events).where(F.col("ts").isNotNull())
     active = ev.select("user_id", iso_week_monday("ts").alias("week")).distinct()
-    cohorts = active.groupBy("user_id").agg(F.min("week").alias("cohort_week"))
-    sizes = cohorts.groupBy("cohort_week").agg(F.count(F.lit(1)).alias("cohort_size"))
+    cohort_week = F.min("week").over(Window.partitionBy("user_id"))
     offsets = (
-        active.join(cohorts, "user_id")
+        active.withColumn("cohort_week", cohort_week)
         .select(
             "cohort_week",
             (F.datediff("week", "cohort_week") / 7).cast("int").alias("week_offset"),
@@ -169,9 +172,10 @@ def retention_weekly_cohorts(events: DataFrame) -> DataFrame:
         .groupBy("cohort_week", "week_offset")
         .agg(F.count(F.lit(1)).alias("active_users"))
     )
-    return offsets.join(sizes, "cohort_week").select(
-        "cohort_week", "week_offset", "cohort_size", "active_users"
+    size = F.max(F.when(F.col("week_offset") == 0, F.col("active_users"))).over(
+        Window.partitionBy("cohort_week")
     )
+    return offsets.select("cohort_week", "week_offset", size.alias("cohort_size"), "active_users")
 
 
 def song_transitions(events: DataFrame) -> DataFrame:

@@ -55,14 +55,14 @@ def plays_weekday_hour(events: DataFrame, songs: DataFrame) -> DataFrame:
 
 
 def top_songs(events: DataFrame, songs: DataFrame, k: int = 10) -> DataFrame:
-    """The k most played catalog songs: (rank, song_id, title, plays)."""
+    """The k most played catalog songs: (rank, song_id, title, plays).
+
+    The play log is read once; titles come from a per-song aggregate of the
+    catalog joined to the k winners.
+    """
     counts = fact_pairs(events, songs).groupBy("song_id").agg(F.count(F.lit(1)).alias("plays"))
     top = counts.orderBy(F.desc("plays"), F.asc_nulls_last("song_id")).limit(k)
-    titles = (
-        songs.join(top.select("song_id"), "song_id", "left_semi")
-        .groupBy("song_id")
-        .agg(F.min("title").alias("title"))
-    )
+    titles = songs.groupBy("song_id").agg(F.min("title").alias("title"))
     ranked = _ranked(top.join(titles, "song_id", "left"), [F.desc("plays"), F.asc_nulls_last("song_id")])
     return ranked.select("rank", "song_id", "title", "plays")
 
@@ -73,11 +73,7 @@ def top_artists(events: DataFrame, songs: DataFrame, k: int = 10) -> DataFrame:
         F.count(F.lit(1)).alias("plays"), F.countDistinct("user_id").alias("listeners")
     )
     top = counts.orderBy(F.desc("plays"), F.asc_nulls_last("artist_id")).limit(k)
-    names = (
-        songs.join(top.select("artist_id"), "artist_id", "left_semi")
-        .groupBy("artist_id")
-        .agg(F.min("artist_name").alias("name"))
-    )
+    names = songs.groupBy("artist_id").agg(F.min("artist_name").alias("name"))
     ranked = _ranked(top.join(names, "artist_id", "left"), [F.desc("plays"), F.asc_nulls_last("artist_id")])
     return ranked.select("rank", "artist_id", "name", "plays", "listeners")
 
@@ -119,29 +115,22 @@ def top_songs_per_state(events: DataFrame, songs: DataFrame, k: int = 3) -> Data
 
 
 def artist_monthly_trend(events: DataFrame, songs: DataFrame) -> DataFrame:
-    """Plays per artist and month with the previous calendar month's plays and the change."""
+    """Plays per artist and month with the previous calendar month's plays and the change.
+
+    The previous month comes from a window over the artist's monthly rows
+    (one row per month, however many plays), so the log is read once.
+    """
     facts = fact_pairs(events, songs).where(F.col("ts").isNotNull())
     parts = calendar_parts(start_time("ts"))
     monthly = facts.groupBy(
         "artist_id", parts["year"].cast("int").alias("year"), parts["month"].cast("int").alias("month")
     ).agg(F.count(F.lit(1)).alias("plays"))
-    monthly = monthly.withColumn("m_idx", F.col("year") * 12 + F.col("month") - 1)
-    prev = monthly.select(
-        F.col("artist_id").alias("p_artist"), (F.col("m_idx") + 1).alias("p_idx"), F.col("plays").alias("prev")
-    )
-    joined = monthly.join(
-        prev,
-        (monthly.artist_id.eqNullSafe(prev.p_artist)) & (monthly.m_idx == prev.p_idx),
-        "left",
-    )
-    return joined.select(
-        "artist_id",
-        "year",
-        "month",
-        "plays",
-        F.coalesce("prev", F.lit(0)).cast("bigint").alias("prev_plays"),
-        (F.col("plays") - F.coalesce("prev", F.lit(0))).cast("bigint").alias("change"),
-    )
+    m_idx = F.col("year") * 12 + F.col("month")
+    by_month = Window.partitionBy("artist_id").orderBy(m_idx)
+    prev_plays = F.when(F.lag(m_idx).over(by_month) == m_idx - 1, F.lag("plays").over(by_month)).otherwise(0)
+    return monthly.select(
+        "artist_id", "year", "month", "plays", prev_plays.cast("bigint").alias("prev_plays")
+    ).withColumn("change", (F.col("plays") - F.col("prev_plays")).cast("bigint"))
 
 
 def plays_rollup_calendar(events: DataFrame, songs: DataFrame) -> DataFrame:
