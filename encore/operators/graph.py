@@ -14,6 +14,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 
+def _materialize(df: DataFrame) -> DataFrame:
+    """Checkpoint ``df`` (computing it once) and release the memory used to do so."""
+    cached = df.cache()
+    stored = cached.checkpoint()
+    cached.unpersist()
+    return stored
+
+
 def pagerank(
     edges: DataFrame,
     damping: float = 0.85,
@@ -35,12 +43,12 @@ def pagerank(
         .distinct()
         .join(out_w.select(F.col("src").alias("node"), F.lit(True).alias("has_out")), "node", "left")
         .select("node", F.coalesce("has_out", F.lit(False)).alias("has_out"))
-        .checkpoint()
     )
+    nodes = _materialize(nodes)
     n = nodes.count()
     if n == 0:
         return spark.createDataFrame([], "node string, rank double")
-    links = w.join(out_w, "src").select("src", "dst", (F.col("w") / F.col("out_w")).alias("p")).checkpoint()
+    links = _materialize(w.join(out_w, "src").select("src", "dst", (F.col("w") / F.col("out_w")).alias("p")))
 
     ranks = nodes.select("node", "has_out", F.lit(1.0 / n).alias("rank"))
     dangling = ranks.where(~F.col("has_out")).agg(F.sum("rank")).first()[0] or 0.0
@@ -60,7 +68,7 @@ def pagerank(
                 F.col("rank").alias("old"),
             )
         )
-        new = new.cache().checkpoint()
+        new = _materialize(new)
         stats = new.agg(
             F.sum(F.abs(F.col("rank") - F.col("old"))).alias("delta"),
             F.sum(F.when(~F.col("has_out"), F.col("rank")).otherwise(0.0)).alias("dangling"),

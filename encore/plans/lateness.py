@@ -19,6 +19,9 @@ from encore.functions.calendar import utc_date
 
 CHUNK_ROWS = 100_000
 HOUR_MS = 3_600_000
+# Events trailing the stream by more than this are clock errors (devices
+# reporting 1970, say), not late deliveries; they are counted apart.
+CLOCK_ERROR_MS = 30 * 24 * HOUR_MS
 
 
 def arrival_lateness(events: DataFrame, chunk_rows: int = CHUNK_ROWS) -> DataFrame:
@@ -49,27 +52,36 @@ def arrival_lateness(events: DataFrame, chunk_rows: int = CHUNK_ROWS) -> DataFra
     )
 
 
-def late_events_report(events: DataFrame, late_after_ms: int = HOUR_MS) -> DataFrame:
-    """Per arrival day (UTC date of the stream's progress) and source: events,
-    events later than ``late_after_ms``, their share and lateness percentiles (hours).
+def late_events_report(
+    events: DataFrame, late_after_ms: int = HOUR_MS, clock_error_ms: int = CLOCK_ERROR_MS
+) -> DataFrame:
+    """Per arrival day (UTC date of the stream's progress) and source file.
+
+    Columns: events; clock_errors (trailing by more than ``clock_error_ms``);
+    late_events (trailing by more than ``late_after_ms``, clock errors aside)
+    and their share; median, 99th percentile and largest lateness in hours
+    of the late events.
     """
     late = arrival_lateness(events).where(F.col("ts").isNotNull())
     day = utc_date(F.coalesce("progress_ts", "ts")).alias("arrival_date")
-    is_late = F.col("lateness_ms") > late_after_ms
-    hours = F.col("lateness_ms") / HOUR_MS
+    clock_error = F.col("lateness_ms") > clock_error_ms
+    is_late = (F.col("lateness_ms") > late_after_ms) & ~clock_error
+    hours = F.when(is_late, F.col("lateness_ms") / HOUR_MS)
     report = late.groupBy(day, "source").agg(
         F.count(F.lit(1)).alias("events"),
+        F.count_if(clock_error).alias("clock_errors"),
         F.count_if(is_late).alias("late_events"),
-        F.max(hours).alias("max_lateness_hours"),
-        F.percentile_approx(F.when(is_late, hours), [0.5, 0.99], 10000).alias("q"),
+        F.max(hours).alias("max_late_hours"),
+        F.percentile_approx(hours, [0.5, 0.99], 10000).alias("q"),
     )
     return report.select(
         "arrival_date",
         "source",
         "events",
+        "clock_errors",
         "late_events",
         (F.col("late_events") / F.col("events")).alias("late_share"),
         F.col("q")[0].alias("p50_late_hours"),
         F.col("q")[1].alias("p99_late_hours"),
-        "max_lateness_hours",
+        "max_late_hours",
     )
