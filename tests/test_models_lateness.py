@@ -79,3 +79,12 @@ def test_models_score_every_listener_once(spark, job):
     rows = getattr(jobs, job)(spark, sf_dir("sf0.01")).collect()
     users = [r.user_id for r in rows]
     assert len(users) == len(set(users)) and all(users)
+
+
+@pytest.mark.parametrize("job", ["level_classifier", "churn_model"])
+def test_models_run_after_observed_loads(spark, job):
+    # A load records row-count observations on the session; scoring must not
+    # ship anything that refers back to the session.
+    data = sf_dir("sf0.001")
+    jobs.load_events_quarantine(spark, data).count()
+    getattr(jobs, job)(spark, data).write.format("noop").mode("overwrite").save()
