@@ -38,10 +38,6 @@ PATH_PATTERN = r"^\$\['([^']+)'\]$"
 _NUMERIC_KINDS = ("TINYINT", "SMALLINT", "INT", "BIGINT", "FLOAT", "DOUBLE", "DECIMAL")
 
 
-class JsonLoadError(RuntimeError):
-    """A strict load met a record it cannot convert; nothing was loaded."""
-
-
 class PathMapError(ValueError):
     """A path map does not fit the table it is meant to load."""
 
@@ -100,7 +96,7 @@ def _complete_object(text: Column) -> Column:
     )
 
 
-def _checkpoint_metrics(df: DataFrame, label: str) -> DataFrame:
+def _stage_metrics(df: DataFrame, label: str) -> DataFrame:
     """Record the row count passing this point of the parse as an observed metric.
 
     Besides the metric, ``observe`` ends a generated-code stage, which keeps
@@ -151,15 +147,15 @@ def parse_records(
         F.col("_v").isNull().alias("_unparsed"),
         *[F.try_variant_get(F.col("_v"), path, "variant").alias(f"_c{i}") for i, path in enumerate(paths)],
     )
-    fields = _checkpoint_metrics(fields, "json_fields")
+    fields = _stage_metrics(fields, "json_fields")
     kinds = fields.select("*", *[F.schema_of_variant(f"_c{i}").alias(f"_s{i}") for i in range(n)])
-    kinds = _checkpoint_metrics(kinds, "json_kinds")
+    kinds = _stage_metrics(kinds, "json_kinds")
     converted = []
     for i, field in enumerate(schema.fields):
         value, bad = _typed(F.col(f"_c{i}"), F.col(f"_s{i}"), field.dataType, numeric_text)
         converted += [value.alias(field.name), F.coalesce(bad, F.lit(False)).alias(f"_b{i}")]
     typed = kinds.select(*df.columns, "_repeated", "_unparsed", *converted)
-    typed = _checkpoint_metrics(typed, "json_typed")
+    typed = _stage_metrics(typed, "json_typed")
     any_bad = F.greatest(*[F.col(f"_b{i}") for i in range(n)])
     reason = (
         F.when(F.col("_repeated"), F.lit(REPEATED_KEY))

@@ -99,3 +99,14 @@ def test_positional_append(spark, tmp_path):
     wh.append("songs", df, by_position=True)
     row = wh.read("songs").collect()[0]
     assert (row.song_id, row.title, row.artist_id, row.year, row.duration) == ("S1", "Tide", "A1", 2001, 200.5)
+
+
+def test_orphan_and_duplicate_keys(spark):
+    from encore.operators.constraints import duplicate_keys, orphan_keys
+
+    child = spark.createDataFrame([("a",), ("b",), ("b",), (None,), ("",), ("c",)], "k string")
+    parent = spark.createDataFrame([("a", 1), ("c", 2), ("c", 3), (None, 4)], "id string, n int")
+    orphans = {(r.key_value, r.row_count) for r in orphan_keys(child, "k", parent, "id").collect()}
+    assert orphans == {("b", 2), ("", 1)}
+    dups = {(r.key_value, r.row_count) for r in duplicate_keys(parent, "id").collect()}
+    assert dups == {("c", 2)}
