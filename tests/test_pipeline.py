@@ -226,3 +226,14 @@ def test_fact_ids_unique_across_appends(spark, tmp_path):
     ids = wh.read("songplays").select("songplay_id").collect()
     assert len({r[0] for r in ids}) == 9 and all(r[0] >= 0 for r in ids)
     assert wh.read("songplays").where(F.col("songplay_id").isNull()).count() == 0
+
+
+def test_missing_ts_fails_time_after_users(spark, tmp_path):
+    wh = Warehouse(spark, str(tmp_path / "wh"), new=True)
+    # A made-up event with no ts: it is the listener's newest row.
+    lines = golden.EVENT_LINES + ['{"userId":"4","firstName":"Di","lastName":"Fe","level":"paid","page":"Home"}']
+    with pytest.raises(pipeline.StarConstraintError, match="time: not_null ts_raw"):
+        pipeline.run_etl(wh, *_inputs(spark, lines))
+    levels = {r.user_id: r.level for r in wh.read("users").collect()}
+    assert levels["4"] == "paid"
+    assert wh.row_count("songs") == 3 and wh.row_count("artists") == 3
