@@ -77,8 +77,8 @@ def check_foreign_keys(star: dict[str, DataFrame]) -> DataFrame:
     return counts.join(dim_keys, ["fk_column", "key_value"], "left_anti")
 
 
-# Reference SQL (DuckDB dialect). Each check runs over the star rows built by
-# the builders' own reference SQL, registered as CTEs.
+# The same results as SQL (DuckDB dialect). Each check runs over the star rows built by
+# the builders' own SQL, registered as CTEs.
 
 def _star_ctes() -> str:
     from encore.plans import star

@@ -241,7 +241,7 @@ def merge_latest_users(current: DataFrame, batch_events: DataFrame) -> DataFrame
     )
 
 
-# Reference SQL (DuckDB dialect) over play_log.
+# The same results as SQL (DuckDB dialect) over play_log.
 
 _UTC_DAY = "CAST(make_timestamp(ts * 1000) AS DATE)"
 _LISTENER = "user_id IS NOT NULL AND user_id <> ''"

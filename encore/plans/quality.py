@@ -134,7 +134,7 @@ def artists_conformed(songs: DataFrame) -> DataFrame:
     )
 
 
-# Reference SQL (DuckDB dialect).
+# The same results as SQL (DuckDB dialect).
 
 STAGING_PROFILE_SQL = "\nUNION ALL\n".join(
     f"SELECT '{f.name}' AS column_name, count(*) FILTER (WHERE {f.name} IS NULL) AS null_count, "

@@ -310,7 +310,7 @@ def plays_enriched(star: dict[str, DataFrame]) -> DataFrame:
     )
 
 
-# Reference SQL (DuckDB dialect) over play_log and song_catalog.
+# The same results as SQL (DuckDB dialect) over play_log and song_catalog.
 
 FACTS_CTE = """
 WITH facts AS (

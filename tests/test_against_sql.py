@@ -1,4 +1,4 @@
-"""Each job against its reference SQL, run by DuckDB over the same tables.
+"""Each job against SQL for the same result, run by DuckDB over the same tables.
 
 Runs on the sf0.01 tables and on the small "odd" tables, which carry NULLs,
 repeated rows and repeated keys in every column.
