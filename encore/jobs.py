@@ -208,6 +208,11 @@ def monthly_upgrades(spark: SparkSession, data_dir: str) -> DataFrame:
     return listeners.monthly_upgrades(play_log(spark, data_dir))
 
 
+def upgrade_funnel_monthly(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Monthly upgrade funnel: upgrade-page viewers, submitters and conversion."""
+    return listeners.upgrade_funnel_monthly(play_log(spark, data_dir))
+
+
 def churned_users(spark: SparkSession, data_dir: str) -> DataFrame:
     """Listeners who cancelled, when, and their listening before."""
     return listeners.churned_users(play_log(spark, data_dir))

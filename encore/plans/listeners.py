@@ -109,6 +109,33 @@ def monthly_upgrades(events: DataFrame) -> DataFrame:
     )
 
 
+def upgrade_funnel_monthly(events: DataFrame) -> DataFrame:
+    """Per UTC month: listeners who viewed the upgrade page, who submitted an
+    upgrade, who did both, and the share of viewers who submitted.
+
+    Pages compare exactly ('Upgrade', 'Submit Upgrade'); rows with NULL ts
+    are left out.
+    """
+    ev = listener_events(events).where(F.col("ts").isNotNull())
+    t = utc_instant("ts")
+    per_user = ev.groupBy(F.year(t).alias("year"), F.month(t).alias("month"), "user_id").agg(
+        F.bool_or(F.col("page") == "Upgrade").alias("viewed"),
+        F.bool_or(F.col("page") == "Submit Upgrade").alias("submitted"),
+    )
+    funnel = (
+        per_user.where(F.col("viewed") | F.col("submitted"))
+        .groupBy("year", "month")
+        .agg(
+            F.count_if("viewed").alias("viewers"),
+            F.count_if("submitted").alias("submitters"),
+            F.count_if(F.col("viewed") & F.col("submitted")).alias("converted"),
+        )
+    )
+    return funnel.withColumn(
+        "conversion", F.when(F.col("viewers") > 0, F.col("converted") / F.col("viewers"))
+    )
+
+
 def churned_users(events: DataFrame) -> DataFrame:
     """Listeners who cancelled: first cancellation ts and activity before it.
 
@@ -319,6 +346,21 @@ WHERE (level = 'paid' AND prev = 'free') OR (level = 'free' AND prev = 'paid')
 GROUP BY 1, 2
 """
 
+UPGRADE_FUNNEL_MONTHLY_SQL = f"""
+SELECT year, month, count(*) FILTER (WHERE viewed) AS viewers,
+       count(*) FILTER (WHERE submitted) AS submitters,
+       count(*) FILTER (WHERE viewed AND submitted) AS converted,
+       CASE WHEN count(*) FILTER (WHERE viewed) > 0
+            THEN count(*) FILTER (WHERE viewed AND submitted) / count(*) FILTER (WHERE viewed) END AS conversion
+FROM (SELECT CAST(year(make_timestamp(ts * 1000)) AS INTEGER) AS year,
+             CAST(month(make_timestamp(ts * 1000)) AS INTEGER) AS month, user_id,
+             coalesce(bool_or(page = 'Upgrade'), false) AS viewed,
+             coalesce(bool_or(page = 'Submit Upgrade'), false) AS submitted
+      FROM play_log WHERE {_LISTENER} AND ts IS NOT NULL GROUP BY 1, 2, 3)
+WHERE viewed OR submitted
+GROUP BY 1, 2
+"""
+
 CHURNED_USERS_SQL = f"""
 WITH ev AS (SELECT * FROM play_log WHERE {_LISTENER}),
 churn AS (SELECT user_id, min(ts) AS churn_ts FROM ev

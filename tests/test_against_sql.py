@@ -46,6 +46,7 @@ CASES = {
     "sessionize_by_gap": listeners.SESSIONIZE_BY_GAP_SQL,
     "user_level_history": listeners.USER_LEVEL_HISTORY_SQL,
     "monthly_upgrades": listeners.MONTHLY_UPGRADES_SQL,
+    "upgrade_funnel_monthly": listeners.UPGRADE_FUNNEL_MONTHLY_SQL,
     "churned_users": listeners.CHURNED_USERS_SQL,
     "user_activity_summary": listeners.USER_ACTIVITY_SUMMARY_SQL,
     "retention_weekly_cohorts": listeners.RETENTION_WEEKLY_COHORTS_SQL,

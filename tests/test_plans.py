@@ -19,7 +19,7 @@ PLAN_JOBS = [
     "plays_cube_state_level", "artist_geo_cells", "listener_song_counts", "match_rate_daily",
     "relaxed_match_songplays", "daily_active_users", "monthly_active_users", "error_rate_daily",
     "user_agent_platforms", "session_summary", "sessionize_by_gap", "user_level_history",
-    "monthly_upgrades", "churned_users", "user_activity_summary", "retention_weekly_cohorts",
+    "monthly_upgrades", "upgrade_funnel_monthly", "churned_users", "user_activity_summary", "retention_weekly_cohorts",
     "song_transitions", "staging_profile", "repeated_events_report", "catalog_quality_report",
     "release_groups", "artists_conformed", "approx_daily_listeners", "approx_length_quantiles",
     "approx_listeners_per_song", "validate_json_paths", "song_files_key_drift",
