@@ -107,3 +107,10 @@ def test_session_stream_close_to_batch(spark, tmp_path):
     # that arrived more than the allowed lateness behind the stream.
     assert len(streamed & batch) >= 0.97 * len(streamed)
     assert len(streamed) >= 0.97 * len(batch)
+
+
+def test_bounded_dedup_with_wide_gap_equals_exact(spark, tmp_path):
+    data = sf_dir("sf0.01")
+    wh = Warehouse(spark, str(tmp_path / "wh"), new=True)
+    out = streams.stream_dedup_events(spark, data, wh, str(tmp_path / "ck"), max_copy_gap="3650 days")
+    assert spark_bag(out) == spark_bag(jobs.play_log(spark, data).where("ts IS NOT NULL").distinct())
