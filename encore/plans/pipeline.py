@@ -233,7 +233,11 @@ def load_songs_quarantine(wh: Warehouse, song_docs: DataFrame) -> DataFrame:
 # File-by-file loading ----------------------------------------------------------------
 
 def incremental_file_load(
-    wh: Warehouse, log_lines: DataFrame, json_paths: DataFrame, map_name: str = "events_v1"
+    wh: Warehouse,
+    log_lines: DataFrame,
+    json_paths: DataFrame,
+    map_name: str = "events_v1",
+    files_per_run: int | None = None,
 ) -> DataFrame:
     """Load each not-yet-recorded log file whole, or reject it whole, exactly once.
 
@@ -241,13 +245,17 @@ def incremental_file_load(
     one distributed pass: a file with any line the strict load refuses is
     rejected, the others are appended. The staging rows and the ledger rows
     are committed together, so a stop at any point loses or repeats no file.
-    Returns the ledger.
+    With ``files_per_run`` a call takes only that many new files, in path
+    order (``files_per_run=1`` loads one file per call). Returns the ledger.
     """
     wh.create_tables([json_load.STAGING_EVENTS, FILE_LEDGER])
     paths = json_load.checked_paths(json_paths, map_name, json_load.STAGING_EVENTS.schema)
     spark = wh.spark
     done = wh.read("file_ledger").select("file_path")
     new_lines = log_lines.join(done, "file_path", "left_anti")
+    if files_per_run is not None:
+        chosen = new_lines.select("file_path").distinct().orderBy("file_path").limit(files_per_run)
+        new_lines = new_lines.join(chosen, "file_path", "left_semi")
     # Parse once into a scratch table in the warehouse folder; the per-file
     # verdicts and the accepted rows are both read from it.
     scratch = f"{wh.root}/_scratch/lines-{uuid.uuid4().hex}"

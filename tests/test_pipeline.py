@@ -237,3 +237,20 @@ def test_missing_ts_fails_time_after_users(spark, tmp_path):
     levels = {r.user_id: r.level for r in wh.read("users").collect()}
     assert levels["4"] == "paid"
     assert wh.row_count("songs") == 3 and wh.row_count("artists") == 3
+
+
+def test_incremental_load_one_file_per_call(spark, tmp_path):
+    wh = Warehouse(spark, str(tmp_path / "wh"), new=True)
+    paths = golden.json_paths_df(spark)
+    lines = (
+        golden.log_lines_df(spark, golden.EVENT_LINES[:3], "log/a.json")
+        .unionByName(golden.log_lines_df(spark, ['{"ts":"x"}'], "log/b.json"))
+        .unionByName(golden.log_lines_df(spark, golden.EVENT_LINES[3:], "log/c.json"))
+    )
+    seen = []
+    for _ in range(4):
+        ledger = pipeline.incremental_file_load(wh, lines, paths, files_per_run=1)
+        seen.append(sorted(r.file_path for r in ledger.collect()))
+    assert seen == [["log/a.json"], ["log/a.json", "log/b.json"], ["log/a.json", "log/b.json", "log/c.json"],
+                    ["log/a.json", "log/b.json", "log/c.json"]]
+    assert wh.row_count("staging_events") == 9
