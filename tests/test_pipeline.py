@@ -254,3 +254,10 @@ def test_incremental_load_one_file_per_call(spark, tmp_path):
     assert seen == [["log/a.json"], ["log/a.json", "log/b.json"], ["log/a.json", "log/b.json", "log/c.json"],
                     ["log/a.json", "log/b.json", "log/c.json"]]
     assert wh.row_count("staging_events") == 9
+
+
+def test_users_upsert_daily_equals_monthly(spark, tmp_path):
+    events = json_load.load_events(*_inputs(spark)[:2])
+    daily = exports.users_latest_upsert(Warehouse(spark, str(tmp_path / "d"), new=True), events, unit="day")
+    monthly = exports.users_latest_upsert(Warehouse(spark, str(tmp_path / "m"), new=True), events)
+    assert {tuple(r) for r in daily.collect()} == {tuple(r) for r in monthly.collect()}
