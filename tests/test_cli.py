@@ -19,3 +19,9 @@ def test_runs_a_job(spark, capsys):
     main(["plays_by_hour", sf_dir("sf0.001"), "--show", "3"])
     out = capsys.readouterr().out
     assert "hour" in out and "plays" in out
+
+
+def test_runs_a_writing_job_with_a_conf(spark, capsys, tmp_path):
+    ckpt = str(tmp_path / "shared")
+    main(["validate_json_paths", sf_dir("sf0.001"), "--conf", f"spark.checkpoint.dir={ckpt}"])
+    assert "events_v1" in capsys.readouterr().out
