@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from encore.operators.constraints import row_violations, violation_counts
+from encore.operators.identity import with_dense_identity
 from encore.plans import star
 from encore.plans.warehouse import Warehouse
 from encore.schemas import (
@@ -64,8 +65,13 @@ def load_staging(
 
 # Star schema ---------------------------------------------------------------------
 
-def _star_rows(name: str, events: DataFrame, songs: DataFrame, first_id: int) -> DataFrame:
+def _star_rows(
+    name: str, events: DataFrame, songs: DataFrame, first_id: int, dense_ids: bool = False
+) -> DataFrame:
     if name == "songplays":
+        if dense_ids:
+            rows = star.songplay_rows(events, songs)
+            return with_dense_identity(rows, "songplay_id", first_id, order=star.FACT_COLUMNS)
         return star.fact_songplays(events, songs, first_id)
     builders = {
         "users": lambda: star.dim_users(events),
@@ -76,13 +82,17 @@ def _star_rows(name: str, events: DataFrame, songs: DataFrame, first_id: int) ->
     return builders[name]()
 
 
-def build_star(wh: Warehouse, run_id: str | None = None) -> list[tuple[str, int]]:
+def build_star(wh: Warehouse, run_id: str | None = None, dense_ids: bool = False) -> list[tuple[str, int]]:
     """Append songplays, users, songs, artists and time from the staging tables.
 
     Each table's rows are written as an uncommitted batch, checked for NULLs
     in NOT NULL columns and over-wide strings (one aggregate over the written
     batch), and committed only when clean. The first violating table raises
     :class:`StarConstraintError`; earlier tables keep their rows.
+
+    With ``dense_ids`` the fact's ids run without gaps from the next free id,
+    in the order of the fact columns (NULLs first), at the cost of one range
+    shuffle of the fact; otherwise they are unique but not dense.
     """
     wh.create_tables(list(STAR_TABLES))
     events = wh.read("staging_events")
@@ -94,7 +104,7 @@ def build_star(wh: Warehouse, run_id: str | None = None) -> list[tuple[str, int]
             appended.append((spec.name, wh.committed_rows(tag, spec.name)))
             continue
         first_id = wh.next_id("songplays") if spec.name == "songplays" else 0
-        rows = _star_rows(spec.name, events, songs, first_id)
+        rows = _star_rows(spec.name, events, songs, first_id, dense_ids)
         id_column = "songplay_id" if spec.name == "songplays" else None
         entry = wh.write_batch(spec.name, rows, id_column)
         written = wh.spark.read.parquet(entry.batch)
@@ -116,6 +126,7 @@ def run_etl(
     song_docs: DataFrame,
     map_name: str = "events_v1",
     run_id: str | None = None,
+    dense_ids: bool = False,
 ) -> DataFrame:
     """Raw JSON -> staging -> star schema; returns (table_name, row_count) of all seven tables.
 
@@ -123,7 +134,7 @@ def run_etl(
     With ``run_id``, a restart after a stop finishes the same run exactly once.
     """
     load_staging(wh, log_lines, json_paths, song_docs, map_name, run_id)
-    build_star(wh, run_id)
+    build_star(wh, run_id, dense_ids)
     return wh.table_sizes(ALL_NAMES)
 
 

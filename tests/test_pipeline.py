@@ -261,3 +261,12 @@ def test_users_upsert_daily_equals_monthly(spark, tmp_path):
     daily = exports.users_latest_upsert(Warehouse(spark, str(tmp_path / "d"), new=True), events, unit="day")
     monthly = exports.users_latest_upsert(Warehouse(spark, str(tmp_path / "m"), new=True), events)
     assert {tuple(r) for r in daily.collect()} == {tuple(r) for r in monthly.collect()}
+
+
+def test_dense_fact_ids_across_runs(spark, tmp_path):
+    wh = Warehouse(spark, str(tmp_path / "wh"), new=True)
+    pipeline.run_etl(wh, *_inputs(spark), dense_ids=True)
+    first = sorted(r.songplay_id for r in wh.read("songplays").collect())
+    assert first == [0, 1, 2]
+    pipeline.run_etl(wh, *_inputs(spark), dense_ids=True)
+    assert sorted(r.songplay_id for r in wh.read("songplays").collect()) == list(range(15))
