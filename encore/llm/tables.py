@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+import uuid
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 
@@ -10,12 +12,22 @@ def read(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{data_dir}/{name}.parquet")
 
 
-def checkpointed(df: DataFrame) -> DataFrame:
-    """The rows stored in the session's shared checkpoint folder, with their lineage cut."""
-    context = df.sparkSession.sparkContext
-    if not context.getCheckpointDir():
-        context.setCheckpointDir(df.sparkSession.conf.get("spark.checkpoint.dir"))
-    return df.checkpoint()
+def stored(df: DataFrame) -> DataFrame:
+    """The rows, written once to the shared folder in spark.checkpoint.dir and read from there.
+
+    Cuts the lineage, so lost executors cost no earlier work, and lets later joins know the
+    size. Where the session names no folder, "checkpoints" on its default file system serves.
+    """
+    spark = df.sparkSession
+    folder = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir() or "checkpoints"
+    path = f"{folder.rstrip('/')}/rows-{uuid.uuid4()}"
+    df.write.parquet(path)
+    return spark.read.schema(df.schema).parquet(path)
+
+
+def text_id(text: str = "text") -> Column:
+    """Names a text by its content; null for a null text."""
+    return F.unhex(F.md5(F.col(text).cast("binary")))
 
 
 def bounded_sample(df: DataFrame, per_group: int, group: str, *key: str) -> DataFrame:
