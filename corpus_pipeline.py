@@ -49,7 +49,7 @@ def encode(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Token ids of each text, as little-endian unsigned 32-bit integers, and their number; every
     text has been decoded again and found equal."""
     ranks = os.path.join(os.environ["TOKENIZER_DIR"], bpe.RANKS_FILE)
-    coded = bpe.decode(bpe.encode(docs, ranks), ranks)
+    coded = bpe.encode(docs, ranks)
     same = F.col("decoded") == F.coalesce(F.col("text"), F.lit("")).cast("binary")
     ids = F.when(same, F.col("ids")).otherwise(F.raise_error(F.lit("a text differs from its decoded tokens")))
     return coded.select(

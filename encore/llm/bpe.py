@@ -24,15 +24,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from encore.llm import words as w
-from encore.llm.tables import read
+from encore.llm.tables import read, text_udf
 
 RANKS_FILE = "byte_bpe_multi_50k.tiktoken"
 #: How a text is cut into the words that are encoded one by one.
 SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 #: Words whose ids a task remembers; the memory is emptied beyond that.
-MEMORY_WORDS = 500_000
+MEMORY_WORDS = 400_000
 #: Characters whose words are laid out together.
-CHUNK_CHARS = 6_000_000
+CHUNK_CHARS = 4_000_000
 
 
 class Merges:
@@ -173,26 +173,30 @@ def _shared_codec(spark: SparkSession, ranks_path: str) -> str:
 
 
 def encode(docs: DataFrame, ranks_path: str, text: str = "text") -> DataFrame:
-    """docs with ids: each whole text's token ids, as little-endian unsigned 32-bit integers.
+    """docs with ids, each whole text's token ids as little-endian unsigned 32-bit integers, and
+    decoded, the bytes that these ids stand for.
 
-    No special tokens are recognised. A null or empty text has no ids. A column of docs named
-    ids is replaced. The rank file is sent to the executors; documents are not shuffled.
+    No special tokens are recognised. A null or empty text has no ids. Columns of docs with these
+    names are replaced. The rank file is sent to the executors; documents are not shuffled.
     """
     name = _shared_codec(docs.sparkSession, ranks_path)
 
-    @F.pandas_udf("binary")
-    def encoded(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
+    @text_udf("ids binary, decoded binary")
+    def encoded(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
         for texts in batches:
-            yield pd.Series(_codec(name).encode(texts.tolist()), dtype=object)
+            codec = _codec(name)
+            ids = codec.encode(texts.tolist())
+            yield pd.DataFrame({"ids": ids, "decoded": [codec.decode(i) for i in ids]}, dtype=object)
 
-    return docs.withColumn("ids", encoded(F.col(text)))
+    coded = docs.withColumn("_coded", encoded(F.col(text)))
+    return coded.withColumns({"ids": F.col("_coded.ids"), "decoded": F.col("_coded.decoded")}).drop("_coded")
 
 
 def decode(docs: DataFrame, ranks_path: str, ids: str = "ids") -> DataFrame:
-    """docs with decoded: the bytes that the ids stand for; none for null ids."""
+    """docs with decoded: the bytes that stored ids stand for; none for null ids."""
     name = _shared_codec(docs.sparkSession, ranks_path)
 
-    @F.pandas_udf("binary")
+    @text_udf("binary")
     def decoded(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
         for batch in batches:
             yield pd.Series([_codec(name).decode(i or b"") for i in batch], dtype=object)
@@ -202,7 +206,7 @@ def decode(docs: DataFrame, ranks_path: str, ids: str = "ids") -> DataFrame:
 
 def token_digests(docs: DataFrame, ranks_path: str) -> DataFrame:
     """Per document the number of tokens, and digests of its ids and of the decoded bytes."""
-    coded = decode(encode(docs.select("doc_id", "text"), ranks_path), ranks_path)
+    coded = encode(docs.select("doc_id", "text"), ranks_path)
     return coded.select(
         "doc_id", (F.length("ids") / 4).cast("long").alias("n_tokens"),
         F.sha2("ids", 256).alias("ids_sha256"), F.sha2("decoded", 256).alias("decoded_sha256"),

@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import LongType
 
 from encore.llm import words as w
-from encore.llm.tables import read
+from encore.llm.tables import read, text_udf
 
 WINDOW = 10
 BLOCK = 3
@@ -130,7 +130,7 @@ def search(texts: list[str | None], tables: list[Patterns]) -> list[tuple[int, b
 
 
 def _finder(tables) -> Column:
-    @F.pandas_udf(_FOUND)
+    @text_udf(_FOUND)
     def find(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
         for texts in batches:
             yield pd.DataFrame(search(texts.tolist(), tables.value), columns=["n_words", "hits", "items"])

@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from encore.llm import words as w
-from encore.llm.tables import bounded_sample, read
+from encore.llm.tables import bounded_sample, read, text_udf
 
 ORDER = 3
 #: Most labelled texts of a language, and most languages, that the trees are built from.
@@ -153,7 +153,7 @@ def identify_language(docs: DataFrame, model: LanguageModel, text: str = "text")
     """
     shared = docs.sparkSession.sparkContext.broadcast(model)
 
-    @F.pandas_udf("lang_pred string, score double")
+    @text_udf("lang_pred string, score double")
     def identified(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
         for texts in batches:
             names, score = shared.value.predict(texts.tolist())

@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from encore.llm import words as w
-from encore.llm.tables import read, stored, text_id
+from encore.llm.tables import read, stored, text_id, text_udf
 
 #: Lines of fewer words are never templates.
 LEAST_WORDS = 3
@@ -73,7 +73,7 @@ def templates(texts: list[str | None]) -> list[tuple[int | None, list[int], list
 def _template_rows(docs: DataFrame, text: str) -> DataFrame:
     """Id of each text, its kind, and its lines' numbers and templates."""
 
-    @F.pandas_udf("kind long, lines array<int>, keys array<long>")
+    @text_udf("kind long, lines array<int>, keys array<long>")
     def found(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
         for texts in batches:
             yield pd.DataFrame(templates(texts.tolist()), columns=["kind", "lines", "keys"]).astype({"kind": "Int64"})

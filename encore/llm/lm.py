@@ -191,37 +191,44 @@ def mapped(model: Model) -> Model:
 def _blocks(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     """One row for about BLOCK_CHARS characters: documents, their sizes, word numbers, words."""
     number = TaskContext.get().partitionId() << 32
+    held: list[tuple[pd.DataFrame, np.ndarray, np.ndarray]] = []
+    chars = 0
     for batch in batches:
         at = 0
-        for part in w.chunks(batch["text"].tolist(), BLOCK_CHARS):
-            rows = batch.iloc[at : at + len(part)]
+        for part in w.chunks(batch["text"].tolist()):
+            found = w.split(part, w.SPACED, fold=True)
+            rows = batch[["doc_id", "learn"]].iloc[at : at + len(part)]
+            held.append((rows, np.insert(found.codes, found.first[1:], END), np.diff(found.first) + 1))
             at += len(part)
-            codes, sizes = [], []
-            for small in w.chunks(part):
-                found = w.split(small, w.SPACED, fold=True)
-                codes.append(np.insert(found.codes, found.first[1:], END))
-                sizes.append(np.diff(found.first) + 1)
-            codes, sizes = np.concatenate(codes), np.concatenate(sizes)
-            unique, numbers, counts = np.unique(codes, return_inverse=True, return_counts=True)
-            order = np.argsort(-counts, kind="stable")
-            rank = np.empty(len(order), "<u4")
-            rank[order] = np.arange(len(order))
-            learn = np.repeat(rows["learn"].to_numpy(bool), sizes)
-            numbers = rank[numbers]
-            yield pd.DataFrame(
-                {
-                    "block": [number],
-                    "doc_ids": [rows["doc_id"].tolist()],
-                    "learn": [rows["learn"].tolist()],
-                    "sizes": [sizes.tolist()],
-                    # equal bytes of all numbers together pack best
-                    "numbers": [zlib.compress(numbers.view(np.uint8).reshape(-1, 4).T.tobytes(), 1)],
-                    "words": [unique[order].tobytes()],
-                    "learned": [np.bincount(numbers[learn], minlength=len(order)).astype("<u4").tobytes()],
-                    "n_learned": [int(learn.sum())],
-                }
-            )
-            number += 1
+            chars += len(found.data)
+            if chars >= BLOCK_CHARS:
+                yield _block(number, *zip(*held, strict=True))
+                held, chars, number = [], 0, number + 1
+    if held:
+        yield _block(number, *zip(*held, strict=True))
+
+
+def _block(number: int, rows: tuple[pd.DataFrame], codes: tuple[np.ndarray], sizes: tuple[np.ndarray]) -> pd.DataFrame:
+    rows, codes, sizes = pd.concat(rows), np.concatenate(codes), np.concatenate(sizes)
+    unique, numbers, counts = np.unique(codes, return_inverse=True, return_counts=True)
+    order = np.argsort(-counts, kind="stable")
+    rank = np.empty(len(order), "<u4")
+    rank[order] = np.arange(len(order))
+    learn = np.repeat(rows["learn"].to_numpy(bool), sizes)
+    numbers = rank[numbers]
+    return pd.DataFrame(
+        {
+            "block": [number],
+            "doc_ids": [rows["doc_id"].tolist()],
+            "learn": [rows["learn"].tolist()],
+            "sizes": [sizes.tolist()],
+            # equal bytes of all numbers together pack best
+            "numbers": [zlib.compress(numbers.view(np.uint8).reshape(-1, 4).T.tobytes(), 1)],
+            "words": [unique[order].tobytes()],
+            "learned": [np.bincount(numbers[learn], minlength=len(order)).astype("<u4").tobytes()],
+            "n_learned": [int(learn.sum())],
+        }
+    )
 
 
 _BLOCK = (

@@ -6,8 +6,10 @@ register keeps who came first, and an element stops once it is later than all re
 texts agree in a register with the probability of their weighted similarity. Texts that agree
 in a band of registers are candidates; pairs whose shingle sets are alike enough are linked.
 
-Pairs within a band are not listed. Each round compares a band's members with one leader, only
-where the two aren't known to belong together, until rounds with new leaders link nothing more.
+Pairs within a band are not listed. Each turn compares a band's members with one leader, only
+where the two aren't known to belong together. The first turn has the same order of leaders in
+all bands, which joins most of a group at once; the later ones draw a leader for each band, so
+two alike texts, which share about eight bands, hardly stay unseen by each other.
 """
 
 from __future__ import annotations
@@ -20,15 +22,17 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from encore.llm import words as w
-from encore.llm.tables import read, stored, text_id
+from encore.llm.tables import read, stored, text_id, text_udf
 
 SHINGLE_WORDS = 5
 SIMILARITY = 0.8
 BANDS = 20
 BAND_REGISTERS = 4
 REGISTERS = BANDS * BAND_REGISTERS
-#: Rounds without a new link after which the search ends.
-QUIET_ROUNDS = 2
+TURNS = 3
+#: Candidates that agree in a lower share of registers are not compared; the share is within
+#: 0.05 of the similarity for two of three pairs.
+LEAST_AGREEMENT = 0.6
 
 
 def shingles(texts: list[str | None]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -98,6 +102,12 @@ def similarity(a: bytes, b: bytes) -> float:
     return same / max(len(both) - same, 1)
 
 
+def agreement(left: pd.Series, right: pd.Series) -> np.ndarray:
+    """Share of registers in which each two signatures agree."""
+    a, b = (np.frombuffer(b"".join(x), "<u2").reshape(-1, REGISTERS) for x in (left, right))
+    return (a == b).mean(1)
+
+
 def components(edges: DataFrame) -> DataFrame:
     """label: the least id that each id of the edges (a, b) is connected with.
 
@@ -128,68 +138,66 @@ def similar_texts(docs: DataFrame, text: str = "text") -> DataFrame:
     """id and label of every text that has a near duplicate of other content; equal labels mean
     connected by links of at least SIMILARITY."""
 
-    @F.pandas_udf("binary")
+    @text_udf("binary")
     def signed(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
         for batch in batches:
             yield pd.Series(signatures(batch.tolist()), dtype=object)
 
-    @F.pandas_udf("binary")
+    @text_udf("binary")
     def as_set(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
         for batch in batches:
             yield pd.Series(shingle_sets(batch.tolist()), dtype=object)
 
-    @F.pandas_udf("boolean")
+    @text_udf("boolean")
     def alike(left: pd.Series, right: pd.Series) -> pd.Series:
         return pd.Series([similarity(a, b) >= SIMILARITY for a, b in zip(left, right, strict=True)], dtype=bool)
 
+    @text_udf("boolean")
+    def close(left: pd.Series, right: pd.Series) -> pd.Series:
+        return pd.Series(agreement(left, right) >= LEAST_AGREEMENT)
+
     texts = docs.select(text_id(text).alias("id"), F.col(text).alias("text")).filter("text is not null")
     rows = texts.select("id", signed("text").alias("signature")).filter("signature is not null")
+    signs = stored(rows.groupBy("id").agg(F.first("signature").alias("signature")))
     size = 2 * BAND_REGISTERS
     band = F.transform(
         F.sequence(F.lit(0), F.lit(BANDS - 1)),
         lambda k: F.xxhash64(k, F.substring("signature", k * size + 1, F.lit(size))),
     )
-    bands = stored(rows.groupBy("id").agg(F.first("signature").alias("signature")).select("id", F.explode(band).alias("band")))
-    wide = stored(bands.groupBy("band").count().filter("count > 1").select("band"))
-    bands = stored(bands.join(wide, "band"))
+    bands = signs.select("id", F.explode(band).alias("band"))
+    bands = stored(bands.join(stored(bands.groupBy("band").count().filter("count > 1").select("band")), "band"))
+    near = stored(bands.select("id").distinct())
+    signs = stored(signs.join(near, "id", "left_semi"))
     sets = stored(
-        texts.join(stored(bands.select("id").distinct()), "id", "left_semi")
+        texts.join(near, "id", "left_semi")
         .groupBy("id").agg(F.first("text").alias("text"))
         .select("id", as_set("text").alias("shingles"))
     )
-    sizes = sets.select("id", F.length("shingles").alias("size"))
-    labels = links = tried = None
-    turn = quiet = 0
-    while quiet < QUIET_ROUNDS:
-        rank = F.xxhash64("id", F.lit(turn))
-        leaders = stored(bands.groupBy("band").agg(F.min_by("id", rank).alias("leader")))
+
+    def both(pairs: DataFrame, table: DataFrame, column: str) -> DataFrame:
+        for side in "ab":
+            pairs = pairs.join(table.select(F.col("id").alias(side), F.col(column).alias(f"of_{side}")), side)
+        return pairs
+
+    labels = near.select("id", F.col("id").alias("label"))
+    links = tried = None
+    for turn in range(TURNS):
+        rank = F.xxhash64("id", F.lit(turn), F.col("band") if turn else F.lit(0))
+        leaders = bands.groupBy("band").agg(F.min_by("id", rank).alias("leader"))
         pairs = (
             bands.join(leaders, "band").filter("id != leader")
             .select(F.least("id", "leader").alias("a"), F.greatest("id", "leader").alias("b")).distinct()
         )
         if tried is not None:
-            pairs = pairs.join(tried, ["a", "b"], "left_anti")
-        if labels is not None:
-            for side in "ab":
-                pairs = pairs.join(labels.select(F.col("id").alias(side), F.col("label").alias(f"l{side}")), side, "left")
-            pairs = pairs.filter("not coalesce(la = lb, false)").select("a", "b")
-        for side in "ab":
-            pairs = pairs.join(sizes.select(F.col("id").alias(side), F.col("size").alias(f"s{side}")), side)
-        # sets of too different sizes can't be alike
-        pairs = stored(pairs.filter(F.least("sa", "sb") >= SIMILARITY * F.greatest("sa", "sb")).select("a", "b"))
-        found = pairs
-        for side in "ab":
-            found = found.join(sets.select(F.col("id").alias(side), F.col("shingles").alias(f"x{side}")), side)
-        found = stored(found.filter(alike("xa", "xb")).select("a", "b"))
+            pairs = both(pairs.join(tried, ["a", "b"], "left_anti"), labels, "label").filter("of_a != of_b").select("a", "b")
+        pairs = stored(both(pairs, signs, "signature").filter(close("of_a", "of_b")).select("a", "b"))
+        found = stored(both(pairs, sets, "shingles").filter(alike("of_a", "of_b")).select("a", "b"))
         tried = pairs if tried is None else tried.union(pairs)
-        turn += 1
-        if found.isEmpty():
-            quiet += 1
-            continue
-        quiet = 0
         links = found if links is None else links.union(found)
-        labels = components(links)
-    return labels if labels is not None else bands.select("id", F.col("id").alias("label")).limit(0)
+        if not found.isEmpty():
+            joined = components(links).withColumnRenamed("label", "to")
+            labels = stored(near.join(joined, "id", "left").select("id", F.coalesce("to", "id").alias("label")))
+    return labels
 
 
 def duplicate_classes(docs: DataFrame, text: str = "text") -> DataFrame:

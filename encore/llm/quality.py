@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from encore.llm import words as w
-from encore.llm.tables import bounded_sample, read
+from encore.llm.tables import bounded_sample, read, text_udf
 
 REPEAT_WINDOW = 8
 #: Most labelled documents for each quality label that the forest and its threshold are fitted on.
@@ -186,7 +186,7 @@ def judge_quality(docs: DataFrame, labels: DataFrame, text: str = "text") -> Dat
     model = docs.sparkSession.sparkContext.broadcast(fit(docs.withColumn("text", F.col(text)), labels))
     kind = ", ".join(f"{c} long" for c in _STATS) + ", base_failed boolean, anomaly double, kept boolean"
 
-    @F.pandas_udf(kind)
+    @text_udf(kind)
     def judged(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
         forest, most = model.value
         for texts in batches:

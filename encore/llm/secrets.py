@@ -22,7 +22,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from encore.llm import words as w
-from encore.llm.tables import read
+from encore.llm.tables import read, text_udf
 
 
 @dataclass(frozen=True)
@@ -170,7 +170,7 @@ def find_secrets(docs: DataFrame, rules: tuple[Rule, ...] = BASE_RULES + MARKED_
     none. A column of docs named secrets is replaced. Documents are not shuffled.
     """
 
-    @F.pandas_udf("array<struct<kind string, start long, end long>>")
+    @text_udf("array<struct<kind string, start long, end long>>")
     def found(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
         for texts in batches:
             rows = [[{"kind": k, "start": a, "end": b} for k, a, b in own] for own in scan(texts.tolist(), rules)]

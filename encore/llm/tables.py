@@ -7,11 +7,23 @@ import uuid
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+BATCH_ROWS = 1000
+BATCH_BYTES = 16 << 20
+
 
 def read(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{data_dir}/{name}.parquet")
 
 
+def text_udf(kind: str):
+    """A pandas UDF over whole texts. Texts are long, so the session sends fewer rows at once to
+    Python from then on, which keeps the tasks' memory small."""
+    spark = SparkSession.active()
+    spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", BATCH_ROWS)
+    spark.conf.set("spark.sql.execution.arrow.maxBytesPerBatch", BATCH_BYTES)
+    return F.pandas_udf(kind)
+
+
 def stored(df: DataFrame) -> DataFrame:
     """The rows, written once to the shared folder in spark.checkpoint.dir and read from there.
 
