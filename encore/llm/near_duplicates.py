@@ -169,7 +169,8 @@ def similar_texts(docs: DataFrame, text: str = "text") -> DataFrame:
     near = stored(bands.select("id").distinct())
     signs = stored(signs.join(near, "id", "left_semi"))
     sets = stored(
-        texts.join(near, "id", "left_semi")
+        # texts and ids both grow with the corpus: neither side is broadcast at any size
+        texts.join(near.hint("merge"), "id", "left_semi")
         .groupBy("id").agg(F.first("text").alias("text"))
         .select("id", as_set("text").alias("shingles"))
     )
@@ -184,10 +185,10 @@ def similar_texts(docs: DataFrame, text: str = "text") -> DataFrame:
     for turn in range(TURNS):
         rank = F.xxhash64("id", F.lit(turn), F.col("band") if turn else F.lit(0))
         leaders = bands.groupBy("band").agg(F.min_by("id", rank).alias("leader"))
-        pairs = (
-            bands.join(leaders, "band").filter("id != leader")
-            .select(F.least("id", "leader").alias("a"), F.greatest("id", "leader").alias("b")).distinct()
-        )
+        members = bands.join(leaders, "band").filter("id != leader")
+        if not turn:  # one leader for each text does for most of them
+            members = members.groupBy("id").agg(F.min_by("leader", F.xxhash64("leader", F.lit(0), F.lit(0))).alias("leader"))
+        pairs = members.select(F.least("id", "leader").alias("a"), F.greatest("id", "leader").alias("b")).distinct()
         if tried is not None:
             pairs = both(pairs.join(tried, ["a", "b"], "left_anti"), labels, "label").filter("of_a != of_b").select("a", "b")
         pairs = stored(both(pairs, signs, "signature").filter(close("of_a", "of_b")).select("a", "b"))

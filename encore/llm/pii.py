@@ -25,8 +25,8 @@ FORMS = {
 }
 #: What else may be an identifier: a run of letters, digits and hyphens with five digits or more.
 IDENTIFIER = r"(?<![A-Za-z0-9-])(?=(?:[A-Za-z-]*+[0-9]){5})[A-Za-z0-9-]++"
-#: A label: up to three words and a colon, equals sign or number sign, next to what follows.
-LABEL = r"((?:[\p{L}]++[ .-]?){1,3})\s?[:=#]\s{0,2}$"
+#: A label: a word and a colon, equals sign or number sign, next to what follows.
+LABEL = r"(?<!\p{L})(\p{L}++)\s?[:=#]\s{0,2}$"
 _LABEL_REACH = 60
 #: A pattern needs so many distinct known identifiers, and such a share of all behind it.
 LEAST_KNOWN = 3
