@@ -94,8 +94,13 @@ class Warehouse:
         # Single writer: the log is now what we had plus what we just wrote.
         self._log_cache = log + [T.Row(**dict(zip(COMMIT_SCHEMA.fieldNames(), r))) for r in rows]
 
+    def tags(self) -> set[str]:
+        """Tags of the commits that still hold: dropping a table voids those that filled it."""
+        dropped = {r["table_name"]: r["seq"] for r in self._log() if r["action"] == "drop"}
+        return {r["tag"] for r in self._log() if r["tag"] and r["seq"] >= dropped.get(r["table_name"], -1)}
+
     def committed(self, tag: str) -> bool:
-        return any(r["tag"] == tag for r in self._log())
+        return tag in self.tags()
 
     def _state(self, name: str):
         """(exists, schema, batches, rows, max_id) of a table from the commit log."""

@@ -5,6 +5,7 @@ from __future__ import annotations
 import os
 
 import pyarrow.parquet as pq
+import pytest
 
 from encore import jobs
 from encore.plans import listeners
@@ -114,3 +115,25 @@ def test_bounded_dedup_with_wide_gap_equals_exact(spark, tmp_path):
     wh = Warehouse(spark, str(tmp_path / "wh"), new=True)
     out = streams.stream_dedup_events(spark, data, wh, str(tmp_path / "ck"), max_copy_gap="3650 days")
     assert spark_bag(out) == spark_bag(jobs.play_log(spark, data).where("ts IS NOT NULL").distinct())
+
+
+def test_streams_read_folders_and_refuse_a_second_checkpoint(spark, tmp_path):
+    events = jobs.play_log(spark, sf_dir(SOURCE))
+    events.repartition(3).write.parquet(str(tmp_path / "in" / "play_log.parquet"))
+    wh = Warehouse(spark, str(tmp_path / "wh"), new=True)
+    out = streams.stream_dedup_events(spark, str(tmp_path / "in"), wh, str(tmp_path / "one"))
+    assert spark_bag(out) == spark_bag(events.distinct())
+    with pytest.raises(Exception, match="another checkpoint"):
+        streams.stream_dedup_events(spark, str(tmp_path / "in"), wh, str(tmp_path / "two"))
+
+
+def test_reset_voids_the_tags_of_emptied_tables(spark, tmp_path):
+    from encore.schemas import STAGING_EVENTS
+
+    wh = Warehouse(spark, str(tmp_path / "wh"), new=True)
+    wh.reset([STAGING_EVENTS])
+    rows = jobs.play_log(spark, sf_dir(SOURCE)).limit(5)
+    wh.append(STAGING_EVENTS.name, rows, tag="n")
+    assert wh.committed("n")
+    wh.reset([STAGING_EVENTS])
+    assert not wh.committed("n")
