@@ -69,13 +69,20 @@ def _typed(
     present = value.isNotNull() & (kind != "VOID")
     numeric = _is_numeric(kind) | (kind == "STRING") if numeric_text else _is_numeric(kind)
     if isinstance(data_type, T.StringType):
-        out = F.try_variant_get(value, "$", "string")
+        # very large numbers and exponents are read as doubles: write them as digits
+        digits = F.try_variant_get(value, "$", "decimal(38,0)").cast("string")
+        plain = F.try_variant_get(value, "$", "string")
+        out = F.when(kind == "DOUBLE", F.coalesce(digits, plain)).otherwise(plain)
         bad = present & (kind.startswith("OBJECT") | kind.startswith("ARRAY"))
         return out, bad
     if isinstance(data_type, (T.IntegerType, T.LongType)):
         exact = F.try_variant_get(value, "$", "decimal(38,9)")
         target = "int" if isinstance(data_type, T.IntegerType) else "bigint"
-        out = F.when(numeric & (exact == F.floor(exact)), exact.try_cast(target))
+        # a fraction too small for that read still shows in the number's text
+        whole = (exact == F.floor(exact)) & (
+            ~kind.startswith("DECIMAL") | F.try_variant_get(value, "$", "string").rlike(r"^-?[0-9]+(\.0*)?$")
+        )
+        out = F.when(numeric & whole, exact.try_cast(target))
         return out, present & out.isNull()
     if isinstance(data_type, T.DoubleType):
         out = F.when(numeric, F.try_variant_get(value, "$", "double"))
@@ -83,14 +90,22 @@ def _typed(
     raise TypeError(f"unsupported column type {data_type}")
 
 
+def _with_marker(text: Column) -> tuple[Column, str]:
+    marker = uuid.uuid4().hex
+    return F.concat(F.lit("["), text, F.lit(f',"{marker}"]')), marker
+
+
 def _complete_object(text: Column) -> Column:
     """True when the text is exactly one complete JSON object.
 
-    Wrapping in brackets turns trailing text or a second object into a syntax
-    error instead of being silently dropped, so a length of 1 means one value.
+    Readers stop at the end of the first value and ignore what follows. In an
+    array that ends with a marker, the marker is only reached, as the second
+    value, if the text is one value and nothing else.
     """
+    marked, marker = _with_marker(text)
     return F.coalesce(
-        (F.json_array_length(F.concat(F.lit("["), text, F.lit("]"))) == 1)
+        (F.json_array_length(marked) == 2)
+        & (F.get_json_object(marked, "$[1]") == marker)
         & F.regexp_like(text, F.lit(r"^\s*\{")),
         F.lit(False),
     )
@@ -115,9 +130,9 @@ def parse_records(
     for a good record, else 'not_json', 'repeated_key' or 'bad_value'.
     Blank texts are not filtered here.
 
-    A good record is parsed once: the text wrapped in brackets is parsed into
-    a VARIANT array, which must hold exactly one object (trailing text or a
-    second value would otherwise be dropped silently). Only texts that fail
+    A good record is parsed once: the text is parsed as the first value of a
+    VARIANT array that ends with a marker, and must be one object followed by
+    that marker (trailing text would otherwise be dropped silently). Only texts that fail
     to parse are read again, to tell a repeated key from broken JSON. Each
     field is then extracted once, its JSON type read once, and converted.
     """
@@ -125,12 +140,14 @@ def parse_records(
         raise PathMapError(f"{len(paths)} paths for {len(schema.fields)} columns")
     n = len(paths)
     text = F.col(text_col)
-    wrapped = F.try_parse_json(F.concat(F.lit("["), text, F.lit("]")))
+    marked, marker = _with_marker(text)
+    wrapped = F.try_parse_json(marked)
     parsed = df.select(*df.columns, wrapped.alias("_w"), F.regexp_like(text, F.lit(r"^\s*\{")).alias("_obj"))
     single = (
         F.col("_w").isNotNull()
         & F.coalesce(F.col("_obj"), F.lit(False))
-        & F.try_variant_get("_w", "$[1]", "variant").isNull()
+        & F.coalesce(F.try_variant_get("_w", "$[1]", "string") == marker, F.lit(False))
+        & F.try_variant_get("_w", "$[2]", "variant").isNull()
     )
     # A text that is one complete object to a plain JSON reader but that the
     # VARIANT parser refuses repeats a key (at some depth). Only texts that

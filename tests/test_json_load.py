@@ -74,6 +74,17 @@ def reference_parse(text, keys, schema, numeric_text=False):
     return values, ("bad_value" if bad else None)
 
 
+def test_texts_that_only_begin_well_are_refused(spark):
+    # made-up broken lines for the test
+    good = ['{"a":1,"b":"x"}', ' {"a":2.0,"b":1e20} ']
+    bad = ['{"a":1}]', '{"a":1}] trailing words', '{"a":1},{"a":2}', '{"a":1} x', '[{"a":1}]', '{"a":1', '{"a":200.00000000049}']
+    schema = T.StructType([T.StructField("a", T.IntegerType()), T.StructField("b", T.StringType())])
+    rows = spark.createDataFrame([(t,) for t in good + bad], "line string")
+    got = {r.line: r for r in json_load.parse_records(rows, "line", ["$['a']", "$['b']"], schema).collect()}
+    assert [(got[t].a, got[t].b, got[t].reason) for t in good] == [(1, "x", None), (2, "1" + "0" * 20, None)]
+    assert [got[t].reason for t in bad] == ["not_json"] * 6 + ["bad_value"]
+
+
 @pytest.mark.parametrize("folder", ["sf0.01", "odd"])
 def test_event_lines_match_reference(spark, folder):
     data = sf_dir(folder)
