@@ -49,11 +49,6 @@ def utc_date(ts_ms: str | Column) -> Column:
     return F.to_date(utc_instant(ts_ms))
 
 
-def utc_hour_start(ts_ms: str | Column) -> Column:
-    """Start of the UTC hour containing an epoch-ms value, as TIMESTAMP_NTZ."""
-    return F.date_trunc("hour", utc_instant(ts_ms)).cast("timestamp_ntz")
-
-
 def iso_week_monday(ts_ms: str | Column) -> Column:
     """UTC date of the Monday that starts the ISO week containing ts."""
     return F.date_trunc("week", utc_instant(ts_ms)).cast("date")

@@ -5,8 +5,8 @@ job never pairs up all items of a group; every candidate is then verified
 with its exact Jaccard similarity, computed by a join on members.
 
 With ``rows_per_band`` r and ``bands`` b, a pair of similarity J becomes a
-candidate with probability 1 - (1 - J^r)^b; the defaults (r=4, b=64) make that
-0.9999 at J = 0.6.
+candidate with probability 1 - (1 - J^r)^b; the defaults (r=3, b=85) miss one
+in a billion pairs of J = 0.6.
 """
 
 from __future__ import annotations
@@ -28,8 +28,8 @@ def similar_pairs(
     item: str,
     member: str,
     threshold: float,
-    rows_per_band: int = 4,
-    bands: int = 64,
+    rows_per_band: int = 3,
+    bands: int = 85,
 ) -> DataFrame:
     """Pairs (a, b), a < b, with exact Jaccard similarity >= ``threshold``.
 

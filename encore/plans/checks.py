@@ -77,15 +77,14 @@ def check_foreign_keys(star: dict[str, DataFrame]) -> DataFrame:
     return counts.join(dim_keys, ["fk_column", "key_value"], "left_anti")
 
 
-# The same results as SQL (DuckDB dialect). Each check runs over the star rows built by
-# the builders' own SQL, registered as CTEs.
+# The same results as SQL (DuckDB dialect) over play_log, song_catalog and the views songplays
+# and users, which hold the rows of their builders.
 
 def _star_ctes() -> str:
     from encore.plans import star
 
     return (
-        f"WITH songplays AS (SELECT *, 0 AS songplay_id FROM ({star.FACT_SONGPLAY_ROWS_SQL})),\n"
-        f"users AS ({star.DIM_USERS_SQL}),\nsongs AS ({star.DIM_SONGS_SQL}),\n"
+        f"WITH songs AS ({star.DIM_SONGS_SQL}),\n"
         f"artists AS ({star.DIM_ARTISTS_SQL}),\n\"time\" AS ({star.DIM_TIME_SQL})\n"
     )
 

@@ -221,7 +221,7 @@ def song_transitions(events: DataFrame) -> DataFrame:
     pairs = a.join(
         b,
         (F.col("a.session_id") == F.col("b.session_id"))
-        & (F.col("b.item_in_session") == F.col("a.item_in_session") + 1),
+        & (F.col("b.item_in_session").cast("bigint") == F.col("a.item_in_session").cast("bigint") + 1),
     )
     return pairs.groupBy(
         F.col("a.song").alias("from_song"),

@@ -6,6 +6,8 @@ repeated rows and repeated keys in every column.
 
 from __future__ import annotations
 
+from collections import Counter, defaultdict
+
 import pytest
 
 from encore import jobs
@@ -14,7 +16,6 @@ from encore.plans import checks, listeners, quality, reports, star
 from .conftest import duck_bag, sf_dir, spark_bag
 
 CASES = {
-    "dim_users": star.DIM_USERS_SQL,
     "dim_songs": star.DIM_SONGS_SQL,
     "dim_artists": star.DIM_ARTISTS_SQL,
     "dim_time": star.DIM_TIME_SQL,
@@ -59,20 +60,53 @@ CASES = {
 }
 
 
+def with_star_views(con, spark, data: str):
+    """Adds the matched plays, the fact and the users dimension as their builders make them."""
+    events, songs = (spark.read.parquet(f"{data}/{t}.parquet") for t in ("play_log", "song_catalog"))
+    rows = {
+        "matched_plays": star.matched_plays(events, songs),
+        "songplays": star.fact_songplays(events, songs),
+        "users": star.dim_users(events),
+    }
+    for name, df in rows.items():
+        con.register(name, df.toArrow())
+    return con
+
+
 @pytest.mark.parametrize("folder", ["sf0.01", "odd"])
 @pytest.mark.parametrize("name", sorted(CASES))
 def test_job_matches_sql(spark, duck, folder, name):
     data = sf_dir(folder)
     got = spark_bag(getattr(jobs, name)(spark, data))
-    expected = duck_bag(duck(data), CASES[name])
+    expected = duck_bag(with_star_views(duck(data), spark, data), CASES[name])
     assert got == expected
 
 
 @pytest.mark.parametrize("folder", ["sf0.001", "odd"])
-def test_fact_rows_match_sql(spark, duck, folder):
+def test_fact_rows_match_a_lookup(spark, folder):
     data = sf_dir(folder)
+    catalog = defaultdict(list)
+    for song in spark.read.parquet(f"{data}/song_catalog.parquet").collect():
+        catalog[song.title, song.artist_name, song.duration].append(song)
+    expected = Counter()
+    for e in spark.read.parquet(f"{data}/play_log.parquet").collect():
+        if e.page == "NextSong" and None not in (e.song, e.artist, e.length):
+            text = [None if x is None else str(x) for x in (e.ts, e.session_id)]
+            for song in catalog[e.song, e.artist, e.length]:
+                expected[e.user_id, text[0], e.level, song.song_id, song.artist_id, text[1], e.location, e.user_agent] += 1
     fact = jobs.fact_songplays(spark, data)
-    got = spark_bag(fact, star.FACT_COLUMNS)
-    assert got == duck_bag(duck(data), star.FACT_SONGPLAY_ROWS_SQL)
+    assert spark_bag(fact, star.FACT_COLUMNS) == expected
     ids = [r[0] for r in fact.select("songplay_id").collect()]
     assert len(ids) == len(set(ids)) and all(i is not None and i >= 0 for i in ids)
+
+
+@pytest.mark.parametrize("folder", ["sf0.001", "odd"])
+def test_users_carry_the_level_of_their_newest_event(spark, folder):
+    data = sf_dir(folder)
+    rows = spark.read.parquet(f"{data}/play_log.parquet").collect()
+    newest = {}
+    for e in rows:
+        rank = (e.ts is None, e.ts or 0, e.level is not None, e.level or "")
+        newest[e.user_id] = max(newest.get(e.user_id, rank), rank)
+    expected = {(e.user_id, e.first_name, e.last_name, e.gender, newest[e.user_id][3] if newest[e.user_id][2] else None) for e in rows}
+    assert spark_bag(jobs.dim_users(spark, data)) == Counter(expected)
