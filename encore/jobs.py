@@ -1,7 +1,8 @@
 """Runnable jobs: each takes (spark, data_dir) and returns a DataFrame.
 
 ``data_dir`` is a folder of input tables (``play_log``, ``song_catalog``,
-``log_lines``, ``song_files``, ``json_paths``, each ``<name>.parquet``).
+``log_lines``, ``song_files``, ``json_paths``, each ``<name>.parquet``; the
+strict loads read a night's delivery, ``nightly_lines`` and ``nightly_songs``).
 Jobs with side effects (loads, table writes, streams) do their work in a fresh
 folder under the session's shared work folder (``spark.checkpoint.dir``) and
 return what they read back.
@@ -12,16 +13,17 @@ from __future__ import annotations
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from encore import schemas
 from encore.plans import (
-    approx, checks, exports, graphs, lateness, listeners, models, pipeline, quality, recommend, reports,
+    approx, checks, exports, graphs, lateness, listeners, models, pipeline, playback, quality, recommend, reports,
     star,
 )
 from encore.plans.warehouse import Warehouse
 from encore.session import shared_work_dir
 from encore.sources import json_load
-from encore.sources.tables import play_log, read_table, song_catalog, table_path
+from encore.sources.tables import play_log, read_table, song_catalog
 from encore.streaming import jobs as streams
 
 
@@ -274,6 +276,10 @@ def _raw(spark: SparkSession, data_dir: str):
     )
 
 
+def _nightly(spark: SparkSession, data_dir: str):
+    return tuple(read_table(spark, data_dir, t) for t in ("nightly_lines", "json_paths", "nightly_songs"))
+
+
 def validate_json_paths(spark: SparkSession, data_dir: str) -> DataFrame:
     """Usability of each path map for the 18-column staging events table."""
     return json_load.validate_json_paths(read_table(spark, data_dir, "json_paths"))
@@ -289,7 +295,7 @@ def load_staging_events(spark: SparkSession, data_dir: str) -> DataFrame:
 
     Fails as a whole, loading nothing, if any non-blank line is bad.
     """
-    lines, json_paths, _ = _raw(spark, data_dir)
+    lines, json_paths, _ = _nightly(spark, data_dir)
     wh = _warehouse(spark, "load-events")
     wh.create_tables([schemas.STAGING_EVENTS])
     wh.append("staging_events", json_load.load_events(lines, json_paths, "events_v1"))
@@ -298,7 +304,7 @@ def load_staging_events(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def load_staging_songs(spark: SparkSession, data_dir: str) -> DataFrame:
     """Strict load of the song documents into staging_songs, read back."""
-    _, _, docs = _raw(spark, data_dir)
+    _, _, docs = _nightly(spark, data_dir)
     wh = _warehouse(spark, "load-songs")
     wh.create_tables([schemas.STAGING_SONGS])
     wh.append("staging_songs", json_load.load_songs(docs))
@@ -313,14 +319,14 @@ def load_staging(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def build_star(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Star build from staged play_log and song_catalog: (table_name, rows_appended).
+    """Star build from staged listener_log and nightly_songs: (table_name, rows_appended).
 
     Stops at the first table with a NOT NULL or width violation.
     """
     wh = _warehouse(spark, "build-star")
     wh.create_tables(list(schemas.STAGING_TABLES))
-    wh.append("staging_events", play_log(spark, data_dir))
-    wh.append("staging_songs", song_catalog(spark, data_dir))
+    wh.append("staging_events", read_table(spark, data_dir, "listener_log"))
+    wh.append("staging_songs", json_load.load_songs(read_table(spark, data_dir, "nightly_songs")))
     counts = pipeline.build_star(wh)
     return spark.createDataFrame(counts, "table_name string, rows_appended bigint")
 
@@ -482,8 +488,39 @@ def churn_model(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def late_events_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per arrival day and source file: how far events trail the stream's progress."""
-    return lateness.late_events_report(spark.read.parquet(table_path(data_dir, "play_log")))
+    """Per event day and source: events, late ones and how long they took to arrive."""
+    lines, json_paths, _ = _nightly(spark, data_dir)
+    return lateness.late_events_report(json_load.checked_event_lines(lines, json_paths))
+
+
+def track_skip_rates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How often listeners skip each track before it ends."""
+    return playback.track_skip_rates(play_log(spark, data_dir))
+
+
+def concurrent_streams(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Listeners whose account plays in several sessions at once."""
+    return playback.concurrent_streams(read_table(spark, data_dir, "listener_log"))
+
+
+def load_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per log file: lines blank, rejected and staged, and the plays and facts they gave."""
+    return quality.load_reconciliation(*_raw(spark, data_dir))
+
+
+def publish_star_tables(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Nightly load published by table name: each column's type and filled rows, as a second session reads them."""
+    wh = _warehouse(spark, "publish")
+    pipeline.run_etl(wh, *_nightly(spark, data_dir))
+    wh.publish(pipeline.ALL_NAMES)
+    other, rows = spark.newSession(), []
+    for name in pipeline.ALL_NAMES:
+        table = other.sql(f"SELECT * FROM `{name}`")
+        filled = table.agg(*[F.count(c).alias(c) for c in table.columns]).first()
+        rows += [(name, k, c, kind, filled[c]) for k, (c, kind) in enumerate(table.dtypes, 1)]
+    return spark.createDataFrame(
+        rows, "table_name string, position int, column_name string, data_type string, filled bigint"
+    )
 
 
 def song_recommendations(spark: SparkSession, data_dir: str) -> DataFrame:

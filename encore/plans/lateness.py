@@ -1,14 +1,4 @@
-"""How late events arrive relative to the stream's progress, to tune watermark delays.
-
-The event log is stored in arrival order: each file of the log holds rows in
-the order they were delivered. An event's *lateness* is how far its ts trails
-the largest ts delivered before it in the same file (the stream's progress
-when it arrived); a watermark delay shorter than that would drop it.
-
-The running maximum over arrival order is computed in two levels so no task
-sees a whole file: a window over fixed-size chunks of row positions, then a
-prefix maximum over one summary row per chunk.
-"""
+"""How long after it happened each event reached the warehouse, to tune stream lateness limits."""
 
 from __future__ import annotations
 
@@ -17,71 +7,43 @@ from pyspark.sql import functions as F
 
 from encore.functions.calendar import utc_date
 
-CHUNK_ROWS = 100_000
 HOUR_MS = 3_600_000
-# Events trailing the stream by more than this are clock errors (devices
-# reporting 1970, say), not late deliveries; they are counted apart.
-CLOCK_ERROR_MS = 30 * 24 * HOUR_MS
+MINUTE_MS = 60_000
+GROUP = ["event_date", "source"]
 
 
-def arrival_lateness(events: DataFrame, chunk_rows: int = CHUNK_ROWS) -> DataFrame:
-    """Events with ``source`` (file), ``position`` and ``lateness_ms`` (0 when on time).
+def late_events_report(events: DataFrame, late_after_ms: int = HOUR_MS) -> DataFrame:
+    """Per UTC day of the event and source: events, late ones, 99th percentile and longest delay.
 
-    ``events`` must carry the Parquet metadata columns ``_metadata.file_name``
-    and ``_metadata.row_index`` (read straight from the files).
+    ``events`` has ts and received_at in epoch milliseconds and source. Events without ts are left
+    out; none is left out for being too late. The percentile is the smallest delay that at least
+    99% of the group's events don't exceed. Equal delays are counted first, and the delay is
+    looked up in the one minute that holds its rank, so a large group isn't sorted in one task.
     """
-    rows = events.select(
-        F.col("_metadata.file_name").alias("source"),
-        F.col("_metadata.row_index").alias("position"),
-        "ts",
-    ).withColumn("chunk", F.floor(F.col("position") / chunk_rows))
-    in_chunk = Window.partitionBy("source", "chunk").orderBy("position").rowsBetween(
-        Window.unboundedPreceding, -1
+    delay = F.col("received_at") - F.col("ts")
+    delays = (
+        events.where("ts IS NOT NULL")
+        .groupBy(utc_date("ts").alias("event_date"), "source", delay.alias("delay")).agg(F.count(F.lit(1)).alias("n"))
+        .withColumn("minute", F.floor(F.col("delay") / MINUTE_MS))
     )
-    rows = rows.withColumn("seen_in_chunk", F.max("ts").over(in_chunk))
-    chunks = rows.groupBy("source", "chunk").agg(F.max("ts").alias("chunk_max"))
-    before = Window.partitionBy("source").orderBy("chunk").rowsBetween(Window.unboundedPreceding, -1)
-    chunks = chunks.withColumn("seen_before", F.max("chunk_max").over(before))
-    progress = F.greatest("seen_in_chunk", "seen_before")
-    return rows.join(chunks.select("source", "chunk", "seen_before"), ["source", "chunk"]).select(
-        "source",
-        "position",
-        "ts",
-        progress.alias("progress_ts"),
-        F.greatest(progress - F.col("ts"), F.lit(0)).alias("lateness_ms"),
+    late = F.when(F.col("delay") > late_after_ms, F.col("n")).otherwise(0)
+    minutes = delays.groupBy(*GROUP, "minute").agg(
+        F.sum("n").alias("n"), F.sum(late).alias("late"), F.max("delay").alias("longest")
     )
-
-
-def late_events_report(
-    events: DataFrame, late_after_ms: int = HOUR_MS, clock_error_ms: int = CLOCK_ERROR_MS
-) -> DataFrame:
-    """Per arrival day (UTC date of the stream's progress) and source file.
-
-    Columns: events; clock_errors (trailing by more than ``clock_error_ms``);
-    late_events (trailing by more than ``late_after_ms``, clock errors aside)
-    and their share; median, 99th percentile and largest lateness in hours
-    of the late events.
-    """
-    late = arrival_lateness(events).where(F.col("ts").isNotNull())
-    day = utc_date(F.coalesce("progress_ts", "ts")).alias("arrival_date")
-    clock_error = F.col("lateness_ms") > clock_error_ms
-    is_late = (F.col("lateness_ms") > late_after_ms) & ~clock_error
-    hours = F.when(is_late, F.col("lateness_ms") / HOUR_MS)
-    report = late.groupBy(day, "source").agg(
-        F.count(F.lit(1)).alias("events"),
-        F.count_if(clock_error).alias("clock_errors"),
-        F.count_if(is_late).alias("late_events"),
-        F.max(hours).alias("max_late_hours"),
-        F.percentile_approx(hours, [0.5, 0.99], 10000).alias("q"),
+    group = Window.partitionBy(*GROUP)
+    up_to = group.orderBy("minute").rowsBetween(Window.unboundedPreceding, 0)
+    minutes = minutes.select(
+        *GROUP, "minute",
+        (F.sum("n").over(up_to) - F.col("n")).alias("before"), F.col("n").alias("here"),
+        F.sum("n").over(group).alias("events"), F.sum("late").over(group).alias("late_events"),
+        F.max("longest").over(group).alias("max_delay_ms"),
     )
-    return report.select(
-        "arrival_date",
-        "source",
-        "events",
-        "clock_errors",
-        "late_events",
-        (F.col("late_events") / F.col("events")).alias("late_share"),
-        F.col("q")[0].alias("p50_late_hours"),
-        F.col("q")[1].alias("p99_late_hours"),
-        "max_late_hours",
+    # the rank is ceil(0.99 * events), in whole numbers
+    rank = F.floor((F.col("events") * 99 + 99) / 100)
+    holding = minutes.withColumn("rank", rank).where("before < rank AND rank <= before + here")
+    in_minute = Window.partitionBy(*GROUP, "minute").orderBy("delay").rowsBetween(Window.unboundedPreceding, 0)
+    reached = delays.withColumn("seen", F.sum("n").over(in_minute)).join(holding, [*GROUP, "minute"])
+    return reached.where("before + seen >= rank").groupBy(*GROUP).agg(
+        F.first("events").alias("events"), F.first("late_events").alias("late_events"),
+        F.min("delay").alias("p99_delay_ms"), F.first("max_delay_ms").alias("max_delay_ms"),
     )

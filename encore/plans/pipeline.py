@@ -138,6 +138,16 @@ def run_etl(
     return wh.table_sizes(ALL_NAMES)
 
 
+def run_etl_from_folders(wh: Warehouse, log_dir: str, song_dir: str, path_document: str) -> DataFrame:
+    """The whole load from where the raw files lie, at any folder depth; returns all table sizes."""
+    return run_etl(
+        wh,
+        json_load.read_event_logs(wh.spark, log_dir),
+        json_load.read_path_document(wh.spark, path_document),
+        json_load.read_song_files(wh.spark, song_dir),
+    )
+
+
 def reset_schema(wh: Warehouse) -> None:
     """Drop and recreate the seven tables, empty."""
     wh.reset(list(ALL_TABLES))

@@ -12,6 +12,7 @@ from pyspark.sql import types as T
 
 from encore.functions.text import fold_key, utf8_bytes
 from encore.schemas import STAGING_EVENTS
+from encore.sources import json_load
 
 
 def staging_profile(events: DataFrame) -> DataFrame:
@@ -208,3 +209,36 @@ base AS (
 SELECT b.artist_id, n.name, b.locations, c.latitude, c.longitude, b.songs
 FROM base b LEFT JOIN names n USING (artist_id) LEFT JOIN coords c USING (artist_id)
 """
+
+
+def load_reconciliation(lines: DataFrame, json_paths: DataFrame, song_docs: DataFrame) -> DataFrame:
+    """Per log file: where its lines went, from raw text to song-play facts.
+
+    lines = blank + rejected + staged; plays are staged song plays, matched those with a catalog
+    song, and facts the rows they give, one per matching song. Each line is parsed once, and equal
+    plays of a file are counted before they meet the catalog.
+    """
+    paths = json_load.checked_paths(json_paths, "events_v1", json_load.STAGING_EVENTS.schema)
+    parsed = json_load.parse_records(lines, "line", paths, json_load.STAGING_EVENTS.schema)
+    blank = json_load.is_blank(F.col("line"))
+    fate = F.when(blank, "blank").when(F.col("reason").isNotNull(), "rejected").when(F.col("page") == "NextSong", "play").otherwise("other")
+    track = [F.when(F.col("fate") == "play", F.col(c)).alias(c) for c in ("song", "artist", "length")]
+    counts = parsed.withColumn("fate", fate).groupBy("file_path", "fate", *track).agg(F.count(F.lit(1)).alias("n"))
+    songs, _ = json_load.quarantine_songs(song_docs)
+    songs = songs.groupBy(
+        F.col("title").alias("song"), F.col("artist_name").alias("artist"), F.col("duration").alias("length")
+    ).agg(F.count(F.lit(1)).alias("songs"))
+
+    def total(condition, value="n"):
+        return F.coalesce(F.sum(F.when(condition, F.expr(value))), F.lit(0))
+
+    is_play = F.col("fate") == "play"
+    return counts.join(songs, ["song", "artist", "length"], "left").groupBy("file_path").agg(
+        F.sum("n").alias("lines"),
+        total(F.col("fate") == "blank").alias("blank"),
+        total(F.col("fate") == "rejected").alias("rejected"),
+        total(F.col("fate").isin("play", "other")).alias("staged"),
+        total(is_play).alias("plays"),
+        total(is_play & F.col("songs").isNotNull()).alias("matched"),
+        total(is_play, "n * songs").alias("facts"),
+    )

@@ -282,6 +282,19 @@ class Warehouse:
             self.read(name).createOrReplaceTempView(f"{prefix}{name}")
         return [f"{prefix}{n}" for n in names]
 
+    def publish(self, names: list[str]) -> None:
+        """Make committed tables readable under their names by all sessions of the catalog.
+
+        Each becomes a stored view of the batches committed now, so uncommitted and replaced rows
+        stay hidden. Publish again after a load to show its rows.
+        """
+        for name in names:
+            _, _, batches, _, _ = self._state(name)
+            columns = ", ".join(f"`{c}`" for c in self.schema(name).names)
+            empty = ", ".join(f"CAST(NULL AS {f.dataType.simpleString()}) AS `{f.name}`" for f in self.schema(name))
+            parts = [f"SELECT {columns} FROM parquet.`{b}`" for b in batches] or [f"SELECT {empty} WHERE false"]
+            self.spark.sql(f"CREATE OR REPLACE VIEW `{name}` AS {' UNION ALL '.join(parts)}")
+
     def table_sizes(self, names: list[str]) -> DataFrame:
         """(table_name, row_count) for each table, from the commit log."""
         rows = [(n, self.row_count(n)) for n in names]

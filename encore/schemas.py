@@ -151,6 +151,8 @@ FACT_REFERENCES = (
 RAW_SCHEMAS = {
     "play_log": STAGING_EVENTS.schema,
     "song_catalog": STAGING_SONGS.schema,
+    "nightly_lines": flat_schema("file_path string, line_no int, line string, source string, received_at bigint"),
+    "nightly_songs": flat_schema("file_path string, body string"),
     "log_lines": flat_schema("file_path string, line_no int, line string"),
     "song_files": flat_schema("file_path string, body string"),
     "json_paths": flat_schema("map_name string, position int, json_path string"),

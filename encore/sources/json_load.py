@@ -56,18 +56,16 @@ def _is_numeric(kind: Column) -> Column:
     return kind.isin(*_NUMERIC_KINDS) | kind.startswith("DECIMAL")
 
 
-def _typed(
-    value: Column, kind: Column, data_type: T.DataType, numeric_text: bool = False
-) -> tuple[Column, Column]:
+def _typed(value: Column, kind: Column, data_type: T.DataType) -> tuple[Column, Column]:
     """(converted value, bad flag) for one VARIANT field, its type name and target type.
 
     Each field is read from the VARIANT once: integers go through one exact
     decimal read (so 1541289599999.0 is accepted and 1.5 is not) and a range-
-    checked cast. With ``numeric_text``, a JSON string holding a number (such
-    as "2001") also converts in a number column.
+    checked cast. A JSON string is bad in a number column, even if it holds a
+    number.
     """
     present = value.isNotNull() & (kind != "VOID")
-    numeric = _is_numeric(kind) | (kind == "STRING") if numeric_text else _is_numeric(kind)
+    numeric = _is_numeric(kind)
     if isinstance(data_type, T.StringType):
         # very large numbers and exponents are read as doubles: write them as digits
         digits = F.try_variant_get(value, "$", "decimal(38,0)").cast("string")
@@ -121,9 +119,7 @@ def _stage_metrics(df: DataFrame, label: str) -> DataFrame:
     return df.observe(f"{label}_{uuid.uuid4().hex[:8]}", F.count(F.lit(1)).alias("rows"))
 
 
-def parse_records(
-    df: DataFrame, text_col: str, paths: list[str], schema: T.StructType, numeric_text: bool = False
-) -> DataFrame:
+def parse_records(df: DataFrame, text_col: str, paths: list[str], schema: T.StructType) -> DataFrame:
     """Parse ``text_col`` of every row into the typed columns of ``schema``.
 
     Keeps the input columns and adds the typed columns plus ``reason``: NULL
@@ -169,7 +165,7 @@ def parse_records(
     kinds = _stage_metrics(kinds, "json_kinds")
     converted = []
     for i, field in enumerate(schema.fields):
-        value, bad = _typed(F.col(f"_c{i}"), F.col(f"_s{i}"), field.dataType, numeric_text)
+        value, bad = _typed(F.col(f"_c{i}"), F.col(f"_s{i}"), field.dataType)
         converted += [value.alias(field.name), F.coalesce(bad, F.lit(False)).alias(f"_b{i}")]
     typed = kinds.select(*df.columns, "_repeated", "_unparsed", *converted)
     typed = _stage_metrics(typed, "json_typed")
@@ -251,15 +247,41 @@ def parse_event_lines(lines: DataFrame, paths: list[str]) -> DataFrame:
     )
 
 
-def load_events(lines: DataFrame, json_paths: DataFrame, map_name: str = "events_v1") -> DataFrame:
-    """Strict load of log lines into staging-event rows; any bad line fails the load.
+def read_event_logs(spark, root: str) -> DataFrame:
+    """Event log lines from a folder tree of text files: (file_path, line_no, line).
+
+    Large files are split among tasks, which don't know how many lines came
+    before theirs, so line_no is NULL.
+    """
+    return (
+        spark.read.option("recursiveFileLookup", "true").option("lineSep", "\n").text(root)
+        .select(F.col("_metadata.file_path").alias("file_path"), F.lit(None).cast("int").alias("line_no"), F.col("value").alias("line"))
+    )
+
+
+def read_path_document(spark, path: str, map_name: str = "events_v1") -> DataFrame:
+    """A path-mapping document, ``{"jsonpaths": [...]}``, as rows (map_name, position, json_path)."""
+    document = spark.read.text(path, wholetext=True)
+    paths = F.from_json("value", "jsonpaths array<string>")["jsonpaths"]
+    return document.select(F.lit(map_name).alias("map_name"), F.posexplode(paths).alias("k", "json_path")).select(
+        "map_name", (F.col("k") + 1).alias("position"), "json_path"
+    )
+
+
+def checked_event_lines(lines: DataFrame, json_paths: DataFrame, map_name: str = "events_v1") -> DataFrame:
+    """Non-blank log lines with their own and the staging columns; any bad line fails the load.
 
     The path map is checked first, before any log line is read.
     """
     paths = checked_paths(json_paths, map_name, STAGING_EVENTS.schema)
     parsed = parse_event_lines(lines, paths)
     where = F.concat_ws(":", F.col("file_path"), F.col("line_no").cast("string"))
-    return _fail_on_bad(parsed, where).select(*STAGING_EVENTS.columns)
+    return _fail_on_bad(parsed, where).drop("reason")
+
+
+def load_events(lines: DataFrame, json_paths: DataFrame, map_name: str = "events_v1") -> DataFrame:
+    """Strict load of log lines into staging-event rows; any bad line fails the load."""
+    return checked_event_lines(lines, json_paths, map_name).select(*STAGING_EVENTS.columns)
 
 
 def quarantine_events(lines: DataFrame, json_paths: DataFrame, map_name: str = "events_v1"):
@@ -276,20 +298,17 @@ def quarantine_events(lines: DataFrame, json_paths: DataFrame, map_name: str = "
 SONG_PATHS = [key_path(f.name) for f in STAGING_SONGS.schema.fields]
 
 
-def parse_song_documents(docs: DataFrame, numeric_text: bool = False) -> DataFrame:
+def parse_song_documents(docs: DataFrame) -> DataFrame:
     """Song documents with their typed staging columns and a reason (NULL = good)."""
-    return parse_records(docs, "body", SONG_PATHS, STAGING_SONGS.schema, numeric_text)
+    return parse_records(docs, "body", SONG_PATHS, STAGING_SONGS.schema)
 
 
 def load_songs(docs: DataFrame) -> DataFrame:
     """Strict load of song documents (file_path, body); any bad document fails the load.
 
-    A number written as a JSON string (``"year": "2001"``) converts here, as
-    bulk JSON loads into numeric columns commonly do; text that is not a
-    number still fails. The quarantine loader is stricter and sets such
-    documents aside.
+    A number written as a JSON string (``"year": "2001"``) is a bad value.
     """
-    parsed = parse_song_documents(docs, numeric_text=True)
+    parsed = parse_song_documents(docs)
     return _fail_on_bad(parsed, F.col("file_path")).select(*STAGING_SONGS.columns)
 
 
@@ -302,14 +321,13 @@ def quarantine_songs(docs: DataFrame):
 
 
 def read_song_files(spark, root: str) -> DataFrame:
-    """Song documents from a folder tree of one-object JSON files: (file_path, body).
+    """Song documents from a folder tree of one-object files: (file_path, body).
 
     Each file is read whole, so pretty-printed objects stay one document;
     nested folders are searched recursively.
     """
     return (
         spark.read.option("recursiveFileLookup", "true")
-        .option("pathGlobFilter", "*.json")
         .text(root, wholetext=True)
         .select(F.col("_metadata.file_path").alias("file_path"), F.col("value").alias("body"))
     )

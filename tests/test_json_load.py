@@ -29,7 +29,7 @@ def _no_repeats(pairs):
     return dict(pairs)
 
 
-def reference_parse(text, keys, schema, numeric_text=False):
+def reference_parse(text, keys, schema):
     """(values, reason) for one record, written directly from the loading rules."""
     try:
         obj = json.loads(text, parse_float=Decimal, object_pairs_hook=_no_repeats)
@@ -54,11 +54,6 @@ def reference_parse(text, keys, schema, numeric_text=False):
             else:
                 values.append(str(v) if not isinstance(v, str) else v)
         else:
-            if isinstance(v, str) and numeric_text:
-                try:
-                    v = Decimal(v)
-                except ArithmeticError:
-                    v = "bad"
             if isinstance(v, bool) or not isinstance(v, (int, Decimal)):
                 bad = True
                 values.append(None)
@@ -106,13 +101,11 @@ def test_event_lines_match_reference(spark, folder):
 def test_song_documents_match_reference(spark, folder):
     docs = read_table(spark, sf_dir(folder), "song_files")
     keys = STAGING_SONGS.columns
-    for strict_text in (False, True):
-        parsed = json_load.parse_song_documents(docs, numeric_text=strict_text).collect()
-        for row in parsed:
-            values, reason = reference_parse(row.body, keys, STAGING_SONGS.schema, strict_text)
-            assert row.reason == reason, row.body
-            if reason is None:
-                assert tuple(row[c] for c in keys) == tuple(values), row.body
+    for row in json_load.parse_song_documents(docs).collect():
+        values, reason = reference_parse(row.body, keys, STAGING_SONGS.schema)
+        assert row.reason == reason, row.body
+        if reason is None:
+            assert tuple(row[c] for c in keys) == tuple(values), row.body
 
 
 def test_strict_event_load_fails_whole(spark):

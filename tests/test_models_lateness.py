@@ -1,47 +1,17 @@
-"""Lateness against a plain running maximum; models against their stated guarantees."""
+"""Models against their stated guarantees."""
 
 from __future__ import annotations
 
 from collections import defaultdict
 
-import pyarrow.parquet as pq
 import pytest
 
 from encore import jobs
-from encore.plans import lateness, models
+from encore.plans import models
 
 from .conftest import sf_dir
 
 
-def test_arrival_lateness_matches_running_max(spark):
-    path = f"{sf_dir('sf0.01')}/play_log.parquet"
-    ts = pq.read_table(path, columns=["ts"]).column("ts").to_pylist()
-    expected, seen = [], None
-    for t in ts:
-        progress = seen
-        late = 0 if progress is None or t is None else max(progress - t, 0)
-        expected.append((progress, late))
-        if t is not None:
-            seen = t if seen is None else max(seen, t)
-    events = spark.read.parquet(path)
-    got = {
-        r.position: (r.progress_ts, r.lateness_ms)
-        for r in lateness.arrival_lateness(events, chunk_rows=777).collect()
-        if r.ts is not None
-    }
-    for pos, (t, exp) in enumerate(zip(ts, expected)):
-        if t is not None:
-            assert got[pos] == exp
-
-
-def test_late_events_report_counts_every_row(spark):
-    data = sf_dir("sf0.01")
-    report = jobs.late_events_report(spark, data).collect()
-    n = spark.read.parquet(f"{data}/play_log.parquet").where("ts IS NOT NULL").count()
-    assert sum(r.events for r in report) == n
-    assert all(0 <= r.late_events <= r.events for r in report)
-
-
 def test_level_classifier_auc(spark):
     data = sf_dir("sf0.1")
     events = spark.read.parquet(f"{data}/play_log.parquet")
