@@ -122,10 +122,7 @@ def components(edges: DataFrame) -> DataFrame:
         if labels is None:
             labels = moved.select(F.col("a").alias("id"), F.col("to").alias("label"))
         else:
-            labels = stored(
-                labels.join(moved.withColumnRenamed("a", "label"), "label", "left")
-                .select("id", F.coalesce("to", "label").alias("label"))
-            )
+            labels = labels.join(moved.withColumnRenamed("a", "label"), "label", "left").select("id", F.coalesce("to", "label").alias("label"))
         edges = stored(
             edges.join(moved, "a").select(F.col("to").alias("x"), F.col("b").alias("a"))
             .join(moved, "a").select(F.col("x").alias("a"), F.col("to").alias("b"))
@@ -181,23 +178,29 @@ def similar_texts(docs: DataFrame, text: str = "text") -> DataFrame:
         return pairs
 
     labels = near.select("id", F.col("id").alias("label"))
-    links = tried = None
+    tried = None
     for turn in range(TURNS):
         rank = F.xxhash64("id", F.lit(turn), F.col("band") if turn else F.lit(0))
-        leaders = bands.groupBy("band").agg(F.min_by("id", rank).alias("leader"))
-        members = bands.join(leaders, "band").filter("id != leader")
+        own = bands.join(labels, "id")
+        # stored, so that Spark can split a band that many texts share when they meet their leader
+        leaders = stored(own.groupBy("band").agg(F.min_by(F.struct("id", "label"), rank).alias("leader")))
+        members = own.join(leaders, "band").filter("label != leader.label")
         if not turn:  # one leader for each text does for most of them
-            members = members.groupBy("id").agg(F.min_by("leader", F.xxhash64("leader", F.lit(0), F.lit(0))).alias("leader"))
-        pairs = members.select(F.least("id", "leader").alias("a"), F.greatest("id", "leader").alias("b")).distinct()
+            least = F.min_by("leader", F.xxhash64("leader.id", F.lit(0), F.lit(0)))
+            members = members.groupBy("id", "label").agg(least.alias("leader"))
+        pairs = members.select(
+            F.least("id", "leader.id").alias("a"), F.greatest("id", "leader.id").alias("b"),
+            F.least("label", "leader.label").alias("x"), F.greatest("label", "leader.label").alias("y"),
+        ).distinct()
         if tried is not None:
-            pairs = both(pairs.join(tried, ["a", "b"], "left_anti"), labels, "label").filter("of_a != of_b").select("a", "b")
-        pairs = stored(both(pairs, signs, "signature").filter(close("of_a", "of_b")).select("a", "b"))
-        found = stored(both(pairs, sets, "shingles").filter(alike("of_a", "of_b")).select("a", "b"))
+            pairs = pairs.join(tried, ["a", "b"], "left_anti")
+        pairs = stored(both(pairs, signs, "signature").filter(close("of_a", "of_b")).select("a", "b", "x", "y"))
+        found = both(pairs, sets, "shingles").filter(alike("of_a", "of_b"))
+        joined = components(found.select(F.col("x").alias("a"), F.col("y").alias("b")))
+        joined = joined.select(F.col("id").alias("label"), F.col("label").alias("to"))
+        labels = stored(labels.join(joined, "label", "left").select("id", F.coalesce("to", "label").alias("label")))
+        pairs = pairs.select("a", "b")
         tried = pairs if tried is None else tried.union(pairs)
-        links = found if links is None else links.union(found)
-        if not found.isEmpty():
-            joined = components(links).withColumnRenamed("label", "to")
-            labels = stored(near.join(joined, "id", "left").select("id", F.coalesce("to", "id").alias("label")))
     return labels
 
 
