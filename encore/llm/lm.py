@@ -1,18 +1,17 @@
-"""Language-model scores from an Elias-Fano n-gram trie.
+"""Language-model scores from an n-gram trie in Elias-Fano shards.
 
 Texts are laid out in blocks of word numbers, each with its own word list, so every later step
 moves numbers instead of text. Every word's count over the whole corpus returns to the blocks
-that hold it. Frequent n-grams, found level by level with exact counts, form a trie whose size
-has a bound whatever the corpus: an n-gram takes at least a fixed share of all tokens. A token's
-probability is that of the longest n-gram that ends with it, smoothed with the shorter ones.
+that hold it, and so does every n-gram's: a block's n-grams form a small trie, whose contexts are
+dealt to shards by their codes. A shard adds up what all blocks hold of its contexts and answers
+each of them. The number of shards grows with the corpus, and no n-gram is too rare to count. A
+token's probability comes from all n-grams that end with it, the longer smoothed with the shorter.
 """
 
 from __future__ import annotations
 
-import tempfile
 import zlib
 from collections.abc import Iterator
-from dataclasses import dataclass
 
 import numpy as np
 import pandas as pd
@@ -24,11 +23,12 @@ from encore.llm import words as w
 from encore.llm.tables import read, stored
 
 ORDER = 3
-#: Least share of the training tokens that an n-gram of the trie takes; a level has at most
-#: 1 / LEAST_SHARE n-grams.
-LEAST_SHARE = 2e-5
 DISCOUNT = 0.75
 BLOCK_CHARS = 8_000_000
+#: Tokens of the corpus for each shard of the trie.
+SHARD_TOKENS = 4_000_000
+#: Bits of a context's code. In a block's share of them Elias-Fano leaves about 32 bits each.
+CONTEXT_BITS = 50
 END = np.uint64(0xE5D0F7E47)
 
 
@@ -50,142 +50,21 @@ class EliasFano:
         place = word * 64 + (ones > (i - self.before[word])[:, None]).argmax(1)
         return (place - i) << self.shift | self.low[i].astype(np.int64)
 
+    @staticmethod
+    def unpack(low: bytes, high: bytes, shift: int) -> np.ndarray:
+        """All values of a list by its parts."""
+        rest = np.frombuffer(low, np.min_scalar_type((1 << shift) - 1)).astype(np.int64)
+        steps = np.flatnonzero(np.unpackbits(np.frombuffer(high, np.uint8)))
+        return (steps - np.arange(len(rest))) << shift | rest
 
-@dataclass
-class Level:
-    """N-grams of one length: for each shorter one where its successors begin, the successors,
-    their log10 probabilities in steps, and the share that each leaves to shorter contexts."""
-
-    starts: EliasFano
-    words: EliasFano
-    steps: np.ndarray
-    scale: tuple[float, float]
-
-    def find(self, node: np.ndarray, word: np.ndarray, head: int) -> np.ndarray:
-        """Place of each node's successor, or -1, by binary search among its own successors."""
-        low, high = self.starts[node], self.starts[node + 1]
-        end, key = high.copy(), node * head + word
-        while (going := low < high).any():
-            middle = (low[going] + high[going]) // 2
-            less = self.words[middle] < key[going]
-            low[going], high[going] = np.where(less, middle + 1, low[going]), np.where(less, high[going], middle)
-        hit = low < end
-        hit[hit] = self.words[low[hit]] == key[hit]
-        return np.where(hit, low, -1)
-
-    def log10(self, place: np.ndarray) -> np.ndarray:
-        return self.scale[0] + self.steps[place] * self.scale[1]
-
-
-def _steps(values: np.ndarray) -> tuple[np.ndarray, tuple[float, float]]:
-    low, high = (float(values.min()), float(values.max())) if len(values) else (0.0, 0.0)
-    size = max((high - low) / 65535, 1e-12)
-    return np.rint((values - low) / size).astype(np.uint16), (low, size)
-
-
-@dataclass
-class Model:
-    """Frequent words in order of their codes, the trie over them, and the corpus totals."""
-
-    head: np.ndarray
-    counts: list[np.ndarray]
-    levels: list[Level]
-    left: list[np.ndarray]
-    tokens: int
-    distinct: int
-    once: int
-
-    def single(self, counts: np.ndarray) -> np.ndarray:
-        """log10 probability of words by their counts; words never seen share what words seen
-        once take."""
-        new = max(self.once, 1) / (self.tokens + 1)
-        return np.log10(np.where(counts > 0, counts / max(self.tokens, 1) * (1 - new), new) + 1e-300)
-
-    def add_level(self, keys: np.ndarray, counts: np.ndarray) -> None:
-        """Adds the n-grams (shorter n-gram's place * len(head) + word), in order of their keys."""
-        node, word = keys // len(self.head), keys % len(self.head)
-        above = self.counts[-1]
-        share = (counts - DISCOUNT) / above[node]
-        left = np.maximum(1 - np.bincount(node, share, len(above)), 1e-9)
-        lower = self.log10_of(self.suffix(node, len(self.levels)), word)
-        steps, scale = _steps(np.log10(share + left[node] * 10**lower))
-        starts = np.searchsorted(node, np.arange(len(above) + 1))
-        self.levels.append(Level(EliasFano(starts), EliasFano(keys), steps, scale))
-        self.left.append(np.log10(left).astype(np.float32))
-        self.counts.append(counts)
-
-    def suffix(self, node: np.ndarray, depth: int) -> list[np.ndarray]:
-        """Head words of the context at node, without the first."""
-        context = []
-        for level in reversed(self.levels[:depth]):
-            key = level.words[node]
-            context.append(key % len(self.head))
-            node = key // len(self.head)
-        return context[::-1]
-
-    def log10_of(self, context: list[np.ndarray], word: np.ndarray) -> np.ndarray:
-        """log10 probability of head words after a context of head words."""
-        score = self.single(self.counts[0][word])
-        for n in range(1, len(context) + 1):
-            node = context[-n]
-            for k in range(1, n):
-                node = np.where(node >= 0, self.levels[k - 1].find(np.maximum(node, 0), context[k - n], len(self.head)), -1)
-            score = self._longer(n - 1, node, word, score)
-        return score
-
-    def _longer(self, k: int, node: np.ndarray, word: np.ndarray, score: np.ndarray) -> np.ndarray:
-        """Scores by one more word of context, where the trie has it."""
-        met = node >= 0
-        out = score.copy()
-        out[met] += self.left[k][node[met]]
-        ask = np.flatnonzero(met & (word >= 0))
-        pair, back = np.unique(node[ask] * len(self.head) + word[ask], return_inverse=True)
-        place = self.levels[k].find(pair // max(len(self.head), 1), pair % max(len(self.head), 1), len(self.head))[back]
-        out[ask[place >= 0]] = self.levels[k].log10(place[place >= 0])
-        return out
-
-    def nodes(self, word: np.ndarray, place: np.ndarray, depth: int) -> np.ndarray:
-        """For each token the n-gram of depth + 1 words that ends there, or -1. place: the
-        token's number in its text."""
-        if depth == 0:
-            return word
-        before = np.append(-1, self.nodes(word, place, depth - 1)[:-1])
-        ask = np.flatnonzero((before >= 0) & (word >= 0) & (place >= depth))
-        pair, back = np.unique(before[ask] * len(self.head) + word[ask], return_inverse=True)
-        out = np.full(len(word), -1)
-        out[ask] = self.levels[depth - 1].find(pair // max(len(self.head), 1), pair % max(len(self.head), 1), len(self.head))[back]
-        return out
-
-    def score(self, word: np.ndarray, counts: np.ndarray, place: np.ndarray) -> np.ndarray:
-        """log10 probability of each token. word: its number among the head words, or -1."""
-        score = self.single(counts)
-        for k in range(len(self.levels)):
-            before = np.append(-1, self.nodes(word, place, k)[:-1])
-            score = self._longer(k, np.where(place > k, before, -1), word, score)
-        return score
-
-    def head_words(self, codes: np.ndarray) -> np.ndarray:
-        k = np.searchsorted(self.head, codes)
-        known = k < len(self.head)
-        known[known] = self.head[k[known]] == codes[known]
-        return np.where(known, k, -1)
-
-
-def mapped(model: Model) -> Model:
-    """The model with its levels' arrays in a memory-mapped file that ends with the process."""
-    def moved(array: np.ndarray) -> np.ndarray:
-        if not array.size or isinstance(array, np.memmap):
-            return array
-        with tempfile.TemporaryFile() as file:
-            file.write(array.tobytes())
-            file.flush()
-            return np.memmap(file, array.dtype, "r", shape=array.shape)
-
-    for level in model.levels:
-        level.steps = moved(level.steps)
-        for part in (level.starts, level.words):
-            part.low, part.high, part.before = moved(part.low), moved(part.high), moved(part.before)
-    return model
+
+def _pack(values: np.ndarray) -> bytes:
+    """Numbers below 2**32; equal bytes of all numbers together pack best."""
+    return zlib.compress(values.astype("<u4").view(np.uint8).reshape(-1, 4).T.tobytes(), 1)
+
+
+def _unpack(packed: bytes) -> np.ndarray:
+    return np.frombuffer(zlib.decompress(packed), np.uint8).reshape(4, -1).T.copy().view("<u4").ravel()
 
 
 def _blocks(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -222,8 +101,7 @@ def _block(number: int, rows: tuple[pd.DataFrame], codes: tuple[np.ndarray], siz
             "doc_ids": [rows["doc_id"].tolist()],
             "learn": [rows["learn"].tolist()],
             "sizes": [sizes.tolist()],
-            # equal bytes of all numbers together pack best
-            "numbers": [zlib.compress(numbers.view(np.uint8).reshape(-1, 4).T.tobytes(), 1)],
+            "numbers": [_pack(numbers)],
             "words": [unique[order].tobytes()],
             "learned": [np.bincount(numbers[learn], minlength=len(order)).astype("<u4").tobytes()],
             "n_learned": [int(learn.sum())],
@@ -239,7 +117,7 @@ _BLOCK = (
 
 def _tokens(row: pd.Series) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Word number of each token, the token's place in its text, and all sizes."""
-    numbers = np.frombuffer(zlib.decompress(row.numbers), np.uint8).reshape(4, -1).T.copy().view("<u4").ravel()
+    numbers = _unpack(row.numbers)
     sizes = np.array(row.sizes, np.int64)
     return numbers, np.arange(len(numbers)) - np.repeat(np.cumsum(sizes) - sizes, sizes), sizes
 
@@ -251,27 +129,101 @@ def _word_rows(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
             yield pd.DataFrame({"block": row.block, "k": np.arange(len(words)), "word": words, "n": np.frombuffer(row.learned, "<u4").astype(np.int64)})
 
 
-def _frequent(blocks: DataFrame, model: Model, least: float) -> tuple[np.ndarray, np.ndarray]:
-    """Keys and exact counts of the next longer n-grams that take their share of the tokens.
-    Only those are counted whose own parts do."""
-    shared = blocks.sparkSession.sparkContext.broadcast(model)
-    depth = len(model.levels)
+def _levels(words: np.ndarray, numbers: np.ndarray, place: np.ndarray) -> Iterator[tuple[np.ndarray, ...]]:
+    """The trie of a block's n-grams, from two words on: codes of the contexts in order, the
+    n-grams (context's number << 32 | code of the last word) in order, the tokens that end one,
+    and which one."""
+    codes, own = words, numbers.astype(np.int64)
+    last = (w.mix(words) >> np.uint64(32)).astype(np.int64)
+    for n in range(1, ORDER):
+        contexts, number = np.unique((w.mix(codes) >> np.uint64(64 - CONTEXT_BITS)).astype(np.int64), return_inverse=True)
+        at = np.flatnonzero(place >= n)
+        grams, which = np.unique(number[own[at - 1]] << 32 | last[numbers[at]], return_inverse=True)
+        yield contexts, grams, at, which
+        codes = w.mix(contexts[grams >> 32].astype(np.uint64)) + grams.astype(np.uint64) % np.uint64(1 << 32)
+        own = np.zeros(len(numbers), np.int64)
+        own[at] = which
+
+
+_CELL = "block long, level int, shard int, low binary, high binary, shift int, sizes binary, words binary, counts binary"
+_ANSWER = "block long, level int, shard int, totals binary, followed binary, kinds binary"
 
-    def counted(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+
+def _cells(shards: int):
+    """For each block, level and shard the contexts, their successors, and how often each was
+    learned."""
+    width = -(-(1 << CONTEXT_BITS) // shards)
+
+    def dealt(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             for row in batch.itertuples():
-                own = shared.value
                 numbers, place, sizes = _tokens(row)
-                word = own.head_words(np.frombuffer(row.words, np.uint64))[numbers]
-                node = own.nodes(word, place, depth)
-                good = (node[1:] >= 0) & (node[:-1] >= 0) & (place[1:] > depth) & np.repeat(row.learn, sizes)[1:]
-                key, n = np.unique(node[:-1][good] * len(own.head) + word[1:][good], return_counts=True)
-                yield pd.DataFrame({"key": key, "n": n})
-
-    columns = blocks.select("numbers", "words", "sizes", "learn")
-    rows = columns.mapInPandas(counted, "key long, n long").groupBy("key").agg(F.sum("n").alias("n"))
-    found = rows.filter(F.col("n") >= least).toPandas().sort_values("key")
-    return found["key"].to_numpy(np.int64), found["n"].to_numpy(np.int64)
+                learn = np.repeat(np.array(row.learn, bool), sizes)
+                for level, (contexts, grams, at, which) in enumerate(_levels(np.frombuffer(row.words, np.uint64), numbers, place)):
+                    counts = np.bincount(which, learn[at], len(grams))
+                    cut = np.searchsorted(contexts, np.arange(shards + 1) * width)
+                    first = np.searchsorted(grams >> 32, np.arange(len(contexts) + 1))
+                    rows = []
+                    for shard in np.flatnonzero(np.diff(cut)).tolist():
+                        a, b = cut[shard], cut[shard + 1]
+                        held, inner = EliasFano(contexts[a:b] - shard * width), slice(first[a], first[b])
+                        rows.append(
+                            (row.block, level, shard, held.low.tobytes(), held.high.tobytes(), int(held.shift),
+                             _pack(np.diff(first[a : b + 1])), grams[inner].astype("<u4").tobytes(), _pack(counts[inner]))
+                        )
+                    yield pd.DataFrame(rows, columns=[c.split()[0] for c in _CELL.split(", ")])
+
+    return dealt
+
+
+def _answers(cells: pd.DataFrame) -> pd.DataFrame:
+    """For each block's cell of one shard the n-grams' counts over all blocks, and for each context
+    how often and by how many kinds of words it is followed."""
+    contexts = [EliasFano.unpack(*x) for x in zip(cells["low"], cells["high"], cells["shift"], strict=True)]
+    known = np.unique(np.concatenate(contexts))
+
+    def grams(k: int) -> np.ndarray:
+        number = np.repeat(np.searchsorted(known, contexts[k]), _unpack(cells["sizes"].iat[k]))
+        return number << 32 | np.frombuffer(cells["words"].iat[k], "<u4").astype(np.int64)
+
+    # cells are added up as they come: a common context has far fewer successors than all its cells
+    keys, counts = [np.zeros(0, np.int64)], [np.zeros(0)]
+    waiting = 0
+    for k in range(len(cells)):
+        keys.append(grams(k))
+        counts.append(_unpack(cells["counts"].iat[k]))
+        waiting += len(keys[-1])
+        if waiting > max(len(keys[0]), 1 << 20) or k == len(cells) - 1:
+            every, which = np.unique(np.concatenate(keys), return_inverse=True)
+            keys, counts, waiting = [every], [np.bincount(which, np.concatenate(counts), len(every))], 0
+    trie, total = keys[0], counts[0]
+    followed = np.bincount(trie >> 32, total, len(known))
+    kinds = np.bincount(trie >> 32, total > 0, len(known))
+    out = cells[["block", "level", "shard"]].copy()
+    out["totals"] = [_pack(total[np.searchsorted(trie, grams(k))]) for k in range(len(cells))]
+    own = [np.searchsorted(known, c) for c in contexts]
+    out["followed"] = [_pack(followed[c]) for c in own]
+    out["kinds"] = [_pack(kinds[c]) for c in own]
+    return out
+
+
+def _log10(row: pd.Series, count: np.ndarray, answers: pd.DataFrame, tokens: int, once: int) -> np.ndarray:
+    """log10 probability of each token of a block. count: that of each token's word; words never
+    seen share what words seen once take."""
+    numbers, place, _ = _tokens(row)
+    new = max(once, 1) / (tokens + 1)
+    chance = np.where(count > 0, count / max(tokens, 1) * (1 - new), new)
+    for level, (_, grams, at, which) in enumerate(_levels(np.frombuffer(row.words, np.uint64), numbers, place)):
+        own = answers[answers["level"] == level].sort_values("shard")
+        if not len(at):
+            continue
+        total, followed, kinds = (np.concatenate([_unpack(x) for x in own[c]]).astype(float) for c in ("totals", "followed", "kinds"))
+        followed, kinds = followed[grams >> 32], kinds[grams >> 32]
+        some = np.maximum(followed, 1)
+        share = np.maximum(total - DISCOUNT, 0) / some
+        left = np.where(followed > 0, DISCOUNT * kinds / some, 1)
+        chance[at] = share[which] + left[which] * chance[at]
+    return np.log10(chance + 1e-300)
 
 
 def score_texts(docs: DataFrame, learn: Column) -> DataFrame:
@@ -285,32 +237,25 @@ def score_texts(docs: DataFrame, learn: Column) -> DataFrame:
     rows = docs.select(F.col("doc_id").cast("string"), "text", F.coalesce(learn, F.lit(False)).alias("learn"))
     blocks = stored(rows.mapInPandas(_blocks, _BLOCK))
     total = blocks.agg(F.sum("n_learned")).first()[0] or 0
-    least = max(LEAST_SHARE * total, 1)
     of_word = Window.partitionBy("word")
     counts = (
         blocks.select("block", "words", "learned").mapInPandas(_word_rows, "block long, k int, word long, n long")
         .withColumns({"count": F.sum("n").over(of_word), "first": F.min("block").over(of_word) == F.col("block")})
     )
-    head = F.col("first") & (F.col("count") >= least)
-    counts = stored(counts.select("block", "k", "count", "first", F.when(head, F.col("word")).alias("head")))
-    sums = counts.filter("first").agg(F.count_if(F.col("count") > 0), F.count_if(F.col("count") == 1)).first()
-    found = counts.filter("head is not null").select("head", "count").toPandas()
-    codes = found["head"].to_numpy(np.int64).view(np.uint64)
-    order = np.argsort(codes)
-    model = Model(codes[order], [found["count"].to_numpy(np.int64)[order]], [], [], total, sums[0], sums[1])
-    for _ in range(1, ORDER):
-        keys, n = _frequent(blocks, model, least)
-        if not len(keys):
-            break
-        model.add_level(keys, n)
-    shared = docs.sparkSession.sparkContext.broadcast(model)
-
-    def scored(block: pd.DataFrame, totals: pd.DataFrame) -> pd.DataFrame:
-        own, row = mapped(shared.value), block.iloc[0]
-        count = np.zeros(len(totals), np.int64)
-        count[totals["k"]] = totals["count"]
-        numbers, place, sizes = _tokens(row)
-        word, c = own.head_words(np.frombuffer(row.words, np.uint64))[numbers], count[numbers]
+    counts = stored(counts.select("block", "k", "count", "first"))
+    distinct, once = counts.filter("first").agg(F.count_if(F.col("count") > 0), F.count_if(F.col("count") == 1)).first()
+    shards = -(-max(total, 1) // SHARD_TOKENS)
+    answers = (
+        blocks.select("block", "numbers", "words", "sizes", "learn").mapInPandas(_cells(shards), _CELL)
+        .groupBy("level", "shard").applyInPandas(_answers, _ANSWER)
+    )
+
+    def scored(block: pd.DataFrame, found: pd.DataFrame) -> pd.DataFrame:
+        row, words = block.iloc[0], found[found["k"].notna()]
+        count = np.zeros(len(words), np.int64)
+        count[words["k"].astype(int)] = words["count"]
+        numbers, _, sizes = _tokens(row)
+        c = count[numbers]
         edges = np.append(0, np.cumsum(sizes))
 
         def summed(values: np.ndarray) -> np.ndarray:
@@ -321,15 +266,15 @@ def score_texts(docs: DataFrame, learn: Column) -> DataFrame:
                 "doc_id": list(row.doc_ids),
                 "n_tokens": sizes,
                 "n_known": summed((c > 0).astype(np.int64)),
-                "train_tokens": own.tokens,
-                "base_score": summed(np.log10((c + 1) / (own.tokens + own.distinct + 1))),
-                "score": summed(own.score(word, c, place)),
+                "train_tokens": total,
+                "base_score": summed(np.log10((c + 1) / (total + distinct + 1))),
+                "score": summed(_log10(row, c, found[found["k"].isna()], total, once)),
             }
         )
 
     return (
         blocks.select("block", "doc_ids", "sizes", "numbers", "words").groupBy("block")
-        .cogroup(counts.select("block", "k", "count").groupBy("block"))
+        .cogroup(counts.select("block", "k", "count").unionByName(answers, allowMissingColumns=True).groupBy("block"))
         .applyInPandas(scored, "doc_id string, n_tokens long, n_known long, train_tokens long, base_score double, score double")
         .withColumn("doc_id", F.col("doc_id").cast(docs.schema["doc_id"].dataType))
     )

@@ -2,6 +2,10 @@
 
 from __future__ import annotations
 
+import math
+from collections import Counter, defaultdict
+
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
@@ -45,6 +49,32 @@ def test_scores_count_all_texts(spark, docs):
     assert got[0].n_known == 121 and got[0].score > got[0].base_score
 
 
+def test_rare_word_sequences_count_in_a_large_corpus(spark, monkeypatch):
+    monkeypatch.setattr(lm, "SHARD_TOKENS", 30_000)
+    draw = np.random.default_rng(5)
+    texts = [" ".join(f"w{x}" for x in draw.zipf(1.3, 400) % 5000) for _ in range(300)]
+    rows = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string").repartition(6)
+    got = {r.doc_id: r.score for r in lm.score_texts(rows, F.col("doc_id") >= 20).collect()}
+    grams, after = Counter(), defaultdict(Counter)
+    for text in texts[20:]:
+        own = (*text.split(), None)
+        grams.update(own)
+        for n in (1, 2):
+            for k in range(n, len(own)):
+                after[own[k - n : k]][own[k]] += 1
+    total, once = sum(grams.values()), sum(n == 1 for n in grams.values())
+    new = once / (total + 1)
+    for i in (0, 7, 19, 20, 299):
+        own, expected = (*texts[i].split(), None), 0.0
+        for k, word in enumerate(own):
+            chance = grams[word] / total * (1 - new) if grams[word] else new
+            for n in range(1, min(k, 2) + 1):
+                if seen := after.get(own[k - n : k]):
+                    chance = (max(seen[word] - 0.75, 0) + 0.75 * len(seen) * chance) / seen.total()
+            expected += math.log10(chance)
+        assert got[i] == pytest.approx(expected, abs=1e-6)
+
+
 def test_clashing_names_and_empty_tables(spark, docs):
     empty, bench = docs.limit(0), spark.createDataFrame([(1, LONG), (2, None)], "item_id long, text string")
     labels = spark.createDataFrame([], "doc_id long, quality int, toxic int")
