@@ -3,13 +3,14 @@
 A line's way down the tree is fixed: its number of words, its first words, then a template of
 the remaining ones. Words with digits are variable fields, and so is one third of the words
 behind the first ones: a long line has a template for each third, so lines that differ in one
-place share one. A template recurs when texts of different content hold it; copies of one text
-count once.
+place share one. A template recurs when enough texts hold it of which no two are alike: copies and
+near copies of one text, told by a sketch of its word sequences, count once however many they are.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
+from itertools import chain
 
 import numpy as np
 import pandas as pd
@@ -24,18 +25,48 @@ LEAST_WORDS = 3
 #: First words of a line that must agree, and the words from which on a third may vary.
 FIRST_WORDS = 3
 VARIED_WORDS = 12
-#: Fewest different texts that make a template recur, and their least share of the texts that
-#: hold it: near copies of one text are many texts of few kinds.
+#: Fewest texts, each unlike the others, that make a template recur.
 RECURS_IN = 10
-RECURS_SHARE = 0.1
+#: Words of the sequences that sketches are made of, bytes of a sketch, and the share of them in
+#: which near copies agree at least.
+SKETCH_WORDS = 5
+SKETCH_BYTES = 64
+ALIKE = 0.6
+#: Rows that are searched for unlike texts at once.
+SEARCHED_ROWS = 1 << 17
 
 _FIELD = np.uint64(0x5851F42D4C957F2D)
 _DIGIT = np.isin(np.arange(256), list(b"0123456789"))
-_LONG_WORD = 7
 
 
-def templates(texts: list[str | None]) -> list[tuple[int | None, list[int], list[int]]]:
-    """For each text a code that near copies mostly share, and line numbers with a template each."""
+def sketches(found: w.Words) -> np.ndarray:
+    """A row of bytes for each text; two texts agree in about the share of bytes that their sets of
+    word sequences have in common. 0 stands for a byte that no sequence fell to."""
+    at = w.inner_windows(found, SKETCH_WORDS)
+    codes, text_of = w.window_codes(found.codes, SKETCH_WORDS)[at], found.text_of
+    short = np.flatnonzero((np.diff(found.first) < SKETCH_WORDS)[text_of])
+    codes, text_of = np.append(codes, found.codes[short]), np.append(text_of[at], text_of[short])
+    least = np.full((len(found.first) - 1) * SKETCH_BYTES, np.iinfo(np.uint64).max)
+    np.minimum.at(least, text_of * SKETCH_BYTES + (codes % np.uint64(SKETCH_BYTES)).astype(np.int64), codes)
+    filled = least < np.iinfo(np.uint64).max
+    return np.where(filled, w.mix(least) % np.uint64(255) + np.uint64(1), 0).astype(np.uint8).reshape(-1, SKETCH_BYTES)
+
+
+def unlike(keys: np.ndarray, rows: np.ndarray, most: int) -> np.ndarray:
+    """Places of up to so many sketches for each key of which no two are alike. Where there are
+    fewer, each other sketch of the key is like one of them."""
+    left, kept = np.argsort(keys, kind="stable"), []
+    for _ in range(most):
+        first = np.flatnonzero(np.diff(keys[left], prepend=keys[left[:1]] - 1))
+        kept.append(left[first])
+        a, b = rows[left], rows[np.repeat(left[first], np.diff(np.append(first, len(left))))]
+        same = ((a == b) & (a > 0)).sum(1)
+        left = left[same < ALIKE * ((a > 0) | (b > 0)).sum(1)]
+    return np.sort(np.concatenate(kept))
+
+
+def templates(texts: list[str | None]) -> list[tuple[bytes, list[int], list[int]]]:
+    """For each text its sketch, and line numbers with a template each."""
     out = []
     for part in w.chunks(texts):
         found = w.split(part, w.SPACED, fold=False)
@@ -61,52 +92,75 @@ def templates(texts: list[str | None]) -> list[tuple[int | None, list[int], list
         keys, numbers = keys[order].view(np.int64), numbers[order]
         first_line = np.searchsorted(newlines, found.text_at)
         cut = np.searchsorted(numbers, first_line)
-        long = np.where(found.ends - found.starts >= _LONG_WORD, found.codes, found.codes | np.uint64(1 << 63))
+        sketch = sketches(found)
         for i in range(len(part)):
             own = slice(cut[i], cut[i + 1])
-            of_text = long[found.first[i] : found.first[i + 1]]
-            kind = int(of_text.min().view(np.int64)) if len(of_text) else None
-            out.append((kind, (numbers[own] - first_line[i]).tolist(), keys[own].tolist()))
+            out.append((sketch[i].tobytes(), (numbers[own] - first_line[i]).tolist(), keys[own].tolist()))
     return out
 
 
 def _template_rows(docs: DataFrame, text: str) -> DataFrame:
-    """Id of each text, its kind, and its lines' numbers and templates."""
+    """Id of each text, its sketch, and its lines' numbers and templates."""
 
-    @text_udf("kind long, lines array<int>, keys array<long>")
+    @text_udf("sketch binary, lines array<int>, keys array<long>")
     def found(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
         for texts in batches:
-            yield pd.DataFrame(templates(texts.tolist()), columns=["kind", "lines", "keys"]).astype({"kind": "Int64"})
+            yield pd.DataFrame(templates(texts.tolist()), columns=["sketch", "lines", "keys"])
 
     return docs.select(text_id(text).alias("id"), found(F.col(text)).alias("_t")).select("id", "_t.*")
 
 
+def _search(batches: Iterator[pd.DataFrame], ordered: bool) -> Iterator[pd.DataFrame]:
+    """Rows (key, sketch) of unlike texts; if the rows come in order of their keys, only those of
+    keys that recur."""
+    held: list[pd.DataFrame] = []
+    for batch in chain(batches, [None]):
+        if batch is not None:
+            held.append(batch)
+            if sum(map(len, held)) < SEARCHED_ROWS:
+                continue
+        if not held:
+            continue
+        rows = pd.concat(held)
+        keys, held = rows["key"].to_numpy(), []
+        if not len(keys):
+            continue
+        kept = unlike(keys, np.frombuffer(b"".join(rows["sketch"]), np.uint8).reshape(-1, SKETCH_BYTES), RECURS_IN)
+        rows, keys = rows.iloc[kept], keys[kept]
+        if ordered:
+            if batch is not None:  # more of the last key may follow
+                held = [rows[keys == keys[-1]]]
+                rows, keys = rows[keys != keys[-1]], keys[keys != keys[-1]]
+            _, which, counts = np.unique(keys, return_inverse=True, return_counts=True)
+            rows = rows[counts[which] >= RECURS_IN]
+        yield rows
+
+
 def drop_recurring_lines(docs: DataFrame, text: str = "text") -> DataFrame:
     """docs without the lines whose template recurs across documents, and n_dropped, how many
     lines each text lost.
 
     Lines end with a line feed; the others keep their order and wording. A text that consists
     of such lines alone becomes empty; null stays null. Equal texts lose equal lines. A column
-    of docs named n_dropped is replaced. The templates' counts are summed in the tasks first,
-    and common templates meet their lines in joins that Spark can split.
+    of docs named n_dropped is replaced. Unlike texts are sought in the tasks first, so of a common
+    template few rows are shuffled, and common templates meet their lines in joins that Spark can
+    split.
     """
     rows = stored(_template_rows(docs, text).filter("size(lines) > 0"))
+    flat = rows.select("id", F.explode(F.arrays_zip("lines", "keys")).alias("_t"))
+    flat = flat.select("id", F.col("_t")["lines"].alias("line"), F.col("_t")["keys"].alias("key"))
+    code = F.xxhash64("id")
+    several = stored(flat.groupBy("key").agg(F.min(code).alias("a"), F.max(code).alias("b")).filter("a < b").select("key"))
+    held = stored(flat.join(several, "key").distinct())
+    of_text = rows.groupBy("id").agg(F.first("sketch").alias("sketch"))
     recurring = stored(
-        rows.select("kind", F.explode(F.array_distinct("keys")).alias("key"))
-        .groupBy("key", "kind")
-        .count()
-        .groupBy("key")
-        .agg(F.count("*").alias("kinds"), F.sum("count").alias("texts"))
-        .filter((F.col("kinds") >= RECURS_IN) & (F.col("kinds") >= RECURS_SHARE * F.col("texts")))
-        .select("key")
-    )
-    dropped = stored(
-        rows.select("id", F.explode(F.arrays_zip("lines", "keys")).alias("_t"))
-        .select("id", F.col("_t")["lines"].alias("line"), F.col("_t")["keys"].alias("key"))
-        .join(recurring, "key")
-        .groupBy("id")
-        .agg(F.collect_set("line").alias("_dropped"))
+        held.select("id", "key").distinct().join(of_text, "id").select("key", "sketch")
+        .mapInPandas(lambda batches: _search(batches, False), "key long, sketch binary")
+        .repartition("key").sortWithinPartitions("key")
+        .mapInPandas(lambda batches: _search(batches, True), "key long, sketch binary")
+        .select("key").distinct()
     )
+    dropped = stored(held.join(recurring, "key").groupBy("id").agg(F.collect_set("line").alias("_dropped")))
     lines = F.split(F.col(text), "\n", -1)
     left = F.filter(lines, lambda _, k: ~F.array_contains("_dropped", k))
     out = docs.drop("n_dropped").withColumn("_id", text_id(text))

@@ -35,6 +35,21 @@ def test_recurring_lines_go_and_copies_stay(spark):
     assert {r.n_dropped for r in lines.drop_recurring_lines(copies).collect()} == {0}
 
 
+def _words(seed, n):
+    return " ".join(f"{chr(97 + x % 26)}{chr(97 + x // 26 % 26)}{chr(97 + x // 676)}" for x in np.random.default_rng(seed).integers(0, 17576, n))
+
+
+def test_lines_recur_by_unlike_texts_alone(spark):
+    # made-up texts: a common line in few unlike texts, one of which has many copies and near copies
+    line, own = "All rights reserved by us.", "Read this story in full length."
+    unlike = [f"{line}\n{_words(k, 60)}" for k in range(12)]
+    near = [f"{line}\n{own}\n{_words(99, 150)} {_words(100 + k, 3)}" for k in range(150)]
+    texts = [*unlike, *near, *[unlike[0]] * 300]
+    got = lines.drop_recurring_lines(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")).collect()
+    assert all(r.n_dropped == 1 and line not in r.text for r in got)
+    assert all(own in r.text for r in got if 12 <= r.doc_id < 162)
+
+
 def test_personal_data_and_its_labels(spark):
     # made-up people and numbers for the test
     rows = [(i, f"é a{i}@b.org Phone: +1 234 567 890{i} phone: AB12345{i}") for i in range(6)] + [(9, None), (10, "")]
