@@ -25,8 +25,10 @@ LEAST_WORDS = 3
 #: First words of a line that must agree, and the words from which on a third may vary.
 FIRST_WORDS = 3
 VARIED_WORDS = 12
-#: Fewest texts, each unlike the others, that make a template recur.
+#: Fewest texts, each unlike the others, that make a short template recur. The longer the line, the
+#: fewer are needed, since chance repeats no long passage: two from PASSAGE_WORDS on.
 RECURS_IN = 10
+PASSAGE_WORDS = 51
 #: Words of the sequences that sketches are made of, bytes of a sketch, and the share of them in
 #: which near copies agree at least.
 SKETCH_WORDS = 5
@@ -52,6 +54,11 @@ def sketches(found: w.Words) -> np.ndarray:
     return np.where(filled, w.mix(least) % np.uint64(255) + np.uint64(1), 0).astype(np.uint8).reshape(-1, SKETCH_BYTES)
 
 
+def needed(sizes: np.ndarray) -> np.ndarray:
+    """How many unlike texts make lines of so many words recur."""
+    return RECURS_IN - (RECURS_IN - 2) * np.minimum(sizes, PASSAGE_WORDS) // PASSAGE_WORDS
+
+
 def unlike(keys: np.ndarray, rows: np.ndarray, most: int) -> np.ndarray:
     """Places of up to so many sketches for each key of which no two are alike. Where there are
     fewer, each other sketch of the key is like one of them."""
@@ -66,7 +73,8 @@ def unlike(keys: np.ndarray, rows: np.ndarray, most: int) -> np.ndarray:
 
 
 def templates(texts: list[str | None]) -> list[tuple[bytes, list[int], list[int]]]:
-    """For each text its sketch, and line numbers with a template each."""
+    """For each text its sketch, and line numbers with a template each. A template's last four bits
+    say how many unlike texts make it recur."""
     out = []
     for part in w.chunks(texts):
         found = w.split(part, w.SPACED, fold=False)
@@ -85,7 +93,8 @@ def templates(texts: list[str | None]) -> list[tuple[bytes, list[int], list[int]
             body = np.where(n >= VARIED_WORDS, n - FIRST_WORDS, 0)
             left, right = (a + n - body + body * k // 3 for k in (third, third + 1))
             rest = whole[own] - (total[right] - total[left])
-            keys.append(w.mix(rest ^ w.mix(n.astype(np.uint64) * np.uint64(4) + np.uint64(third))))
+            key = w.mix(rest ^ w.mix(n.astype(np.uint64) * np.uint64(4) + np.uint64(third)))
+            keys.append(key & ~np.uint64(15) | needed(n).astype(np.uint64))
             numbers.append(lines[own])
         keys, numbers = np.concatenate(keys), np.concatenate(numbers)
         order = np.argsort(numbers, kind="stable")
@@ -132,7 +141,7 @@ def _search(batches: Iterator[pd.DataFrame], ordered: bool) -> Iterator[pd.DataF
                 held = [rows[keys == keys[-1]]]
                 rows, keys = rows[keys != keys[-1]], keys[keys != keys[-1]]
             _, which, counts = np.unique(keys, return_inverse=True, return_counts=True)
-            rows = rows[counts[which] >= RECURS_IN]
+            rows = rows[counts[which] >= keys & 15]
         yield rows
 
 

@@ -50,6 +50,15 @@ def test_lines_recur_by_unlike_texts_alone(spark):
     assert all(own in r.text for r in got if 12 <= r.doc_id < 162)
 
 
+def test_long_passages_recur_in_two_unlike_texts(spark):
+    # made-up texts: two share a passage, two others are near copies with a long line of their own
+    passage, short, line = _words(1, 55), _words(2, 20), _words(3, 55)
+    texts = [f"{_words(10 + k, 90)}\n{passage}\n{short}" for k in range(2)] + [f"{line}\n{_words(4, 90)} {k}th" for k in range(2)]
+    got = {r.doc_id: r for r in lines.drop_recurring_lines(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")).collect()}
+    assert [got[k].n_dropped for k in range(4)] == [1, 1, 0, 0]
+    assert passage not in got[0].text and short in got[0].text
+
+
 def test_personal_data_and_its_labels(spark):
     # made-up people and numbers for the test
     rows = [(i, f"é a{i}@b.org Phone: +1 234 567 890{i} phone: AB12345{i}") for i in range(6)] + [(9, None), (10, "")]
