@@ -25,7 +25,7 @@ from encore.llm.tables import read, stored
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents whose text is in one of the languages that the documents' labels name."""
     found = language.identify_language(docs, language.fit(docs))
-    known = (F.col("lang_pred") != language.UNKNOWN) & (F.col("score") >= language.LEAST_SCORE)
+    known = (F.col("lang_pred") != language.UNKNOWN) & (F.col("score") >= language.LEAST_SCORE) & F.col("fits")
     return found.filter(known).select(*docs.columns)
 
 

@@ -27,6 +27,10 @@ LANGUAGES = 200
 SAMPLE_MAX_CHARS = 20_000
 #: Below this probability no language is taken to be identified.
 LEAST_SCORE = 0.5
+#: A text fits its language if it takes at most so many times the bits per letter that all but a
+#: hundredth of the labelled texts keep to; short texts vary more, by the root of their length.
+MOST_BITS = 1.3
+ROOT_BITS = 8
 UNKNOWN = "und"
 
 _LETTER = np.array([b >= 128 or chr(b).isalpha() for b in range(256)])
@@ -46,6 +50,11 @@ def _letters(texts: list[str | None]) -> tuple[np.ndarray, np.ndarray]:
     return np.where(letter, data, 32)[keep].astype(np.uint32), places[at]
 
 
+def _sizes(texts: list[str | None]) -> np.ndarray:
+    """Bytes that the code length of each text counts."""
+    return np.diff(_letters(texts)[1]) - ORDER
+
+
 def _grams(data: np.ndarray) -> np.ndarray:
     """Each byte with the ORDER bytes before it."""
     out = data[ORDER:].copy()
@@ -101,6 +110,19 @@ class LanguageModel:
         self.trees = [ContextTree(samples[name]) for name in self.languages]
         self.grams = np.unique(np.concatenate([t.levels[ORDER][0] for t in self.trees])) if samples else np.zeros(0, np.uint32)
         self.bits = self._lengths(self.grams)
+        self.limits = np.full(len(self.languages), np.inf)
+
+    def learn_limits(self, samples: dict[str, list[str]]) -> None:
+        """Bits per letter up to which a text fits each language, from texts that a tree over the
+        other half of the language's sample codes."""
+        for k, name in enumerate(self.languages):
+            texts = sorted(set(samples[name]))
+            found = [
+                LanguageModel({name: texts[a::2]}).code_lengths(texts[b::2])[:, 0] / np.maximum(_sizes(texts[b::2]), 1)
+                for a, b in ((0, 1), (1, 0)) if len(texts) > 1
+            ]
+            if found:
+                self.limits[k] = MOST_BITS * np.quantile(np.concatenate(found), 0.99)
 
     def _lengths(self, grams: np.ndarray) -> np.ndarray:
         return np.stack([t.lengths(grams) for t in self.trees], axis=1).astype(np.float32) if self.trees else np.zeros((len(grams), 0), np.float32)
@@ -123,13 +145,21 @@ class LanguageModel:
 
     def predict(self, texts: list[str | None]) -> tuple[list[str], np.ndarray]:
         """Language of each text and its probability among those known."""
+        return self.judge(texts)[:2]
+
+    def judge(self, texts: list[str | None]) -> tuple[list[str], np.ndarray, np.ndarray]:
+        """Language of each text, its probability among those known, and whether the text takes no
+        more bits than texts of that language do."""
         if not self.languages:
-            return [UNKNOWN] * len(texts), np.zeros(len(texts))
+            return [UNKNOWN] * len(texts), np.zeros(len(texts)), np.zeros(len(texts), bool)
         bits = self.code_lengths(texts)
         best = bits.argmin(1)
         score = 1 / np.exp2(np.maximum(bits.min(1)[:, None] - bits, -1000)).sum(1)
         lettered = np.array([next(filter(str.isalpha, t or ""), None) is not None for t in texts], bool)
-        return [self.languages[b] if ok else UNKNOWN for b, ok in zip(best, lettered, strict=True)], np.where(lettered, score, 0.0)
+        sizes = np.concatenate([_sizes(part) for part in w.chunks(texts)]) if texts else np.zeros(0)
+        fits = lettered & (bits.min(1) - ROOT_BITS * np.sqrt(sizes) <= self.limits[best] * np.maximum(sizes, 1))
+        names = [self.languages[b] if ok else UNKNOWN for b, ok in zip(best, lettered, strict=True)]
+        return names, np.where(lettered, score, 0.0), fits
 
 
 def fit(labelled: DataFrame) -> LanguageModel:
@@ -142,25 +172,30 @@ def fit(labelled: DataFrame) -> LanguageModel:
         SAMPLE_PER_LANGUAGE, "lang", "doc_id", "text",
     )
     found = sample.join(F.broadcast(most.select("lang")), "lang").select("lang", "text").toPandas()
-    return LanguageModel({str(k): v.tolist() for k, v in found.sort_values(["lang", "text"]).groupby("lang")["text"]})
+    samples = {str(k): v.tolist() for k, v in found.sort_values(["lang", "text"]).groupby("lang")["text"]}
+    model = LanguageModel(samples)
+    model.learn_limits(samples)
+    return model
 
 
 def identify_language(docs: DataFrame, model: LanguageModel, text: str = "text") -> DataFrame:
-    """docs with lang_pred and score, the probability of that language among the learned ones.
+    """docs with lang_pred, score, the probability of that language among the learned ones, and
+    fits, whether the text is coded about as well as labelled texts of that language.
 
-    A text that is null or has no letter gets "und" and 0. Columns of docs with these names
+    A text that is null or has no letter gets "und", 0 and false. A text in a language that was
+    never learned can have a high score, but doesn't fit. Columns of docs with these names
     are replaced. Documents are not shuffled.
     """
     shared = docs.sparkSession.sparkContext.broadcast(model)
 
-    @text_udf("lang_pred string, score double")
+    @text_udf("lang_pred string, score double, fits boolean")
     def identified(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
         for texts in batches:
-            names, score = shared.value.predict(texts.tolist())
-            yield pd.DataFrame({"lang_pred": names, "score": score})
+            names, score, fits = shared.value.judge(texts.tolist())
+            yield pd.DataFrame({"lang_pred": names, "score": score, "fits": fits})
 
     out = docs.withColumn("_found", identified(F.col(text)))
-    return out.withColumns({c: F.col("_found")[c] for c in ("lang_pred", "score")}).drop("_found")
+    return out.withColumns({c: F.col("_found")[c] for c in ("lang_pred", "score", "fits")}).drop("_found")
 
 
 def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
