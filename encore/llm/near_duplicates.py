@@ -4,7 +4,9 @@ A text's elements are its shingles of five words, weighted by how often they occ
 element arrives at random registers at exponential intervals, the sooner the heavier it is; a
 register keeps who came first, and an element stops once it is later than all registers. Two
 texts agree in a register with the probability of their weighted similarity. Texts that agree
-in a band of registers are candidates; pairs whose shingle sets are alike enough are linked.
+in a band of registers are candidates; pairs whose shingle sets are alike enough are linked. As
+sets ignore how often a shingle occurs, a second signature weighs all of them the same, and texts
+are candidates if they agree in a band of either.
 
 Pairs within a band are not listed. Each turn compares a band's members with one leader, only
 where the two aren't known to belong together. The first turn has the same order of leaders in
@@ -68,11 +70,17 @@ def first_arrivals(text_of: np.ndarray, codes: np.ndarray, weights: np.ndarray,
 
 
 def signatures(texts: list[str | None]) -> list[bytes | None]:
-    """Registers of each text, two bytes each; None for a text without words."""
+    """Registers of each text, two bytes each, first with weighted shingles, then with equal ones;
+    None for a text without words."""
     out: list[bytes | None] = []
     for part in w.chunks(texts):
         text_of, codes, counts = shingles(part)
-        rows = (first_arrivals(text_of, codes, counts, len(part)) >> np.uint64(48)).astype("<u2")
+        weighted = first_arrivals(text_of, codes, counts, len(part))
+        plain, repeats = weighted.copy(), np.bincount(text_of, counts > 1, len(part)) > 0
+        own = repeats[text_of]  # where nothing repeats, both are the same
+        number = np.cumsum(repeats) - 1
+        plain[repeats] = first_arrivals(number[text_of[own]], codes[own], np.ones(own.sum()), repeats.sum())
+        rows = (np.hstack([weighted, plain]) >> np.uint64(48)).astype("<u2")
         some = np.bincount(text_of, minlength=len(part)) > 0
         out += [row.tobytes() if s else None for row, s in zip(rows, some, strict=True)]
     return out
@@ -103,9 +111,10 @@ def similarity(a: bytes, b: bytes) -> float:
 
 
 def agreement(left: pd.Series, right: pd.Series) -> np.ndarray:
-    """Share of registers in which each two signatures agree."""
-    a, b = (np.frombuffer(b"".join(x), "<u2").reshape(-1, REGISTERS) for x in (left, right))
-    return (a == b).mean(1)
+    """Share of registers in which each two signatures agree, with weighted or with equal shingles,
+    whichever is more."""
+    a, b = (np.frombuffer(b"".join(x), "<u2").reshape(-1, 2, REGISTERS) for x in (left, right))
+    return (a == b).mean(2).max(1)
 
 
 def components(edges: DataFrame) -> DataFrame:
@@ -157,11 +166,14 @@ def similar_texts(docs: DataFrame, text: str = "text") -> DataFrame:
     rows = texts.select("id", signed("text").alias("signature")).filter("signature is not null")
     signs = stored(rows.groupBy("id").agg(F.first("signature").alias("signature")))
     size = 2 * BAND_REGISTERS
-    band = F.transform(
-        F.sequence(F.lit(0), F.lit(BANDS - 1)),
-        lambda k: F.xxhash64(k, F.substring("signature", k * size + 1, F.lit(size))),
+    weighted, plain = (
+        F.transform(
+            F.sequence(F.lit(0), F.lit(BANDS - 1)),
+            lambda k, start=start: F.xxhash64(k, F.substring("signature", k * size + start, F.lit(size))),
+        )
+        for start in (1, 2 * REGISTERS + 1)
     )
-    bands = signs.select("id", F.explode(band).alias("band"))
+    bands = signs.select("id", F.explode(F.array_union(weighted, plain)).alias("band"))
     bands = stored(bands.join(stored(bands.groupBy("band").count().filter("count > 1").select("band")), "band"))
     near = stored(bands.select("id").distinct())
     signs = stored(signs.join(near, "id", "left_semi"))

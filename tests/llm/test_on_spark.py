@@ -27,6 +27,13 @@ def test_classes_of_near_duplicates(spark, docs):
     assert sorted(r.doc_id for r in near_duplicates.keep_one_of_each(docs).collect()) == [0, 3, 4, 5, 6]
 
 
+def test_a_passage_repeated_often_hides_no_near_duplicate(spark):
+    base, passage = _words(7, 500), _words(8, 12)
+    rows = [(1, f"{base} {passage}"), (2, f"{base} {' '.join([passage] * 300)}"), (3, _words(9, 500))]
+    got = near_duplicates.duplicate_classes(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert {r.doc_id: r.class_id for r in got} == {1: 1, 2: 1, 3: 3}
+
+
 def test_recurring_lines_go_and_copies_stay(spark):
     rows = [(i, f"All rights reserved by us.\nA {'x' * (i + 7)} text {chr(192 + i)} of its own") for i in range(80)]
     got = lines.drop_recurring_lines(spark.createDataFrame(rows, "doc_id long, text string")).collect()
