@@ -7,6 +7,8 @@ import uuid
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from encore.session import shared_work_dir
+
 BATCH_ROWS = 1000
 BATCH_BYTES = 16 << 20
 
@@ -28,11 +30,10 @@ def stored(df: DataFrame) -> DataFrame:
     """The rows, written once to the shared folder in spark.checkpoint.dir and read from there.
 
     Cuts the lineage, so lost executors cost no earlier work, and lets later joins know the
-    size. Where the session names no folder, "checkpoints" on its default file system serves.
+    size. A session that names no folder raises an error.
     """
     spark = df.sparkSession
-    folder = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir() or "checkpoints"
-    path = f"{folder.rstrip('/')}/rows-{uuid.uuid4()}"
+    path = f"{shared_work_dir(spark)}/rows-{uuid.uuid4()}"
     df.write.parquet(path)
     return spark.read.schema(df.schema).parquet(path)
 
