@@ -28,6 +28,7 @@ def _byte_set(keep) -> np.ndarray:
 SPACED = _byte_set(lambda b: b not in _WHITE)
 #: Letters and digits.
 ALNUM = _byte_set(lambda b: chr(b).isalnum())
+_ASCII = np.arange(256) < 128
 
 
 def mix(x: np.ndarray) -> np.ndarray:
@@ -84,8 +85,9 @@ def sums(values: np.ndarray, edges: np.ndarray) -> np.ndarray:
     return total[edges[1:]] - total[edges[:-1]]
 
 
-def split(texts: list[str | None], word_bytes: np.ndarray, fold: bool) -> Words:
-    """Words of the texts; fold: A-Z count as a-z. A null text has no words."""
+def split(texts: list[str | None], word_bytes: np.ndarray, fold: bool, marks: np.ndarray | None = None) -> Words:
+    """Words of the texts; fold: A-Z count as a-z. A null text has no words. With marks, a set of
+    bytes, words are also cut between an ASCII letter or digit and a mark."""
     raw = [(t or "").encode() for t in texts]
     data = np.frombuffer(b"\n".join([*raw, b""]), np.uint8)
     text_at = np.concatenate([[0], np.cumsum([len(r) + 1 for r in raw], dtype=np.int64)])
@@ -93,6 +95,10 @@ def split(texts: list[str | None], word_bytes: np.ndarray, fold: bool) -> Words:
     inside[1:-1] = word_bytes[data]
     edge = np.diff(inside)
     starts, ends = np.flatnonzero(edge == 1), np.flatnonzero(edge == -1)
+    if marks is not None:
+        kind = (ALNUM & _ASCII).astype(np.int8)[data] - marks[data]
+        cuts = np.flatnonzero(kind[1:] * kind[:-1] == -1) + 1
+        starts, ends = np.sort(np.append(starts, cuts)), np.sort(np.append(ends, cuts))
     size = max(CHUNK_BYTES * 2, 1 << int(len(data) + 1).bit_length())
     up, down = _powers(size)
     total = np.zeros(len(data) + 1, np.uint64)
