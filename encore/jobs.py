@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from encore import schemas
 from encore.plans import (
-    approx, checks, exports, graphs, lateness, listeners, models, pipeline, playback, quality, recommend, reports,
+    approx, checks, deliveries, erasure, exports, graphs, lateness, listeners, models, pipeline, playback, quality, recommend, reports,
     star,
 )
 from encore.plans.warehouse import Warehouse
@@ -366,6 +366,52 @@ def incremental_file_load(spark: SparkSession, data_dir: str) -> DataFrame:
     return pipeline.incremental_file_load(wh, lines, json_paths)
 
 
+def incremental_star_update(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The star schema brought up to date with each quarter's delivery; the song plays at the end.
+
+    The last delivery is applied twice, which changes nothing.
+    """
+    lines, json_paths, docs = _nightly(spark, data_dir)
+    wh = _warehouse(spark, "deliveries")
+    wh.create_tables(list(schemas.ALL_TABLES))
+    last = None
+    for day, received in deliveries.deliveries("quarter", lines, docs):
+        last = (lines.where(received), json_paths, docs.where(received), f"received-{day}")
+        deliveries.apply_delivery(wh, *last)
+    if last:
+        deliveries.apply_delivery(wh, *last)
+    return wh.read("songplays")
+
+
+def check_keys_per_delivery(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Monthly deliveries appended to the star schema: declared keys that became repeated, and when."""
+    lines, json_paths, docs = _nightly(spark, data_dir)
+    wh = _warehouse(spark, "delivery-keys")
+    wh.create_tables([schemas.KEY_COUNTS])
+    for day, received in deliveries.deliveries("month", lines, docs):
+        deliveries.append_delivery(wh, lines.where(received), json_paths, docs.where(received), day)
+    return deliveries.repeated_keys(wh)
+
+
+def forget_listeners(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Listeners who cancelled, erased from all loaded tables: rows removed and left per table."""
+    wh = _warehouse(spark, "forget")
+    wh.create_tables(list(schemas.STAGING_TABLES))
+    wh.append("staging_events", read_table(spark, data_dir, "listener_log"))
+    wh.append("staging_songs", json_load.load_songs(read_table(spark, data_dir, "nightly_songs")))
+    pipeline.build_star(wh)
+    return erasure.forget_listeners(wh)
+
+
+def retract_delivery(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Phone logs received from 2019 on, taken back out of all loaded tables: rows per table."""
+    lines, json_paths, docs = _nightly(spark, data_dir)
+    wh = _warehouse(spark, "retract")
+    pipeline.run_etl(wh, lines, json_paths, docs)
+    faulty = lines.where((F.col("source") == "phone") & (F.col("received_at") >= 1546300800000))
+    return erasure.retract_events(wh, json_load.load_events(faulty, json_paths), "phone-2019")
+
+
 def identity_append(spark: SparkSession, data_dir: str) -> DataFrame:
     """Facts appended in two batches split at 2018-12-01 UTC, ids continuing."""
     return exports.identity_append(_warehouse(spark, "identity"), *_ev_so(spark, data_dir))

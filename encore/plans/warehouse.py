@@ -17,6 +17,11 @@ its tag, and on restart ``committed(tag)`` tells it to skip the step. Records
 also carry the batch's row count and largest generated id, so sizes and the
 next id of a table come from the log without scanning data.
 
+A batch can also be taken out again (``remove``), in the same commit as what
+takes its place: single rows are erased by rewriting the files that hold them
+(:meth:`Warehouse.without`), and a table kept in buckets by a hash of its key
+has only the buckets replaced that a merge touched (:meth:`Warehouse.replace_buckets`).
+
 All data is written and read by Spark; the driver only reads the commit log,
 whose size grows with the number of commits, not with the data. One writer
 per warehouse at a time is assumed.
@@ -52,7 +57,7 @@ COMMIT_SCHEMA = T.StructType(
 class Entry:
     """One table change of a commit."""
 
-    action: str  # 'create', 'drop', 'append' or 'replace'
+    action: str  # 'create', 'drop', 'append', 'replace' or 'remove' (one batch)
     table_name: str
     batch: str | None = None
     rows: int = 0
@@ -60,12 +65,22 @@ class Entry:
     schema_json: str | None = None
 
 
+def _within(file: str, batch: str) -> bool:
+    """Whether a data file belongs to a batch; the batches' names are unique."""
+    name = batch[batch.rindex("batch-"):]
+    own = file[file.rindex("batch-"):]
+    return own == name or own.startswith(f"{name}/")
+
+
 class Warehouse:
     def __init__(self, spark: SparkSession, root: str, new: bool = False):
         """Open the warehouse at ``root``; ``new=True`` for a folder known to be empty."""
         self.spark = spark
         self.root = root.rstrip("/")
         self._log_cache: list | None = [] if new else None
+        self._written: list[str] = []  # batches this object wrote, which it may delete
+        #: Data files of earlier sessions that no table uses since rows were removed.
+        self.obsolete: list[str] = []
 
     # Commit log ---------------------------------------------------------------
 
@@ -113,6 +128,9 @@ class Warehouse:
                     exists, schema, batches, rows, max_id = True, r["schema_json"], [], 0, None
             elif r["action"] == "drop":
                 exists, schema, batches, rows, max_id = False, None, [], 0, None
+            elif r["action"] == "remove" and exists:
+                batches.remove(r["batch"])
+                rows -= r["rows"] or 0
             elif r["action"] in ("append", "replace") and exists:
                 if r["action"] == "replace":
                     batches, rows, max_id = [], 0, None
@@ -166,6 +184,10 @@ class Warehouse:
             return self.spark.createDataFrame([], schema)
         return self.spark.read.schema(schema).parquet(*batches)
 
+    def batches(self, name: str) -> list[str]:
+        """Paths of the committed batches of a table, oldest first."""
+        return list(self._state(name)[2])
+
     def row_count(self, name: str) -> int:
         return self._state(name)[3]
 
@@ -173,6 +195,16 @@ class Warehouse:
         max_id = self._state(name)[4]
         return 0 if max_id is None else max_id + 1
 
+    def batch_rows(self, entry: Entry) -> DataFrame:
+        """The rows of a batch, committed or not."""
+        schema = self.schema(entry.table_name)
+        if entry.batch is None:
+            return self.spark.createDataFrame([], schema)
+        return self.spark.read.schema(schema).parquet(entry.batch)
+
+    def _conformed(self, name: str) -> list[Column]:
+        return [F.col(f.name).cast(f.dataType).alias(f.name) for f in self.schema(name).fields]
+
     def write_batch(
         self, name: str, df: DataFrame, id_column: str | None = None, by_position: bool = False
     ) -> Entry:
@@ -196,6 +228,7 @@ class Warehouse:
             metrics.append(F.max(id_column).alias("max_id"))
         obs = Observation(f"batch_{uuid.uuid4().hex[:8]}")
         path = f"{self.root}/{name}/batch-{uuid.uuid4().hex}"
+        self._written.append(path)
         conformed.observe(obs, *metrics).write.parquet(path)
         got = obs.get
         rows = int(got.get("rows") or 0)
@@ -271,6 +304,76 @@ class Warehouse:
         self.commit([Entry("replace", name, entry.batch, entry.rows, entry.max_id)], tag)
         return entry.rows
 
+    # Single rows and buckets ----------------------------------------------------------
+
+    def located(self, name: str) -> DataFrame:
+        """The committed rows with the place of each: its file and its number there."""
+        place = [F.col("_metadata.file_path").alias("_file"), F.col("_metadata.row_index").alias("_row")]
+        if not self._state(name)[2]:
+            return self.read(name).select("*", F.lit("").alias("_file"), F.lit(0).cast("bigint").alias("_row"))
+        return self.read(name).select("*", *place)
+
+    def without(self, name: str, places: DataFrame) -> tuple[list[Entry], list[str]]:
+        """Write table ``name`` anew without the rows at ``places`` (``_file``, ``_row``), uncommitted.
+
+        Only files that hold such a row are rewritten. Returns what to commit and
+        the files that are obsolete afterwards. The driver sees one row per file.
+        """
+        scratch = f"{self.root}/_scratch/places-{uuid.uuid4().hex}"
+        places.select("_file", "_row").distinct().write.parquet(scratch)
+        places = self.spark.read.schema("_file string, _row bigint").parquet(scratch)
+        gone = {r["_file"] for r in places.select("_file").distinct().collect()}
+        if not gone:
+            return [], []
+        batches = [b for b in self._state(name)[2] if any(_within(f, b) for f in gone)]
+        stored = self.spark.read.schema(self.schema(name)).parquet(*batches)
+        sizes = stored.groupBy(F.col("_metadata.file_path").alias("_file")).count().collect()
+        sizes = {r["_file"]: r["count"] for r in sizes}
+        entries = [
+            Entry("remove", name, b, sum(n for f, n in sizes.items() if _within(f, b))) for b in batches
+        ]
+        entries += [Entry("append", name, f, n) for f, n in sizes.items() if f not in gone]
+        touched = self.spark.read.schema(self.schema(name)).parquet(*gone).select(
+            "*", F.col("_metadata.file_path").alias("_file"), F.col("_metadata.row_index").alias("_row")
+        )
+        entries.append(self.write_batch(name, touched.join(places, ["_file", "_row"], "left_anti")))
+        return entries, list(gone)
+
+    def delete_obsolete(self, files: list[str]) -> None:
+        """Delete data files that no committed table uses any more.
+
+        Only files that this object wrote itself are deleted. The others are
+        listed in ``obsolete``, for whoever looks after the folder.
+        """
+        for file in files:
+            if not any(_within(file, b) for b in self._written):
+                self.obsolete.append(file)
+                continue
+            jvm = self.spark._jvm
+            path = jvm.org.apache.hadoop.fs.Path(jvm.java.net.URI(file))
+            path.getFileSystem(self.spark._jsc.hadoopConfiguration()).delete(path, False)
+
+    def buckets(self, name: str) -> dict[int, str]:
+        """Batch of each bucket of a table written by :meth:`replace_buckets`."""
+        return {int(b.rsplit("=", 1)[1]): b for b in self._state(name)[2]}
+
+    def replace_buckets(self, name: str, rows: DataFrame, bucket: Column) -> list[Entry]:
+        """Write ``rows`` by ``bucket``, uncommitted; each bucket they fill replaces the stored one."""
+        path = f"{self.root}/{name}/batch-{uuid.uuid4().hex}"
+        self._written.append(path)
+        by_bucket = rows.select(*self._conformed(name), bucket.cast("int").alias("_bucket"))
+        by_bucket.repartition("_bucket").write.partitionBy("_bucket").parquet(path)
+        sizes = self.spark.read.schema("_bucket int").parquet(path).groupBy("_bucket").count().collect()
+        old = self.buckets(name)
+        known = {r["batch"]: r["rows"] for r in self._log() if r["table_name"] == name}
+        entries = []
+        for size in sizes:
+            k = size["_bucket"]
+            if k in old:
+                entries.append(Entry("remove", name, old[k], known[old[k]]))
+            entries.append(Entry("append", name, f"{path}/_bucket={k}", size["count"]))
+        return entries
+
     def register_views(self, names: list[str] | None = None, prefix: str = "") -> list[str]:
         """Expose committed tables as temporary views for ``spark.sql``.
 

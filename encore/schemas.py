@@ -123,6 +123,18 @@ USERS_LATEST = TableSpec(
     flat_schema("user_id string, first_name string, last_name string, gender string, level string, last_seen_ts bigint"),
     key=("user_id",),
 )
+LISTENER_GROUPS = TableSpec(
+    "listener_groups",
+    flat_schema(
+        "user_id string, first_name string, last_name string, gender string, ts_null boolean, ts bigint, level string"
+    ),
+)
+KEY_COUNTS = TableSpec(
+    "key_counts", flat_schema("table_name string, key_value string, row_count bigint, repeated_since date")
+)
+KEY_FINDINGS = TableSpec(
+    "key_findings", flat_schema("received date, finding string, table_name string, key_value string, row_count bigint")
+)
 EVENTS_QUARANTINE = TableSpec(
     "events_quarantine", flat_schema("file_path string, line_no int, line string, reason string")
 )
@@ -152,7 +164,7 @@ RAW_SCHEMAS = {
     "play_log": STAGING_EVENTS.schema,
     "song_catalog": STAGING_SONGS.schema,
     "nightly_lines": flat_schema("file_path string, line_no int, line string, source string, received_at bigint"),
-    "nightly_songs": flat_schema("file_path string, body string"),
+    "nightly_songs": flat_schema("file_path string, body string, received_at bigint"),
     "log_lines": flat_schema("file_path string, line_no int, line string"),
     "song_files": flat_schema("file_path string, body string"),
     "json_paths": flat_schema("map_name string, position int, json_path string"),
