@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from encore import schemas
 from encore.plans import (
     approx, checks, deliveries, erasure, exports, graphs, lateness, listeners, models, pipeline, playback, quality, recommend, reports,
-    star,
+    star, typed,
 )
 from encore.plans.warehouse import Warehouse
 from encore.session import shared_work_dir
@@ -230,6 +230,22 @@ def retention_weekly_cohorts(spark: SparkSession, data_dir: str) -> DataFrame:
     return listeners.retention_weekly_cohorts(play_log(spark, data_dir))
 
 
+def track_feedback(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Likes, dislikes and playlist additions per track that was playing."""
+    return playback.track_feedback(read_table(spark, data_dir, "listener_log"))
+
+
+def match_typed_tracks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Catalog songs that hand-typed track names may mean, despite typing errors."""
+    return typed.match_typed_tracks(read_table(spark, data_dir, "typed_plays"), song_catalog(spark, data_dir))
+
+
+def import_typed_plays(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Plays typed in by hand as song plays, with the listener's level at the time."""
+    plays = read_table(spark, data_dir, "typed_plays")
+    return typed.import_typed_plays(plays, song_catalog(spark, data_dir), play_log(spark, data_dir))
+
+
 def song_transitions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Counts of which track follows which within a session."""
     return listeners.song_transitions(play_log(spark, data_dir))
@@ -349,7 +365,8 @@ def run_etl_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
 def load_events_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
     """Event log load that sets bad lines aside with reasons; returns the bad lines."""
     lines, json_paths, _ = _raw(spark, data_dir)
-    return pipeline.load_events_quarantine(_warehouse(spark, "events-quarantine"), lines, json_paths)
+    bad = pipeline.load_events_quarantine(_warehouse(spark, "events-quarantine"), lines, json_paths)
+    return bad.withColumn("line_no", F.col("line_no").cast("int"))
 
 
 def load_songs_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -418,10 +435,14 @@ def identity_append(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def bucketed_star_write(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Songplays and time stored in 8 buckets on their timestamp keys; songplays read back."""
+    """Songplays and time stored in buckets on their timestamp keys; songplays read back.
+
+    There are as many buckets as shuffle partitions, so their size follows the session's settings.
+    """
     location = f"{shared_work_dir(spark)}/encore-buckets-{uuid.uuid4().hex[:12]}"
-    songplays, _ = exports.bucketed_star_write(spark, *_ev_so(spark, data_dir), location, buckets=8)
-    return songplays
+    buckets = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    songplays, _ = exports.bucketed_star_write(spark, *_ev_so(spark, data_dir), location, buckets)
+    return songplays.select(*schemas.SONGPLAYS.columns)
 
 
 def songplays_partitioned_export(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -243,6 +243,17 @@ def load_events_quarantine(
     return wh.read("events_quarantine")
 
 
+def quarantine_log_folder(
+    wh: Warehouse, log_dir: str, json_paths: DataFrame, map_name: str = "events_v1"
+) -> DataFrame:
+    """Load a folder of event logs, setting bad lines aside; returns them with their file, its path
+    being relative to the folder, and their line number in it."""
+    lines = json_load.read_event_logs(wh.spark, log_dir)
+    folder = log_dir.rstrip("/").split(":", 1)[-1].lstrip("/")
+    within = F.substring_index("file_path", f"/{folder}/", -1)
+    return load_events_quarantine(wh, lines.withColumn("file_path", within), json_paths, map_name)
+
+
 def load_songs_quarantine(wh: Warehouse, song_docs: DataFrame) -> DataFrame:
     """Append good song documents to staging_songs and bad ones, with reasons, to songs_quarantine."""
     wh.create_tables([json_load.STAGING_SONGS, SONGS_QUARANTINE])

@@ -10,6 +10,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from encore.operators.asof import with_latest
 from encore.plans.star import plays
 
 DAY_MS = 86_400_000
@@ -83,3 +84,30 @@ def concurrent_streams(events: DataFrame) -> DataFrame:
     return sounding.groupBy("user_id").agg(peak.alias("peak")).where("peak.n >= 2").select(
         "user_id", F.col("peak.n").alias("peak_sessions"), (-F.col("peak.minus_at")).alias("peak_at")
     )
+
+
+#: Pages of feedback, and the column that counts them.
+FEEDBACK = {"Thumbs Up": "likes", "Thumbs Down": "dislikes", "Add to Playlist": "playlist_adds"}
+
+
+def track_feedback(events: DataFrame) -> DataFrame:
+    """Per track its plays, and the likes, dislikes and playlist additions while it played.
+
+    Feedback doesn't name its track: it belongs to the newest play of its listener and session.
+    Of plays at one moment the first by artist and song counts, NULL last. Feedback without a
+    play counts for a track without names.
+    """
+    known = ["artist", "song", "user_id", "session_id", "ts", "page"]
+    events = events.distinct().select(*known)
+    played = plays(events)
+    track = F.struct(F.col("artist").isNull().alias("no_artist"), "artist", F.col("song").isNull().alias("no_song"), "song")
+    at = played.groupBy("user_id", "session_id", "ts").agg(F.min(track).alias("track"))
+    said = with_latest(events.where(F.col("page").isin(*FEEDBACK)), at, ["user_id", "session_id"], "ts", "track")
+    zero = F.lit(0).cast("bigint")
+    counted = played.select("artist", "song", F.lit(1).cast("bigint").alias("plays"), *[zero.alias(c) for c in FEEDBACK.values()])
+    given = said.select(
+        "track.artist", "track.song", zero.alias("plays"),
+        *[(F.col("page") == page).cast("bigint").alias(c) for page, c in FEEDBACK.items()],
+    )
+    sums = [F.sum(c).alias(c) for c in ("plays", *FEEDBACK.values())]
+    return counted.unionByName(given).groupBy("artist", "song").agg(*sums)

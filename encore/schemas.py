@@ -136,7 +136,7 @@ KEY_FINDINGS = TableSpec(
     "key_findings", flat_schema("received date, finding string, table_name string, key_value string, row_count bigint")
 )
 EVENTS_QUARANTINE = TableSpec(
-    "events_quarantine", flat_schema("file_path string, line_no int, line string, reason string")
+    "events_quarantine", flat_schema("file_path string, line_no bigint, line string, reason string")
 )
 SONGS_QUARANTINE = TableSpec("songs_quarantine", flat_schema("file_path string, body string, reason string"))
 STAGING_REJECTS = TableSpec(

@@ -22,7 +22,7 @@ from __future__ import annotations
 import re
 import uuid
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -250,12 +250,21 @@ def parse_event_lines(lines: DataFrame, paths: list[str]) -> DataFrame:
 def read_event_logs(spark, root: str) -> DataFrame:
     """Event log lines from a folder tree of text files: (file_path, line_no, line).
 
-    Large files are split among tasks, which don't know how many lines came
-    before theirs, so line_no is NULL.
+    Only a line feed ends a line. Large files are split among tasks, so lines are
+    counted per piece first, and a line's number is its place in its piece after
+    the lines of all earlier pieces of the file.
     """
-    return (
-        spark.read.option("recursiveFileLookup", "true").option("lineSep", "\n").text(root)
-        .select(F.col("_metadata.file_path").alias("file_path"), F.lit(None).cast("int").alias("line_no"), F.col("value").alias("line"))
+    text = spark.read.option("recursiveFileLookup", "true").option("lineSep", "\n").text(root)
+    lines = text.select(
+        F.col("_metadata.file_path").alias("file_path"), F.col("_metadata.file_block_start").alias("_piece"),
+        F.monotonically_increasing_id().alias("_at"), F.col("value").alias("line"),
+    )
+    # Ids rise by one from line to line within a piece. One row per piece is windowed.
+    pieces = lines.groupBy("file_path", "_piece").agg(F.count(F.lit(1)).alias("_n"), F.min("_at").alias("_first"))
+    earlier = Window.partitionBy("file_path").orderBy("_piece").rowsBetween(Window.unboundedPreceding, -1)
+    pieces = pieces.withColumn("_before", F.coalesce(F.sum("_n").over(earlier), F.lit(0)))
+    return lines.join(pieces, ["file_path", "_piece"]).select(
+        "file_path", (F.col("_before") + F.col("_at") - F.col("_first") + 1).alias("line_no"), "line"
     )
 
 

@@ -116,6 +116,7 @@ def test_a_retracted_delivery_was_never_loaded(spark, nightly):
     wh = _warehouse(spark)
     pipeline.run_etl(wh, lines, paths, docs)
     ids = {r.songplay_id: tuple(r)[:-1] for r in wh.read("songplays").collect()}
+    users = spark_bag(wh.read("users"))
     faulty = F.col("received_at") >= 1543622400000  # listeners fall back to earlier levels
     good = json_load.load_events(lines.where(~faulty), paths)
     events = json_load.load_events(lines.where(faulty), paths)
@@ -123,7 +124,8 @@ def test_a_retracted_delivery_was_never_loaded(spark, nightly):
     assert spark_bag(wh.read("staging_events")) == spark_bag(good)
     _same_star(wh, good, wh.read("staging_songs"))
     assert {r.songplay_id: tuple(r)[:-1] for r in wh.read("songplays").collect()}.items() <= ids.items()
-    assert got["songs"].rows_before == got["songs"].rows_after and got["users"].rows_new > 0
+    assert got["songs"].rows_before == got["songs"].rows_after
+    assert got["users"].rows_new == len(spark_bag(wh.read("users")) - users)
     assert FACT_COLUMNS and got["songplays"].rows_after == wh.read("songplays").count()
     again = erasure.retract_events(wh, events, "phones").collect()
     assert all(r.rows_before == r.rows_after and r.rows_new == 0 for r in again)
