@@ -17,6 +17,14 @@ def read(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{data_dir}/{name}.parquet")
 
 
+def new_name(df: DataFrame, name: str) -> str:
+    """A name for a helper column that df doesn't have: this one, or with more underscores."""
+    taken = {c.lower() for c in df.columns}
+    while name.lower() in taken:
+        name = f"_{name}"
+    return name
+
+
 def text_udf(kind: str):
     """A pandas UDF over whole texts. Texts are long, so the session sends fewer rows at once to
     Python from then on, which keeps the tasks' memory small."""
