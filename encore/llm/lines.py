@@ -2,8 +2,9 @@
 
 A line's way down the tree is fixed: its number of words, its first words, then a template of
 the remaining ones. Words with digits are variable fields, and so is one third of the words
-behind the first ones: a long line has a template for each third, so lines that differ in one
-place share one. A template recurs when enough texts hold it of which no two are alike: copies and
+behind the first ones: a line has a template for each third, so lines that differ in one place
+share one. Lines with few words but numbers, such as the rows of a table, and lines of one or
+two words stand for themselves alone. A template recurs when enough texts hold it of which no two are alike: copies and
 near copies of one text, told by a sketch of its word sequences, count once however many they are.
 """
 
@@ -18,16 +19,17 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from encore.llm import words as w
-from encore.llm.tables import read, stored, text_id, text_udf
+from encore.llm.tables import new_name, read, stored, text_id, text_udf
 
-#: Lines of fewer words are never templates.
+#: Lines of fewer words have no fields.
 LEAST_WORDS = 3
-#: First words of a line that must agree, and the words from which on a third may vary.
-FIRST_WORDS = 3
-VARIED_WORDS = 12
+#: First words of a line that must agree, and the words from which on a third of the others may vary.
+FIRST_WORDS = 2
+VARIED_WORDS = 5
 #: Fewest texts, each unlike the others, that make a short template recur. The longer the line, the
 #: fewer are needed, since chance repeats no long passage: two from PASSAGE_WORDS on.
 RECURS_IN = 10
+SHORT_RECURS_IN = 15
 PASSAGE_WORDS = 51
 #: Words of the sequences that sketches are made of, bytes of a sketch, and the share of them in
 #: which near copies agree at least.
@@ -56,7 +58,8 @@ def sketches(found: w.Words) -> np.ndarray:
 
 def needed(sizes: np.ndarray) -> np.ndarray:
     """How many unlike texts make lines of so many words recur."""
-    return RECURS_IN - (RECURS_IN - 2) * np.minimum(sizes, PASSAGE_WORDS) // PASSAGE_WORDS
+    long = RECURS_IN - (RECURS_IN - 2) * np.minimum(sizes, PASSAGE_WORDS) // PASSAGE_WORDS
+    return np.where(sizes < LEAST_WORDS, SHORT_RECURS_IN, long)
 
 
 def unlike(keys: np.ndarray, rows: np.ndarray, most: int) -> np.ndarray:
@@ -79,18 +82,22 @@ def templates(texts: list[str | None]) -> list[tuple[bytes, list[int], list[int]
     for part in w.chunks(texts):
         found = w.split(part, w.SPACED, fold=False)
         digits = np.concatenate([[0], np.cumsum(_DIGIT[found.data])])
-        codes = np.where(digits[found.ends] > digits[found.starts], _FIELD, found.codes)
+        field = digits[found.ends] > digits[found.starts]
         newlines = np.flatnonzero(found.data == 10)
         lines, first = np.unique(np.searchsorted(newlines, found.starts), return_index=True)
-        sizes = np.diff(np.append(first, len(codes)))
+        sizes = np.diff(np.append(first, len(field)))
+        fields = np.add.reduceat(field, first) if len(first) else sizes
+        exact = (sizes < LEAST_WORDS) | (2 * fields > sizes)
+        codes = np.where(field & ~np.repeat(exact, sizes), _FIELD, found.codes)
         place = np.arange(len(codes)) - np.repeat(first, sizes)
         total = np.concatenate([np.zeros(1, np.uint64), np.cumsum(w.mix(codes + place.astype(np.uint64) * _FIELD), dtype=np.uint64)])
         whole = total[first + sizes] - total[first]
         keys, numbers = [], []
         for third in range(3):
-            own = sizes >= (VARIED_WORDS if third else LEAST_WORDS)
+            varied = (sizes >= VARIED_WORDS) & ~exact
+            own = varied if third else sizes > 0
             a, n = first[own], sizes[own]
-            body = np.where(n >= VARIED_WORDS, n - FIRST_WORDS, 0)
+            body = np.where(varied[own], n - FIRST_WORDS, 0)
             left, right = (a + n - body + body * k // 3 for k in (third, third + 1))
             rest = whole[own] - (total[right] - total[left])
             key = w.mix(rest ^ w.mix(n.astype(np.uint64) * np.uint64(4) + np.uint64(third)))
@@ -134,7 +141,7 @@ def _search(batches: Iterator[pd.DataFrame], ordered: bool) -> Iterator[pd.DataF
         keys, held = rows["key"].to_numpy(), []
         if not len(keys):
             continue
-        kept = unlike(keys, np.frombuffer(b"".join(rows["sketch"]), np.uint8).reshape(-1, SKETCH_BYTES), RECURS_IN)
+        kept = unlike(keys, np.frombuffer(b"".join(rows["sketch"]), np.uint8).reshape(-1, SKETCH_BYTES), SHORT_RECURS_IN)
         rows, keys = rows.iloc[kept], keys[kept]
         if ordered:
             if batch is not None:  # more of the last key may follow
@@ -150,7 +157,8 @@ def drop_recurring_lines(docs: DataFrame, text: str = "text") -> DataFrame:
     lines each text lost.
 
     Lines end with a line feed; the others keep their order and wording. A text that consists
-    of such lines alone becomes empty; null stays null. Equal texts lose equal lines. A column
+    of such lines alone becomes empty; null stays null. Equal texts lose equal lines. Rows of numbers
+    go only if the same numbers recur. A column
     of docs named n_dropped is replaced. Unlike texts are sought in the tasks first, so of a common
     template few rows are shuffled, and common templates meet their lines in joins that Spark can
     split.
@@ -165,17 +173,19 @@ def drop_recurring_lines(docs: DataFrame, text: str = "text") -> DataFrame:
     recurring = stored(
         held.select("id", "key").distinct().join(of_text, "id").select("key", "sketch")
         .mapInPandas(lambda batches: _search(batches, False), "key long, sketch binary")
-        .repartition("key").sortWithinPartitions("key")
+        .repartition("key").sortWithinPartitions("key", "sketch")
         .mapInPandas(lambda batches: _search(batches, True), "key long, sketch binary")
         .select("key").distinct()
     )
     dropped = stored(held.join(recurring, "key").groupBy("id").agg(F.collect_set("line").alias("_dropped")))
     lines = F.split(F.col(text), "\n", -1)
-    left = F.filter(lines, lambda _, k: ~F.array_contains("_dropped", k))
-    out = docs.drop("n_dropped").withColumn("_id", text_id(text))
-    out = out.join(dropped.withColumnRenamed("id", "_id"), "_id", "left")
-    out = out.withColumn(text, F.when(F.col("_dropped").isNull(), F.col(text)).otherwise(F.array_join(left, "\n")))
-    return out.withColumn("n_dropped", F.coalesce(F.size("_dropped"), F.lit(0)).cast("long")).drop("_id", "_dropped")
+    out = docs.drop("n_dropped")
+    key, gone = new_name(out, "_id"), new_name(out, "_dropped")
+    left = F.filter(lines, lambda _, k: ~F.array_contains(gone, k))
+    dropped = dropped.select(F.col("id").alias(key), F.col("_dropped").alias(gone))
+    out = out.withColumn(key, text_id(text)).join(dropped, key, "left")
+    out = out.withColumn(text, F.when(F.col(gone).isNull(), F.col(text)).otherwise(F.array_join(left, "\n")))
+    return out.withColumn("n_dropped", F.coalesce(F.size(gone), F.lit(0)).cast("long")).drop(key, gone)
 
 
 def documents_without_boilerplate(spark: SparkSession, data_dir: str) -> DataFrame:
