@@ -8,15 +8,17 @@ in a band of registers are candidates; pairs whose shingle sets are alike enough
 sets ignore how often a shingle occurs, a second signature weighs all of them the same, and texts
 are candidates if they agree in a band of either.
 
-Pairs within a band are not listed. Each turn compares a band's members with one leader, only
+Pairs within a band are not listed. Each turn compares a band's members with some leaders, only
 where the two aren't known to belong together. The first turn has the same order of leaders in
-all bands, which joins most of a group at once; the later ones draw a leader for each band, so
-two alike texts, which share about eight bands, hardly stay unseen by each other.
+all bands, which joins most of a group at once. Later turns draw more and more leaders for each band
+that still holds texts of several groups, until every member has led, so texts that share a
+band have been compared or joined in the end.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
+from itertools import count
 
 import numpy as np
 import pandas as pd
@@ -24,14 +26,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from encore.llm import words as w
-from encore.llm.tables import read, stored, text_id, text_udf
+from encore.llm.tables import new_name, read, stored, text_id, text_udf
 
 SHINGLE_WORDS = 5
 SIMILARITY = 0.8
 BANDS = 20
 BAND_REGISTERS = 4
 REGISTERS = BANDS * BAND_REGISTERS
-TURNS = 3
+#: From one turn to the next a band has so many times more leaders.
+MORE_LEADERS = 4
 #: Candidates that agree in a lower share of registers are not compared; the share is within
 #: 0.05 of the similarity for two of three pairs.
 LEAST_AGREEMENT = 0.6
@@ -190,16 +193,28 @@ def similar_texts(docs: DataFrame, text: str = "text") -> DataFrame:
         return pairs
 
     labels = near.select("id", F.col("id").alias("label"))
-    tried = None
-    for turn in range(TURNS):
-        rank = F.xxhash64("id", F.lit(turn), F.col("band") if turn else F.lit(0))
+    tried, share = None, 0.0
+    for turn in count():
         own = bands.join(labels, "id")
-        # stored, so that Spark can split a band that many texts share when they meet their leader
-        leaders = stored(own.groupBy("band").agg(F.min_by(F.struct("id", "label"), rank).alias("leader")))
-        members = own.join(leaders, "band").filter("label != leader.label")
         if not turn:  # one leader for each text does for most of them
-            least = F.min_by("leader", F.xxhash64("leader.id", F.lit(0), F.lit(0)))
-            members = members.groupBy("id", "label").agg(least.alias("leader"))
+            rank = F.xxhash64("id", F.lit(0))
+            leaders = stored(own.groupBy("band").agg(F.min_by(F.struct("id", "label"), rank).alias("leader")))
+            least = F.min_by("leader", F.xxhash64("leader.id", F.lit(0)))
+            members = own.join(leaders, "band").groupBy("id", "label").agg(least.alias("leader"))
+        else:
+            # bands that hold several groups, and how many texts
+            open_ = own.groupBy("band").agg(F.count("*").alias("size"), F.min("label").alias("l"), F.max("label").alias("m"))
+            open_ = stored(open_.filter("l != m").select("band", "size"))
+            most = open_.agg(F.max("size")).first()[0]
+            if most is None or share >= most:
+                break
+            before, share = share, MORE_LEADERS ** (turn - 1)
+            place = F.pmod(F.xxhash64("id", "band"), F.lit(1 << 40)) / (1 << 40) * F.col("size")
+            own = stored(own.join(open_, "band"))
+            # stored, so that Spark can split a band that many texts share when they meet its leaders
+            leaders = stored(own.filter((place >= before) & (place < share)).select("band", F.struct("id", "label").alias("leader")))
+            members = own.join(leaders, "band")
+        members = members.filter("label != leader.label")
         pairs = members.select(
             F.least("id", "leader.id").alias("a"), F.greatest("id", "leader.id").alias("b"),
             F.least("label", "leader.label").alias("x"), F.greatest("label", "leader.label").alias("y"),
@@ -225,16 +240,20 @@ def duplicate_classes(docs: DataFrame, text: str = "text") -> DataFrame:
     of docs named class_id is replaced.
     """
     labels = similar_texts(docs, text)
-    own = docs.drop("class_id").withColumn("_id", text_id(text))
+    key = new_name(docs, "_id")
+    own = docs.drop("class_id").withColumn(key, text_id(text))
     classes = (
-        own.filter("_id is not null").groupBy("_id").agg(F.min("doc_id").alias("doc_id"))
+        own.filter(F.col(key).isNotNull()).groupBy(F.col(key).alias("_id")).agg(F.min("doc_id").alias("doc_id"))
         .join(labels.withColumnRenamed("id", "_id"), "_id", "left")
         .select("_id", "doc_id", F.coalesce("label", "_id").alias("label"))
     )
     classes = stored(classes)
     least = stored(classes.groupBy("label").agg(F.min("doc_id").alias("class_id")))
     named = stored(classes.join(least, "label").select("_id", "class_id"))
-    return own.join(named, "_id", "left").withColumn("class_id", F.coalesce("class_id", F.when(F.col("_id").isNull(), F.col("doc_id")))).drop("_id")
+    return (
+        own.join(named.withColumnRenamed("_id", key), key, "left")
+        .withColumn("class_id", F.coalesce("class_id", F.when(F.col(key).isNull(), F.col("doc_id")))).drop(key)
+    )
 
 
 def keep_one_of_each(docs: DataFrame, text: str = "text") -> DataFrame:
