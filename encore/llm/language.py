@@ -17,12 +17,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from encore.llm import words as w
-from encore.llm.tables import bounded_sample, read, text_udf
+from encore.llm.tables import bounded_sample, new_name, read, text_udf
 
 ORDER = 3
-#: Most labelled texts of a language, and most languages, that the trees are built from.
+#: Most labelled texts of a language that its tree is built from.
 SAMPLE_PER_LANGUAGE = 512
-LANGUAGES = 200
 #: Longest text, in characters, that may enter that sample; it bounds what the driver receives.
 SAMPLE_MAX_CHARS = 20_000
 #: Below this probability no language is taken to be identified.
@@ -163,15 +162,14 @@ class LanguageModel:
 
 
 def fit(labelled: DataFrame) -> LanguageModel:
-    """Trees from a bounded sample of the rows (doc_id, text, lang) for each of the most
-    frequent languages; rows without text or lang don't count."""
+    """Trees from a bounded sample of the rows (doc_id, text, lang) for each
+    language; rows without text or lang don't count."""
     rows = labelled.filter("lang is not null and text is not null")
-    most = rows.groupBy("lang").count().orderBy(F.desc("count"), "lang").limit(LANGUAGES)
     sample = bounded_sample(
         rows.filter(F.length("text") <= SAMPLE_MAX_CHARS).select("doc_id", "text", "lang"),
         SAMPLE_PER_LANGUAGE, "lang", "doc_id", "text",
     )
-    found = sample.join(F.broadcast(most.select("lang")), "lang").select("lang", "text").toPandas()
+    found = sample.select("lang", "text").toPandas()
     samples = {str(k): v.tolist() for k, v in found.sort_values(["lang", "text"]).groupby("lang")["text"]}
     model = LanguageModel(samples)
     model.learn_limits(samples)
@@ -194,8 +192,9 @@ def identify_language(docs: DataFrame, model: LanguageModel, text: str = "text")
             names, score, fits = shared.value.judge(texts.tolist())
             yield pd.DataFrame({"lang_pred": names, "score": score, "fits": fits})
 
-    out = docs.withColumn("_found", identified(F.col(text)))
-    return out.withColumns({c: F.col("_found")[c] for c in ("lang_pred", "score", "fits")}).drop("_found")
+    found = new_name(docs, "_found")
+    out = docs.withColumn(found, identified(F.col(text)))
+    return out.withColumns({c: F.col(found)[c] for c in ("lang_pred", "score", "fits")}).drop(found)
 
 
 def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from encore.llm.tables import read, stored, text_id
+from encore.llm.tables import new_name, read, stored, text_id
 
 # Possessive loops and starts at the edge of a run keep long runs from being tried again and
 # again; they change no match of the plain forms.
@@ -27,11 +27,9 @@ FORMS = {
 IDENTIFIER = r"(?<![A-Za-z0-9-])(?=(?:[A-Za-z-]*+[0-9]){5})[A-Za-z0-9-]++"
 #: A label: a word and a colon, equals sign or number sign, next to what follows.
 LABEL = r"(?<!\p{L})(\p{L}++)\s?[:=#]\s{0,2}$"
-_LABEL_REACH = 60
 #: A pattern needs so many distinct known identifiers, and such a share of all behind it.
 LEAST_KNOWN = 3
 LEAST_SHARE = 0.5
-TURNS = 3
 
 _PART = "0*(?:25[0-5]|2[0-4][0-9]|1?[0-9]?[0-9])"
 
@@ -66,7 +64,7 @@ def _with_matches(docs: DataFrame, text: str, forms: dict[str, str]) -> DataFram
     def spans(rank: int, kind: str) -> Column:
         def span(value: Column, k: Column) -> Column:
             end = F.get(f"_ends_{kind}", k + 1)
-            before = F.right(F.get(f"_gaps_{kind}", k), F.lit(_LABEL_REACH))
+            before = F.get(f"_gaps_{kind}", k)
             return F.struct(
                 (end - F.length(value)).alias("start"), F.lit(rank).alias("rank"), end.alias("end"),
                 F.lit(kind).alias("kind"), value.alias("value"),
@@ -84,7 +82,7 @@ def _bootstrapped(mentions: DataFrame) -> DataFrame:
     """The values among the mentions (label, value, known) that trusted labels make known."""
     edges = stored(mentions.filter("label != ''").groupBy("label", "value").agg(F.max("known").alias("known")))
     learned = None
-    for _ in range(TURNS):
+    while True:  # each turn makes more values known, or is the last
         trusted = edges.groupBy("label").agg(F.count_if("known").alias("n"), F.count("*").alias("all"))
         trusted = stored(trusted.filter((F.col("n") >= LEAST_KNOWN) & (F.col("n") >= LEAST_SHARE * F.col("all"))).select("label"))
         new = stored(edges.filter("not known").join(trusted, "label").select("value").distinct())
@@ -106,22 +104,23 @@ def find_personal_data(docs: DataFrame, text: str = "text") -> DataFrame:
     "identifier" is for what the labels add, which never overlaps the former. A column of docs
     named spans is replaced. Only the findings are shuffled, not the texts.
     """
+    key = new_name(docs, "_id")
     base = [f"_spans_{k}" for k in FORMS]
     rows = _with_matches(docs, text, FORMS | {"identifier": IDENTIFIER})
     rows = rows.withColumn("_known", F.array_sort(F.concat(*base)))
     free = F.filter("_spans_identifier", lambda s: ~F.exists("_known", lambda b: (b.start < s.end) & (s.start < b.end)))
-    rows = stored(rows.withColumns({"_id": text_id(text), "_other": free}).drop(text, "spans", *base, "_spans_identifier"))
+    rows = stored(rows.withColumns({key: text_id(text), "_other": free}).drop(text, "spans", *base, "_spans_identifier"))
 
     def exploded(column: str, known: bool) -> DataFrame:
-        return rows.select("_id", F.explode(column).alias("s")).select("_id", "s.*", F.lit(known).alias("known"))
+        return rows.select(key, F.explode(column).alias("s")).select(key, "s.*", F.lit(known).alias("known"))
 
     found = _bootstrapped(exploded("_known", True).union(exploded("_other", False)).select("label", "value", "known"))
     added = stored(
         exploded("_other", False).join(found.distinct(), "value")
-        .groupBy("_id").agg(F.collect_set(F.struct("start", "rank", "end", "kind", "value", "label")).alias("_added"))
+        .groupBy(key).agg(F.collect_set(F.struct("start", "rank", "end", "kind", "value", "label")).alias("_added"))
     )
     spans = F.array_sort(F.concat("_known", F.coalesce("_added", F.slice("_known", 1, 0))))
-    return rows.join(added, "_id", "left").withColumn("spans", spans).drop("_id", "_known", "_other", "_added")
+    return rows.join(added, key, "left").withColumn("spans", spans).drop(key, "_known", "_other", "_added")
 
 
 def personal_data_spans(spark: SparkSession, data_dir: str) -> DataFrame:
