@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from encore.llm import words as w
-from encore.llm.tables import bounded_sample, read, text_udf
+from encore.llm.tables import bounded_sample, new_name, read, text_udf
 
 REPEAT_WINDOW = 8
 #: Most labelled documents for each quality label that the forest and its threshold are fitted on.
@@ -195,9 +195,10 @@ def judge_quality(docs: DataFrame, labels: DataFrame, text: str = "text") -> Dat
             anomaly = forest.scores(features(stats)) if forest else np.zeros(len(stats))
             yield stats.assign(base_failed=failed, anomaly=anomaly, kept=~failed & (anomaly <= most))
 
-    out = docs.withColumn("_judged", judged(F.col(text)))
+    found = new_name(docs, "_judged")
+    out = docs.withColumn(found, judged(F.col(text)))
     names = [*_STATS, "base_failed", "anomaly", "kept"]
-    return out.withColumns({c: F.col("_judged")[c] for c in names}).drop("_judged")
+    return out.withColumns({c: F.col(found)[c] for c in names}).drop(found)
 
 
 def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -23,7 +23,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from encore.llm import words as w
-from encore.llm.tables import text_udf
+from encore.llm.tables import new_name, text_udf
 
 #: A run must hold its period this many times, and this many words.
 TIMES = 4
@@ -165,7 +165,7 @@ def collapse_runs(docs: DataFrame, text: str = "text") -> DataFrame:
             parts = [runs_of_texts(part) for part in w.chunks(texts.tolist())]
             yield pd.concat(parts, ignore_index=True) if parts else runs_of_texts([])
 
-    part = next(f"_found{i}" for i in range(len(docs.columns) + 1) if f"_found{i}" not in docs.columns)
+    part = new_name(docs, "_found")
     zipped = F.transform(
         F.arrays_zip(f"{part}.starts", f"{part}.lengths", f"{part}.periods"),
         lambda r: F.struct(r["starts"].alias("start"), r["lengths"].alias("length"), r["periods"].alias("period")),

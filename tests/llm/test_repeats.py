@@ -59,11 +59,11 @@ def test_a_long_text_is_one_run():
 
 def test_odd_rows_on_spark(spark):
     rows = [(1, None, 7), (1, None, 7), (2, "", 7), (3, " \n ", 7), (4, "a b " * 4, 7), (None, "x " * 6 + "y", 7)]
-    docs = spark.createDataFrame(rows, "doc_id long, text string, _found0 int")
+    docs = spark.createDataFrame(rows, "doc_id long, text string, _found int")
     got = repeats.collapse_runs(docs).collect()
     assert [r.collapsed for r in got] == ["", "", "", "", "a b", "x y"]
     assert [[tuple(x) for x in r.runs] for r in got] == [[], [], [], [], [(0, 8, 2)], [(0, 6, 1)]]
-    assert {r._found0 for r in got} == {7}
+    assert {r._found for r in got} == {7}
     assert repeats.collapse_runs(docs.limit(0)).count() == 0
     report = {r.doc_id: r for r in repeats.run_report(docs).collect()}
     assert (report[4].n_runs, report[4].start, report[4].length, report[4].period, report[4].exponent_milli) == (1, 0, 8, 2, 4000)
