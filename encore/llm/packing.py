@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from encore.llm import words as w
-from encore.llm.tables import read, stored, text_udf
+from encore.llm.tables import new_name, read, stored, text_udf
 
 TOKENIZER_FILE = "word_bpe_49k.json"
 WINDOW = 4096
@@ -34,8 +34,6 @@ SHARD_DOCUMENTS = 1000
 K1, B = 1.2, 0.75
 #: Words whose ids a task remembers; the memory is emptied beyond that.
 MEMORY_WORDS = 1_500_000
-#: Characters that are encoded together.
-CHUNK_CHARS = 4_000_000
 
 
 class Encoder:
@@ -69,8 +67,11 @@ class Encoder:
         if len(self.codes) > MEMORY_WORDS:
             self._forget()
         words = w.split(texts, w.SPACED, fold=True, marks=self.marks)
-        codes, at, own = np.unique(words.codes, return_index=True, return_inverse=True)
-        new = ~np.isin(codes, self.codes, assume_unique=True)
+        own, codes = pd.factorize(words.codes)
+        at = np.zeros(len(codes), np.int64)
+        at[own] = np.arange(len(own))  # a place of each word
+        new = np.flatnonzero(~np.isin(codes, self.codes, assume_unique=True))
+        new = new[np.argsort(codes[new])]
         spans = zip(words.starts[at[new]].tolist(), words.ends[at[new]].tolist(), strict=True)
         self._learn(codes[new], [words.data[a:b].tobytes().decode() for a, b in spans])
         known = np.searchsorted(self.codes, codes)
@@ -99,16 +100,17 @@ def encode(docs: DataFrame, tokenizer_path: str, text: str = "text") -> DataFram
     def encoded(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
         for texts in batches:
             ids, kin = [], []
-            for part in w.chunks(texts.tolist(), CHUNK_CHARS):
+            for part in w.chunks(texts.tolist()):
                 flat, edges = _encoder(name).encode(part)
-                codes = w.mix(flat.astype(np.uint64))
-                least = [np.minimum.reduceat(c, edges[:-1]).view(np.int64) for c in (codes, w.mix(codes))]
+                codes = w.mix(np.arange(int(flat.max()) + 1, dtype=np.uint64))
+                least = [np.minimum.reduceat(c[flat], edges[:-1]).view(np.int64) for c in (codes, w.mix(codes))]
                 kin += np.stack(least, axis=1).tolist()
                 ids += [flat[a:b].astype("<u4").tobytes() for a, b in pairwise(edges.tolist())]
             yield pd.DataFrame({"ids": ids, "kin": kin}, dtype=object)
 
-    coded = docs.withColumn("_coded", encoded(F.col(text)))
-    return coded.withColumns({"ids": F.col("_coded.ids"), "kin": F.col("_coded.kin")}).drop("_coded")
+    both = new_name(docs, "_coded")
+    coded = docs.withColumn(both, encoded(F.col(text)))
+    return coded.withColumns({"ids": F.col(both)["ids"], "kin": F.col(both)["kin"]}).drop(both)
 
 
 def _tokens_of_documents(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -128,21 +130,29 @@ class Shard:
     """An inverted index of some documents, by token."""
 
     def __init__(self, texts: list[np.ndarray], rarity: np.ndarray, mean_length: float):
-        self.texts, self.n = texts, len(texts)
+        self.n = len(texts)
         sizes = np.array([len(t) for t in texts])
         every = np.concatenate(texts).astype(np.int64) << 32 | np.repeat(np.arange(self.n), sizes)
         entries, times = np.unique(every, return_counts=True)
         token, self.holder = entries >> 32, entries & 0xFFFFFFFF
         self.weight = rarity[token] * times * (K1 + 1) / (times + K1 * (1 - B + B * sizes[self.holder] / mean_length))
         self.first = np.searchsorted(token, np.arange(len(rarity) + 1))
+        by_holder = np.argsort(self.holder, kind="stable")
+        self.kinds = np.split(token[by_holder], np.cumsum(np.bincount(self.holder, minlength=self.n))[:-1])
 
     def scores(self, seed: int) -> np.ndarray:
         """BM25 score of every document for the tokens of one of them."""
-        own = pd.unique(self.texts[seed])
-        at, sizes = self.first[own], self.first[own.astype(np.int64) + 1] - self.first[own]
+        own = self.kinds[seed]
+        at, sizes = self.first[own], self.first[own + 1] - self.first[own]
         entries = np.repeat(at - np.cumsum(sizes) + sizes, sizes) + np.arange(sizes.sum())
         return np.bincount(self.holder[entries], self.weight[entries], self.n)
 
+    def keep(self, unused: np.ndarray) -> None:
+        """Takes all other documents out of the index."""
+        kept = unused[self.holder]
+        self.first = np.append(0, np.cumsum(kept))[self.first]
+        self.holder, self.weight = self.holder[kept], self.weight[kept]
+
 
 def fill_windows(shard: Shard, left: np.ndarray, window: int, last: bool) -> Iterator[list[tuple[int, int]]]:
     """Windows as lists of a document and how many of its tokens to take next.
@@ -150,7 +160,7 @@ def fill_windows(shard: Shard, left: np.ndarray, window: int, last: bool) -> Ite
     left: the tokens each document still has, brought up to date. Stops when they don't fill a
     window; if last, they fill windows whose lengths are powers of two.
     """
-    seed = None
+    seed, indexed = None, shard.n
     while (total := int(left.sum())) >= (1 if last else window):
         room = min(window, 1 << total.bit_length() - 1)
         if seed is None:
@@ -158,9 +168,12 @@ def fill_windows(shard: Shard, left: np.ndarray, window: int, last: bool) -> Ite
         if left[seed] >= room:
             taken = [(seed, room)]
         else:
+            unused = np.flatnonzero(left)
+            if len(unused) < indexed * 3 // 4:
+                shard.keep(left > 0)
+                indexed = len(unused)
             scores = shard.scores(seed)
             scores[seed] = np.inf
-            unused = np.flatnonzero(left)
             order = unused[np.argsort(-scores[unused], kind="stable")]
             upto = np.cumsum(left[order])
             cut = int(np.searchsorted(upto, room))
