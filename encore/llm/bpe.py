@@ -24,15 +24,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from encore.llm import words as w
-from encore.llm.tables import read, text_udf
+from encore.llm.tables import new_name, read, text_udf
 
 RANKS_FILE = "byte_bpe_multi_50k.tiktoken"
 #: How a text is cut into the words that are encoded one by one.
 SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 #: Words whose ids a task remembers; the memory is emptied beyond that.
-MEMORY_WORDS = 400_000
+MEMORY_WORDS = 200_000
 #: Characters whose words are laid out together.
-CHUNK_CHARS = 4_000_000
+CHUNK_CHARS = 3_000_000
 
 
 class Merges:
@@ -183,13 +183,15 @@ def encode(docs: DataFrame, ranks_path: str, text: str = "text") -> DataFrame:
 
     @text_udf("ids binary, decoded binary")
     def encoded(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
+        codec = _codec(name)
         for texts in batches:
-            codec = _codec(name)
             ids = codec.encode(texts.tolist())
             yield pd.DataFrame({"ids": ids, "decoded": [codec.decode(i) for i in ids]}, dtype=object)
+        codec.known = {}  # the process may stay idle for long
 
-    coded = docs.withColumn("_coded", encoded(F.col(text)))
-    return coded.withColumns({"ids": F.col("_coded.ids"), "decoded": F.col("_coded.decoded")}).drop("_coded")
+    both = new_name(docs, "_coded")
+    coded = docs.withColumn(both, encoded(F.col(text)))
+    return coded.withColumns({"ids": F.col(both)["ids"], "decoded": F.col(both)["decoded"]}).drop(both)
 
 
 def decode(docs: DataFrame, ranks_path: str, ids: str = "ids") -> DataFrame:

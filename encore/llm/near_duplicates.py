@@ -34,7 +34,7 @@ BANDS = 20
 BAND_REGISTERS = 4
 REGISTERS = BANDS * BAND_REGISTERS
 #: From one turn to the next a band has so many times more leaders.
-MORE_LEADERS = 4
+MORE_LEADERS = 16
 #: Candidates that agree in a lower share of registers are not compared; the share is within
 #: 0.05 of the similarity for two of three pairs.
 LEAST_AGREEMENT = 0.6

@@ -34,6 +34,8 @@ SHARD_DOCUMENTS = 1000
 K1, B = 1.2, 0.75
 #: Words whose ids a task remembers; the memory is emptied beyond that.
 MEMORY_WORDS = 1_500_000
+#: Characters that are encoded together.
+CHUNK_CHARS = 1_000_000
 
 
 class Encoder:
@@ -100,7 +102,7 @@ def encode(docs: DataFrame, tokenizer_path: str, text: str = "text") -> DataFram
     def encoded(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
         for texts in batches:
             ids, kin = [], []
-            for part in w.chunks(texts.tolist()):
+            for part in w.chunks(texts.tolist(), CHUNK_CHARS):
                 flat, edges = _encoder(name).encode(part)
                 codes = w.mix(np.arange(int(flat.max()) + 1, dtype=np.uint64))
                 least = [np.minimum.reduceat(c[flat], edges[:-1]).view(np.int64) for c in (codes, w.mix(codes))]

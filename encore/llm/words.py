@@ -13,7 +13,7 @@ from functools import lru_cache
 
 import numpy as np
 
-CHUNK_BYTES = 1 << 20
+CHUNK_BYTES = 1 << 18
 _RADIX = 0x9E3779B97F4A7C17 | 3
 _WHITE = [0x20, *range(0x09, 0x0E)]
 
