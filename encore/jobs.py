@@ -496,7 +496,7 @@ def stream_quarantine_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     wh, ckpt = _stream_paths(spark, "stream-quarantine")
     return streams.stream_quarantine_lines(
         spark, data_dir, read_table(spark, data_dir, "json_paths"), wh, ckpt
-    )
+    ).withColumn("line_no", F.col("line_no").cast("int"))
 
 
 def stream_session_activity(spark: SparkSession, data_dir: str) -> DataFrame:
