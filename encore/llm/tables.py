@@ -11,6 +11,7 @@ from encore.session import shared_work_dir
 
 BATCH_ROWS = 1000
 BATCH_BYTES = 16 << 20
+SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 
 def read(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -38,11 +39,17 @@ def stored(df: DataFrame) -> DataFrame:
     """The rows, written once to the shared folder in spark.checkpoint.dir and read from there.
 
     Cuts the lineage, so lost executors cost no earlier work, and lets later joins know the
-    size. A session that names no folder raises an error.
+    size. The write's shuffle files go once it is done. A session that names no folder raises an
+    error.
     """
     spark = df.sparkSession
     path = f"{shared_work_dir(spark)}/rows-{uuid.uuid4()}"
-    df.write.parquet(path)
+    before = spark.conf.get(SHUFFLE_CLEANUP, "false")
+    spark.conf.set(SHUFFLE_CLEANUP, "true")
+    try:
+        df.write.parquet(path)
+    finally:
+        spark.conf.set(SHUFFLE_CLEANUP, before)
     return spark.read.schema(df.schema).parquet(path)
 
 

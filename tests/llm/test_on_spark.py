@@ -85,7 +85,7 @@ def test_rare_word_sequences_count_in_a_large_corpus(spark, monkeypatch):
     draw = np.random.default_rng(5)
     texts = [" ".join(f"w{x}" for x in draw.zipf(1.3, 400) % 5000) for _ in range(300)]
     rows = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string").repartition(6)
-    got = {r.doc_id: r.score for r in lm.score_texts(rows, F.col("doc_id") >= 20).collect()}
+    got = {r.doc_id: r for r in lm.score_texts(rows, F.col("doc_id") >= 20).collect()}
     grams, after = Counter(), defaultdict(Counter)
     for text in texts[20:]:
         own = (*text.split(), None)
@@ -97,13 +97,19 @@ def test_rare_word_sequences_count_in_a_large_corpus(spark, monkeypatch):
     new = once / (total + 1)
     for i in (0, 7, 19, 20, 299):
         own, expected = (*texts[i].split(), None), 0.0
+        base = sum(math.log10((grams[word] + 1) / (total + len(grams) + 1)) for word in own)
         for k, word in enumerate(own):
             chance = grams[word] / total * (1 - new) if grams[word] else new
-            for n in range(1, min(k, 2) + 1):
-                if seen := after.get(own[k - n : k]):
-                    chance = (max(seen[word] - 0.75, 0) + 0.75 * len(seen) * chance) / seen.total()
+            for n, (factor, power) in zip(range(1, k + 1), lm.BACK_OFF, strict=False):
+                seen = after.get(own[k - n : k], Counter())
+                shorter = factor * max(seen.total(), 1) ** power
+                chance = (seen[word] + shorter * chance) / (seen.total() + shorter)
             expected += math.log10(chance)
-        assert got[i] == pytest.approx(expected, abs=1e-6)
+        assert got[i].base_score == pytest.approx(base)
+        assert got[i].n_known == sum(grams[word] > 0 for word in own)
+        # a quantised probability is off by a sixteenth of a power of two at most
+        assert abs(got[i].score - expected) < len(own) * math.log10(2) / 16
+        assert got[i].score == pytest.approx(expected, rel=0.005)
 
 
 def test_clashing_names_and_empty_tables(spark, docs):
