@@ -76,31 +76,42 @@ def gap_sessions(
 def value_runs(
     df: DataFrame, key: str, ts: str, value: str, bucket_ms: int = DAY_MS
 ) -> DataFrame:
-    """Periods of unchanged ``value`` per key in (ts, value) order.
+    """Periods of unchanged ``value`` per key in ts order.
 
     Returns (key, value, valid_from, valid_to): valid_to is the next period's
-    first ts, NULL for the last period. Repeated rows change nothing; rows
-    with NULL ts or value must be filtered by the caller.
+    first ts, NULL for the last period. Repeated rows change nothing. Of two
+    values at one ts, the one that holds already comes first, so only the other
+    starts a period there. Rows with NULL ts or value must be filtered by the
+    caller.
     """
-    points = df.select(key, ts, value).distinct()
+    points = df.groupBy(key, ts).agg(F.sort_array(F.collect_set(value)).alias("_all"))
     points = points.withColumn("_bucket", F.floor(F.col(ts) / F.lit(bucket_ms)))
-    local = Window.partitionBy(key, "_bucket").orderBy(ts, value)
-    points = points.withColumn("_prev", F.lag(value).over(local)).withColumn(
-        "_next", F.lead(value).over(local)
-    )
-    # Keep local change points and each bucket's last row; between two kept
+    local = Window.partitionBy(key, "_bucket").orderBy(ts)
+    points = points.withColumn("_prev", F.lag("_all").over(local)).withColumn("_next", F.lead("_all").over(local))
+    # Keep local change points, ties and each bucket's last row; between two kept
     # rows of a bucket the value equals the earlier kept row's value.
+    tied = F.size("_all") > 1
     kept = points.where(
-        F.col("_prev").isNull() | (F.col("_prev") != F.col(value)) | F.col("_next").isNull()
-    ).select(key, ts, value)
-    chain = Window.partitionBy(key).orderBy(ts, value)
-    starts = kept.withColumn("_prev", F.lag(value).over(chain)).where(
+        F.col("_prev").isNull() | (F.col("_prev") != F.col("_all")) | tied | F.col("_next").isNull()
+    ).select(key, ts, "_all")
+    chain = Window.partitionBy(key).orderBy(ts)
+    before = chain.rowsBetween(Window.unboundedPreceding, -1)
+    kept = kept.withColumn("_at", F.row_number().over(chain))
+    sure = F.last(F.when(~tied, F.struct(F.col("_at").alias("at"), F.col("_all")[0].alias("value"))), ignorenulls=True)
+    # Each tie since the last single value has switched to the other value.
+    first, last = F.col("_all")[0], F.element_at("_all", -1)
+    kept = kept.withColumn("_sure", sure.over(before))
+    switched = (F.col("_at") - F.coalesce("_sure.at", F.lit(0)) - 1) % 2 == 1
+    from_last = F.coalesce(F.col("_sure.value") == last, F.lit(False))
+    holds = F.when(from_last != switched, last).otherwise(first)
+    rows = kept.select(key, ts, F.posexplode(F.concat(F.array(holds), F.array_remove("_all", holds))).alias("_turn", value))
+    order = Window.partitionBy(key).orderBy(ts, "_turn")
+    starts = rows.withColumn("_prev", F.lag(value).over(order)).where(
         F.col("_prev").isNull() | (F.col("_prev") != F.col(value))
     )
-    periods = Window.partitionBy(key).orderBy(ts, value)
     return starts.select(
         key,
         value,
         F.col(ts).alias("valid_from"),
-        F.lead(ts).over(periods).alias("valid_to"),
+        F.lead(ts).over(order).alias("valid_to"),
     )

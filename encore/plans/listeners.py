@@ -97,7 +97,8 @@ def user_level_history(events: DataFrame) -> DataFrame:
 def monthly_upgrades(events: DataFrame) -> DataFrame:
     """Upgrades (free -> paid) and downgrades (paid -> free) per UTC month."""
     periods = user_level_history(events)
-    prev = F.lag("level").over(Window.partitionBy("user_id").orderBy("valid_from"))
+    order = Window.partitionBy("user_id").orderBy("valid_from", F.col("valid_to").asc_nulls_last())
+    prev = F.lag("level").over(order)
     changes = periods.withColumn("prev_level", prev)
     up = (F.col("level") == "paid") & (F.col("prev_level") == "free")
     down = (F.col("level") == "free") & (F.col("prev_level") == "paid")
@@ -326,17 +327,28 @@ GROUP BY user_id, sid
 
 USER_LEVEL_HISTORY_SQL = f"""
 SELECT user_id, level, ts AS valid_from,
-       lead(ts) OVER (PARTITION BY user_id ORDER BY ts, level) AS valid_to
-FROM (SELECT *, lag(level) OVER (PARTITION BY user_id ORDER BY ts, level) AS prev
-      FROM (SELECT DISTINCT user_id, ts, level FROM play_log
-            WHERE {_LISTENER} AND ts IS NOT NULL AND level IS NOT NULL))
+       lead(ts) OVER (PARTITION BY user_id ORDER BY ts, turn) AS valid_to
+FROM (SELECT *, lag(level) OVER (PARTITION BY user_id ORDER BY ts, turn) AS prev
+      FROM (SELECT user_id, ts, level,
+                   -- levels at one ts: the one that holds already comes first
+                   CASE WHEN lo = hi THEN 0
+                        WHEN (coalesce(sure = hi, false) <> (ties % 2 = 1)) = (level = hi) THEN 0 ELSE 1 END AS turn
+            FROM (SELECT *, count(*) OVER (PARTITION BY user_id, singles ORDER BY ts
+                                           ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)
+                            - CASE WHEN singles > 0 THEN 1 ELSE 0 END AS ties,
+                         first_value(lo) OVER (PARTITION BY user_id, singles ORDER BY ts) AS first_lo,
+                         CASE WHEN singles > 0 THEN first_lo END AS sure
+                  FROM (SELECT *, count(*) FILTER (WHERE lo = hi) OVER (PARTITION BY user_id ORDER BY ts) AS singles
+                        FROM (SELECT user_id, ts, min(level) AS lo, max(level) AS hi FROM play_log
+                              WHERE {_LISTENER} AND ts IS NOT NULL AND level IS NOT NULL GROUP BY ALL)))
+            JOIN (SELECT DISTINCT user_id, ts, level FROM play_log WHERE level IS NOT NULL) USING (user_id, ts)))
 WHERE prev IS NULL OR prev <> level
 """
 
 MONTHLY_UPGRADES_SQL = f"""
 WITH periods AS ({USER_LEVEL_HISTORY_SQL}),
 changes AS (
-  SELECT *, lag(level) OVER (PARTITION BY user_id ORDER BY valid_from) AS prev FROM periods)
+  SELECT *, lag(level) OVER (PARTITION BY user_id ORDER BY valid_from, valid_to NULLS LAST) AS prev FROM periods)
 SELECT CAST(year(make_timestamp(valid_from * 1000)) AS INTEGER) AS year,
        CAST(month(make_timestamp(valid_from * 1000)) AS INTEGER) AS month,
        count(*) FILTER (WHERE level = 'paid' AND prev = 'free') AS upgrades,

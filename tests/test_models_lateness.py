@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import random
 from collections import defaultdict
 
 import pytest
@@ -58,3 +59,23 @@ def test_models_run_after_observed_loads(spark, job):
     data = sf_dir("sf0.001")
     jobs.load_events_quarantine(spark, data).count()
     getattr(jobs, job)(spark, data).write.format("noop").mode("overwrite").save()
+
+
+def test_churn_scores_do_not_know_their_own_outcome(spark):
+    # Made-up listeners who cancel at random: a model that had seen the outcomes would rank them better than chance.
+    draw, day = random.Random(8), 86_400_000
+    pages = models.SIGNAL_PAGES[:15]
+    rows = []
+    for u in range(160):
+        rows += [(str(u), draw.randrange(60 * day), draw.choice(pages), 1) for _ in range(12)]
+        if u % 2:
+            rows.append((str(u), 95 * day, "Cancellation Confirmation", 2))
+    rows.append(("0", 100 * day, "Home", 3))
+    events = spark.createDataFrame(rows, "user_id string, ts long, page string, session_id long")
+    got = models.churn_model(events).collect()
+    assert len(got) == 160 and all(r.p_churn is not None for r in got)
+    gone, stayed = ([r.p_churn for r in got if r.churned == c] for c in (1.0, 0.0))
+    better = sum(a > b for a in gone for b in stayed) / (len(gone) * len(stayed))
+    assert len(gone) == 80 and 0.3 < better < 0.67
+    alone = models.churn_model(events.where("user_id = '0'")).collect()
+    assert [r.p_churn for r in alone] == [None]

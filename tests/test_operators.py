@@ -110,3 +110,24 @@ def test_orphan_and_duplicate_keys(spark):
     assert orphans == {("b", 2), ("", 1)}
     dups = {(r.key_value, r.row_count) for r in duplicate_keys(parent, "id").collect()}
     assert dups == {("c", 2)}
+
+
+def test_value_runs_put_the_running_value_first_among_ties(spark):
+    draw = random.Random(4)
+    rows = [(k, ts, level) for k in range(30) for ts in range(25) for level in draw.choice([("free",), ("paid",), ("free", "paid")])]
+    df = spark.createDataFrame(rows, "k int, ts long, level string")
+    got = sorted((r.k, r.valid_from, r.level, r.valid_to) for r in value_runs(df, "k", "ts", "level", bucket_ms=7).collect())
+    expected = []
+    for k in range(30):
+        running, starts = None, []
+        for ts in range(25):
+            levels = sorted({level for key, at, level in rows if (key, at) == (k, ts)}, key=lambda level: (level != running, level))
+            for level in levels:
+                if level != running:
+                    starts.append((ts, level))
+                running = level
+        ends = [ts for ts, _ in starts[1:]] + [None]
+        expected += [(k, ts, level, end) for (ts, level), end in zip(starts, ends, strict=True)]
+    assert got == sorted(expected, key=lambda r: r[:3])
+    later = [r[:2] for r in got if r[1] > 0]
+    assert len(later) == len(set(later))

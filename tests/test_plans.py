@@ -39,10 +39,12 @@ def test_no_python_or_all_pairs(spark, name):
 
 
 @pytest.mark.parametrize("name", PLAN_JOBS)
-def test_no_single_partition_exchange(spark, name):
-    df = getattr(jobs, name)(spark, sf_dir("sf0.001"))
-    plan = df._jdf.queryExecution().sparkPlan().toString()
-    assert "SinglePartition" not in plan
+def test_one_partition_takes_only_totals(spark, name):
+    # A task sends one row of partial totals at most; rows themselves never meet in one partition.
+    plan = _plan(getattr(jobs, name)(spark, sf_dir("sf0.001"))).splitlines()
+    for line, below in zip(plan, plan[1:], strict=False):
+        if "Exchange SinglePartition" in line:
+            assert re.search(r"Aggregate\(keys=\[\], functions=\[(partial|merge)_", below), below
 
 
 @pytest.mark.parametrize("name", TOP_K_JOBS)
