@@ -8,17 +8,17 @@ in a band of registers are candidates; pairs whose shingle sets are alike enough
 sets ignore how often a shingle occurs, a second signature weighs all of them the same, and texts
 are candidates if they agree in a band of either.
 
-Pairs within a band are not listed. Each turn compares a band's members with some leaders, only
-where the two aren't known to belong together. The first turn has the same order of leaders in
-all bands, which joins most of a group at once. Later turns draw more and more leaders for each band
-that still holds texts of several groups, until every member has led, so texts that share a
-band have been compared or joined in the end.
+Pairs within a band are not listed. The member that meets most texts in all of its bands leads a band,
+so similar texts have few leaders, from the middle of their group. Every member is compared with its
+leaders. Texts that differ from a leader in few shingles are then linked through it; any other two
+that are alike must share some of the shingles in which they differ from their leader, the rarest
+ones among them. Only texts that meet in one of these are compared, so large groups made from one
+template need no comparison of all their members, and no link is lost.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
-from itertools import count
 
 import numpy as np
 import pandas as pd
@@ -33,8 +33,8 @@ SIMILARITY = 0.8
 BANDS = 20
 BAND_REGISTERS = 4
 REGISTERS = BANDS * BAND_REGISTERS
-#: From one turn to the next a band has so many times more leaders.
-MORE_LEADERS = 16
+#: Shingles are counted in so many cells to tell rare ones; those that share a cell count together.
+CELLS = 1 << 21
 #: Candidates that agree in a lower share of registers are not compared; the share is within
 #: 0.05 of the similarity for two of three pairs.
 LEAST_AGREEMENT = 0.6
@@ -113,6 +113,22 @@ def similarity(a: bytes, b: bytes) -> float:
     return same / max(len(both) - same, 1)
 
 
+def difference(shingles: bytes, leader: bytes, key: int) -> bytes:
+    """Shingles that only one of two sets holds, with codes that hold for this leader alone."""
+    both = np.concatenate([np.frombuffer(x, "<u4") for x in (shingles, leader)])
+    both.sort(kind="stable")
+    edge = np.concatenate([[True], both[1:] != both[:-1], [True]])
+    return (both[edge[1:] & edge[:-1]] ^ np.uint32(key & 0xFFFFFFFF)).astype("<u4").tobytes()
+
+
+def rarest(codes: bytes, size: int, counts: np.ndarray) -> np.ndarray:
+    """The rarest codes in which a set of a given size differs from its leader, rarest first: a set
+    that is alike, but not through the leader, shares one of them."""
+    own = np.frombuffer(codes, "<u4")
+    most = int((1 - SIMILARITY) / SIMILARITY * size + 1e-6) + 1
+    return own[np.lexsort((own, counts[own % CELLS]))[:most]].astype(np.int64)
+
+
 def agreement(left: pd.Series, right: pd.Series) -> np.ndarray:
     """Share of registers in which each two signatures agree, with weighted or with equal shingles,
     whichever is more."""
@@ -177,8 +193,8 @@ def similar_texts(docs: DataFrame, text: str = "text") -> DataFrame:
         for start in (1, 2 * REGISTERS + 1)
     )
     bands = signs.select("id", F.explode(F.array_union(weighted, plain)).alias("band"))
-    bands = stored(bands.join(stored(bands.groupBy("band").count().filter("count > 1").select("band")), "band"))
-    near = stored(bands.select("id").distinct())
+    bands = stored(bands.join(stored(bands.groupBy("band").count().filter("count > 1")), "band"))
+    near = stored(bands.groupBy("id").agg(F.sum("count").alias("met")))
     signs = stored(signs.join(near, "id", "left_semi"))
     sets = stored(
         # texts and ids both grow with the corpus: neither side is broadcast at any size
@@ -192,43 +208,80 @@ def similar_texts(docs: DataFrame, text: str = "text") -> DataFrame:
             pairs = pairs.join(table.select(F.col("id").alias(side), F.col(column).alias(f"of_{side}")), side)
         return pairs
 
-    labels = near.select("id", F.col("id").alias("label"))
-    tried, share = None, 0.0
-    for turn in count():
-        own = bands.join(labels, "id")
-        if not turn:  # one leader for each text does for most of them
-            rank = F.xxhash64("id", F.lit(0))
-            leaders = stored(own.groupBy("band").agg(F.min_by(F.struct("id", "label"), rank).alias("leader")))
-            least = F.min_by("leader", F.xxhash64("leader.id", F.lit(0)))
-            members = own.join(leaders, "band").groupBy("id", "label").agg(least.alias("leader"))
-        else:
-            # bands that hold several groups, and how many texts
-            open_ = own.groupBy("band").agg(F.count("*").alias("size"), F.min("label").alias("l"), F.max("label").alias("m"))
-            open_ = stored(open_.filter("l != m").select("band", "size"))
-            most = open_.agg(F.max("size")).first()[0]
-            if most is None or share >= most:
-                break
-            before, share = share, MORE_LEADERS ** (turn - 1)
-            place = F.pmod(F.xxhash64("id", "band"), F.lit(1 << 40)) / (1 << 40) * F.col("size")
-            own = stored(own.join(open_, "band"))
-            # stored, so that Spark can split a band that many texts share when they meet its leaders
-            leaders = stored(own.filter((place >= before) & (place < share)).select("band", F.struct("id", "label").alias("leader")))
-            members = own.join(leaders, "band")
-        members = members.filter("label != leader.label")
-        pairs = members.select(
-            F.least("id", "leader.id").alias("a"), F.greatest("id", "leader.id").alias("b"),
-            F.least("label", "leader.label").alias("x"), F.greatest("label", "leader.label").alias("y"),
-        ).distinct()
-        if tried is not None:
-            pairs = pairs.join(tried, ["a", "b"], "left_anti")
-        pairs = stored(both(pairs, signs, "signature").filter(close("of_a", "of_b")).select("a", "b", "x", "y"))
+    def joined(labels: DataFrame, pairs: DataFrame) -> DataFrame:
+        """labels after the texts a and b of those pairs that have different ones were compared."""
+        for side, label in ("a", "x"), ("b", "y"):
+            pairs = pairs.join(labels.select(F.col("id").alias(side), F.col("label").alias(label)), side)
+        pairs = stored(both(pairs.filter("x != y"), signs, "signature").filter(close("of_a", "of_b")).select("a", "b", "x", "y"))
         found = both(pairs, sets, "shingles").filter(alike("of_a", "of_b"))
-        joined = components(found.select(F.col("x").alias("a"), F.col("y").alias("b")))
-        joined = joined.select(F.col("id").alias("label"), F.col("label").alias("to"))
-        labels = stored(labels.join(joined, "label", "left").select("id", F.coalesce("to", "label").alias("label")))
-        pairs = pairs.select("a", "b")
-        tried = pairs if tried is None else tried.union(pairs)
-    return labels
+        moved = components(found.select(F.col("x").alias("a"), F.col("y").alias("b")))
+        moved = moved.select(F.col("id").alias("label"), F.col("label").alias("to"))
+        return stored(labels.join(moved, "label", "left").select("id", F.coalesce("to", "label").alias("label")))
+
+    # who meets most texts in its bands is nearest to the middle of a group
+    ranked = bands.select("band", "id").join(near, "id")
+    leaders = ranked.groupBy("band").agg(F.max(F.struct("met", "id")).alias("leader"))
+    led = stored(bands.join(leaders, "band").filter("id != leader.id").select("id", "leader").distinct())
+    first = led.groupBy("id").agg(F.max("leader").alias("leader"))
+    labels = near.select("id", F.col("id").alias("label"))
+    for pairs in (first, led):  # one leader for each text joins most of them
+        labels = joined(labels, pairs.select(F.col("id").alias("a"), F.col("leader.id").alias("b")))
+    members = _of_several_labels(led.select("id", F.col("leader.id").alias("leader")).join(labels, "id"), "leader")
+    return joined(labels, _sharing_differences(members, sets))
+
+
+def _of_several_labels(members: DataFrame, key: str) -> DataFrame:
+    """The members of those keys that have members with different labels."""
+    several = members.groupBy(key).agg(F.min("label").alias("_l"), F.max("label").alias("_m")).filter("_l != _m")
+    return members.join(several.select(key), key)
+
+
+def _sharing_differences(members: DataFrame, sets: DataFrame) -> DataFrame:
+    """Pairs a, b of texts with different labels that can be alike though one of them isn't like
+    their common leader; members has id, leader and label.
+
+    Two sets of n shingles together are alike if they differ in at most (1 - s) / (1 + s) * n. They
+    differ in what either has not in common with the leader, less twice what these differences share.
+    From the first shared one on, enough of them must be left in both.
+    """
+
+    @text_udf("binary")
+    def differing(own: pd.Series, leader: pd.Series, key: pd.Series) -> pd.Series:
+        return pd.Series([difference(*x) for x in zip(own, leader, key, strict=True)], dtype=object)
+
+    def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            cells, n = np.unique(np.frombuffer(b"".join(batch["codes"]), "<u4") % CELLS, return_counts=True)
+            yield pd.DataFrame({"cell": cells.astype(np.int64), "n": n})
+
+    size = (F.length("shingles") / 4).cast("int").alias("size")
+    of_leader = sets.select(F.col("id").alias("leader"), F.col("shingles").alias("of_leader"))
+    codes = differing("shingles", "of_leader", F.xxhash64("leader")).alias("codes")
+    members = stored(members.join(sets, "id").join(of_leader, "leader").select("id", "label", "leader", size, codes))
+
+    cells = members.select("codes").mapInPandas(count, "cell long, n long").groupBy("cell").agg(F.sum("n").alias("n"))
+    often = cells.filter("n > 1").toArrow()  # at most CELLS rows
+    counts = np.ones(CELLS, np.int64)
+    counts[often["cell"].to_numpy()] = often["n"].to_numpy()
+    shared = members.sparkSession.sparkContext.broadcast(counts)
+
+    @text_udf("array<long>")
+    def rare(codes: pd.Series, sizes: pd.Series) -> pd.Series:
+        return pd.Series([rarest(x, n, shared.value) for x, n in zip(codes, sizes, strict=True)], dtype=object)
+
+    differs = (F.length("codes") / 4).cast("int").alias("differs")
+    places = members.select("id", "label", "leader", "size", differs, F.posexplode(rare("codes", "size")).alias("place", "code"))
+    left = (F.col("differs") - F.col("place")).alias("left")
+    places = stored(places.select(F.xxhash64("leader", "code").alias("code"), "id", "label", "size", "differs", left))
+    places = stored(_of_several_labels(places, "code"))
+    # most texts of a code often have one label: these need not meet each other
+    main = places.groupBy("code").agg(F.min_by("label", F.xxhash64("id")).alias("main"))
+    others = stored(places.join(main, "code").filter("label != main").drop("main"))
+    x, y = places.alias("x"), others.alias("y")
+    apart = (1 - SIMILARITY) / (1 + SIMILARITY) * (F.col("x.size") + F.col("y.size"))
+    enough = 2 * F.least("x.left", "y.left") >= F.col("x.differs") + F.col("y.differs") - apart - 1e-6
+    met = x.join(y, (F.col("x.code") == F.col("y.code")) & (F.col("x.label") != F.col("y.label")) & enough)
+    return met.select(F.least("x.id", "y.id").alias("a"), F.greatest("x.id", "y.id").alias("b")).distinct()
 
 
 def duplicate_classes(docs: DataFrame, text: str = "text") -> DataFrame:

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import random
 import re
 from collections import Counter, defaultdict
 
@@ -45,3 +46,36 @@ def test_classes_equal_those_of_all_pairs(spark):
             holders[s].append(i)
     got = {r.doc_id: r.class_id for r in near_duplicates.document_classes(spark, data).collect()}
     assert got == {i: first(i) for i in texts}
+
+
+def test_texts_of_one_template_are_not_all_compared(spark, monkeypatch):
+    # made-up texts: one template with three other words in each, and a closer variant of every tenth
+    draw = random.Random(5)
+    template = [f"word{k}" for k in range(150)]
+
+    def varied(words, name, changes):
+        return [f"{name}x{k}" if k in changes else word for k, word in enumerate(words)]
+
+    texts = [varied(template, f"own{i}", draw.sample(range(150), 3)) for i in range(300)]
+    texts += [varied(texts[i], f"late{i}", [draw.randrange(5, 145)]) for i in range(0, 300, 10)]
+    rows = [(i, " ".join(words)) for i, words in enumerate(texts)]
+    compared, stored = [], near_duplicates.stored
+
+    def counting(df):
+        out = stored(df)
+        if out.columns == ["a", "b", "x", "y"]:
+            compared.append(out.count())
+        return out
+
+    monkeypatch.setattr(near_duplicates, "stored", counting)
+    got = {r.doc_id: r.class_id for r in near_duplicates.duplicate_classes(spark.createDataFrame(rows, "doc_id long, text string")).collect()}
+
+    sets = [_shingles(text) for _, text in rows]
+    want = list(range(len(rows)))
+    for i in range(len(rows)):
+        for j in range(i):
+            if want[i] != want[j] and len(sets[i] & sets[j]) >= near_duplicates.SIMILARITY * len(sets[i] | sets[j]):
+                low, high = sorted((want[i], want[j]))
+                want = [low if c == high else c for c in want]
+    assert got == dict(enumerate(want))
+    assert 30 <= sum(compared) < len(rows) ** 2 / 8
