@@ -111,6 +111,19 @@ def test_one_listener_leaves_other_files_alone(spark, loaded):
     assert reopened.obsolete  # written by another session, so not deleted here
 
 
+def test_no_task_holds_the_places_of_all_erased_rows(loaded, monkeypatch):
+    plans, write = [], Warehouse.write_batch
+
+    def planned(wh, name, df, *args, **kwargs):
+        plans.append(df._jdf.queryExecution().executedPlan().toString())
+        return write(wh, name, df, *args, **kwargs)
+
+    monkeypatch.setattr(Warehouse, "write_batch", planned)
+    erasure.forget_listeners(loaded)
+    joins = [line for plan in plans for line in plan.splitlines() if "LeftAnti" in line]
+    assert joins and not [line for line in joins if "Broadcast" in line]
+
+
 def test_a_retracted_delivery_was_never_loaded(spark, nightly):
     lines, paths, docs = nightly
     wh = _warehouse(spark)
