@@ -53,6 +53,25 @@ def test_shared_runs_of_a_large_host_go(spark):
     assert pages.extract_text(table.limit(0)).count() == 0
 
 
+def test_articles_lose_what_the_template_puts_into_them(spark):
+    draw = random.Random(5)
+    notice, lead, quote = (" ".join(_words(draw, 12)) for _ in range(3))
+    own = {k: " ".join(_words(draw, 20)) for k in range(30)}
+    html, text = {}, {}
+    for k, x in own.items():
+        # most articles hold the notice; the lead of the first is a teaser on all pages and in some lists
+        begin = f"{lead} " if k < 5 else ""
+        end = f" {quote}" if k > 9 else ""
+        inside = f"<div>{notice}</div>" if k < 20 else ""
+        foot = f"<footer>{notice}</footer>" if k >= 20 else ""
+        html[k] = f"<aside>{lead}</aside><article><p>{begin}{x}</p>{inside}<p>{end}</p></article>{foot}"
+        text[k] = f"{begin}{x}{end}"
+    rows = [(k, "http://a.org/x", x) for k, x in html.items()]
+    rows += [(100, "http://b.org", html[0]), (101, "http://a.org", f"<main>{notice}</main>")]
+    got = {r.page_id: r.text for r in pages.extract_text(spark.createDataFrame(rows, "page_id long, url string, html string")).collect()}
+    assert got == text | {100: f"{lead} {own[0]} {notice}", 101: notice}
+
+
 def test_lines_of_numbers_stay_and_short_phrases_go(spark):
     draw = random.Random(4)
 
