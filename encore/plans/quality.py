staging_profile: count each value once, in narrow rows

Symptom: tasks hold so much while counting distinct values that they spill to disk on large logs.
Evidence: on 2 million events a task held up to 268 MB: each distinct value sat in a row as wide as the table and all its counters.
Fix: events become (column, value) pairs, equal pairs are counted first, and all four figures of a column come from those counts.
Effect: at 1 GB of input CPU 1096 -> 344 s, shuffle 0.37 -> 0.60 GB, spill 0.64 -> 0.00 GB, read 0.52 -> 0.52 GB, longest task 68 -> 24 s, peak JVM execution memory of a task 953 -> 403 MB; at 6 GB of input CPU 4218 -> 1526 s, shuffle 2.25 -> 3.65 GB, spill 3.99 -> 0.00 GB, read 3.10 -> 3.10 GB, longest task 97 -> 41 s, peak JVM execution memory of a task 3020 -> 705 MB; with hot keys, at 1 GB of input CPU 1094 -> 346 s, shuffle 0.38 -> 0.61 GB, spill 0.65 -> 0.00 GB, read 0.51 -> 0.51 GB, longest task 70 -> 25 s, peak JVM execution memory of a task 953 -> 403 MB.

@@ -16,26 +16,32 @@ from encore.sources import json_load
 
 
 def staging_profile(events: DataFrame) -> DataFrame:
-    """Per staging-event column: NULLs, empty strings, distinct values, longest UTF-8 value."""
-    aggs, rows = [], []
-    for i, field in enumerate(STAGING_EVENTS.schema.fields):
-        c = F.col(field.name)
-        is_text = isinstance(field.dataType, T.StringType)
-        aggs += [
-            F.count_if(c.isNull()).alias(f"n{i}"),
-            (F.count_if(c == "") if is_text else F.lit(0).cast("bigint")).alias(f"e{i}"),
-            F.countDistinct(c).alias(f"d{i}"),
-            (F.max(utf8_bytes(c)) if is_text else F.lit(None).cast("int")).alias(f"b{i}"),
-        ]
-        rows.append(f"'{field.name}', n{i}, e{i}, d{i}, b{i}")
+    """Per staging-event column: NULLs, empty strings, distinct values, longest UTF-8 value.
+
+    Rows are turned into (column, value) pairs and equal pairs counted first, so a task
+    holds each value once and by itself, not in a row as wide as the table.
+    """
+    texts, rows = [], []
+    for field in STAGING_EVENTS.schema.fields:
+        c, name = F.col(field.name), field.name
+        # -0.0 and 0.0 are one value, but two texts
+        texts.append((c + F.lit(0.0) if isinstance(field.dataType, T.DoubleType) else c).cast("string").alias(name))
+        max_bytes = f"{name}_bytes" if isinstance(field.dataType, T.StringType) else "CAST(NULL AS INT)"
+        rows.append(f"'{name}', {name}_nulls, {name}_empty, {name}_distinct, {max_bytes}")
+    pairs = events.select(*texts).unpivot([], STAGING_EVENTS.columns, "column_name", "value")
+    values = pairs.groupBy("column_name", "value").agg(F.count(F.lit(1)).alias("n"))
+    profile = values.groupBy().pivot("column_name", STAGING_EVENTS.columns).agg(
+        F.sum(F.when(F.col("value").isNull(), F.col("n"))).alias("nulls"),
+        F.sum(F.when(F.col("value") == "", F.col("n"))).alias("empty"),
+        F.count("value").alias("distinct"),
+        F.max(utf8_bytes("value")).alias("bytes"),
+    )
     stacked = ", ".join(rows)
-    return events.agg(*aggs).selectExpr(
+    return profile.selectExpr(
         f"stack({len(rows)}, {stacked}) AS (column_name, null_count, empty_count, distinct_count, max_bytes)"
     ).select(
         "column_name",
-        F.col("null_count").cast("bigint"),
-        F.col("empty_count").cast("bigint"),
-        F.col("distinct_count").cast("bigint"),
+        *[F.coalesce(c, F.lit(0)).cast("bigint").alias(c) for c in ("null_count", "empty_count", "distinct_count")],
         F.col("max_bytes").cast("int"),
     )
 

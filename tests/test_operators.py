@@ -8,8 +8,9 @@ from pyspark.sql import functions as F
 
 from encore.operators.identity import with_dense_identity, with_identity
 from encore.operators.sessions import gap_sessions, value_runs
-from encore.plans import pipeline
+from encore.plans import pipeline, quality
 from encore.plans.warehouse import Warehouse
+from encore.schemas import STAGING_EVENTS
 
 from . import golden
 
@@ -131,3 +132,17 @@ def test_value_runs_put_the_running_value_first_among_ties(spark):
     assert got == sorted(expected, key=lambda r: r[:3])
     later = [r[:2] for r in got if r[1] > 0]
     assert len(later) == len(set(later))
+
+
+def test_profile_of_odd_values(spark):
+    schema = STAGING_EVENTS.schema
+    values = [(None, None, ""), (0.0, 1, "é"), (-0.0, 1, "é"), (float("nan"), 10, "E"), (float("nan"), None, None), (0.1, 2, "null")]
+    rows = [{"length": length, "ts": ts, "song": song} for length, ts, song in values]
+    full = [tuple(r.get(c) for c in schema.names) for r in rows]
+    got = {r.column_name: tuple(r)[1:] for r in quality.staging_profile(spark.createDataFrame(full, schema)).collect()}
+    assert got.pop("length") == (1, 0, 3, None)
+    assert got.pop("ts") == (2, 0, 3, None)
+    assert got.pop("song") == (1, 1, 4, 4)
+    assert len(got) == 15 and set(got.values()) == {(6, 0, 0, None)}
+    empty = quality.staging_profile(spark.createDataFrame([], schema)).collect()
+    assert [tuple(r) for r in empty] == [(c, 0, 0, 0, None) for c in schema.names]

@@ -73,3 +73,10 @@ def test_scan_reads_only_needed_columns(spark, name, columns):
 def test_page_filter_reaches_scan(spark):
     plan = _plan(jobs.fact_songplays(spark, sf_dir("sf0.001")))
     assert "PushedFilters: [IsNotNull(page), EqualTo(page,NextSong)" in plan
+
+
+def test_profile_counts_each_value_by_itself(spark):
+    # A grouped row holds a column's name and one value, not a place for each column.
+    plan = _plan(jobs.staging_profile(spark, sf_dir("sf0.001")))
+    grouped = {len(keys.split(", ")) for keys in re.findall(r"HashAggregate\(keys=\[([^\]]+)\]", plan)}
+    assert grouped == {1, 2}
