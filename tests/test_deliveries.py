@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 import uuid
+from collections import Counter
+from datetime import date
 
 import pytest
 from pyspark.sql import functions as F
@@ -74,6 +76,26 @@ def test_keys_repeated_by_a_delivery(spark, nightly):
     assert seen
 
 
+def test_key_checks_leave_stored_star_rows_alone(spark, nightly, monkeypatch):
+    lines, paths, docs = nightly
+    wh = _warehouse(spark)
+    read, build, names = Warehouse.read, star.dim_songs, []
+    monkeypatch.setattr(Warehouse, "read", lambda wh, name: names.append(name) or read(wh, name))
+    # a builder that forgets the songs: each song played is missing
+    monkeypatch.setattr(star, "dim_songs", lambda songs: build(songs).where("song_id IS NULL"))
+    first = deliveries.append_delivery(wh, lines, paths, docs, date(2019, 1, 1), buckets=3)
+    played = Counter(r.song_id for r in read(wh, "songplays").collect())
+    assert played and {(r.table_name, r.key_value): r.row_count for r in first.where("finding = 'missing'").collect()} == {
+        ("songs", song): n for song, n in played.items()
+    }
+    monkeypatch.setattr(star, "dim_songs", build)
+    deliveries.append_delivery(wh, lines, paths, docs, date(2019, 1, 2), buckets=3)
+    monkeypatch.setattr(star, "dim_songs", lambda songs: build(songs).where("song_id IS NULL"))
+    third = deliveries.append_delivery(wh, lines, paths, docs, date(2019, 1, 3), buckets=3)
+    assert third.where("finding = 'missing'").count() == 0  # the second delivery brought them
+    assert not {s.name for s in STAR_TABLES} & set(names)
+
+
 @pytest.fixture()
 def loaded(spark):
     wh = _warehouse(spark)
