@@ -65,18 +65,22 @@ def retract_events(wh: Warehouse, events: DataFrame, tag: str) -> DataFrame:
     added = dict.fromkeys(names, 0)
     if not wh.committed(tag):
         events = events.select(*STAGING_EVENTS.columns).checkpoint()
-        staged = _copies(wh, "staging_events", events).select("_file", "_row").checkpoint()
-        left = wh.located("staging_events").join(staged, ["_file", "_row"], "left_anti")
-        times = events.select(F.col("ts").alias("ts_raw")).subtract(left.select("ts"))
+        about = ["user_id", "first_name", "last_name", "gender", "ts", "level"]
+        staged = _copies(wh, "staging_events", events).select("_file", "_row", *about).checkpoint()
+        # What is left is told by values: rows needn't be matched by their places, which are long paths.
+        stored_events = wh.read("staging_events").select(*about)
+        times_left = stored_events.select("ts").exceptAll(staged.select("ts"))
+        times = events.select(F.col("ts").alias("ts_raw")).subtract(times_left)
 
         touched = events.select(F.col("user_id").alias("_user")).distinct()
         same = F.col("user_id").eqNullSafe(F.col("_user"))
-        users = star.dim_users(left.join(touched, same, "left_semi")).checkpoint()
+        left = stored_events.join(touched, same, "left_semi").exceptAll(staged.select(*about))
+        users = star.dim_users(left).checkpoint()
         stored = wh.located("users").join(touched, same, "left_semi")
         as_now = [stored[c].eqNullSafe(users[c]) for c in users.columns]
         new_users = users.subtract(wh.read("users"))
         places = {
-            "staging_events": staged,
+            "staging_events": staged.select("_file", "_row"),
             "songplays": _copies(wh, "songplays", star.songplay_rows(events, wh.read("staging_songs"))),
             "users": stored.join(users, as_now, "left_anti"),
             "time": wh.located("time").join(times, "ts_raw", "left_semi"),

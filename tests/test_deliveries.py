@@ -164,3 +164,28 @@ def test_a_retracted_delivery_was_never_loaded(spark, nightly):
     assert FACT_COLUMNS and got["songplays"].rows_after == wh.read("songplays").count()
     again = erasure.retract_events(wh, events, "phones").collect()
     assert all(r.rows_before == r.rows_after and r.rows_new == 0 for r in again)
+
+
+def test_retraction_of_repeated_and_empty_events(spark):
+    # made-up events: two equal ones of which one goes, and a listener without id, name or time
+    schema = STAGING_TABLES[0].schema
+    row = lambda **known: tuple(known.get(c) for c in schema.names)
+    twice, odd = row(user_id="1", ts=5, level="paid", page="Home"), row(page="Home")
+    older, newer = row(user_id="2", ts=6, level="free", page="Home"), row(user_id="2", ts=7, level="paid", page="Home")
+    wh = _warehouse(spark)
+    wh.create_tables([*STAGING_TABLES, *STAR_TABLES])
+    wh.append("staging_events", spark.createDataFrame([twice, twice, odd, older, newer], schema))
+    events = wh.read("staging_events")
+    wh.append("users", star.dim_users(events))
+    wh.append("time", star.dim_time(events))
+    erasure.retract_events(wh, spark.createDataFrame([twice, odd, newer], schema), "some")
+    assert spark_bag(wh.read("staging_events")) == Counter([twice, older])
+    assert {(r.user_id, r.level) for r in wh.read("users").collect()} == {("1", "paid"), ("2", "free")}
+    assert {r.ts_raw for r in wh.read("time").collect()} == {None, 5, 6}
+
+
+def test_retraction_sorts_no_events_by_place(spark, loaded, monkeypatch):
+    plans, build = [], star.dim_users
+    monkeypatch.setattr(star, "dim_users", lambda left: plans.append(left._jdf.queryExecution().executedPlan().toString()) or build(left))
+    erasure.retract_events(loaded, loaded.read("staging_events").limit(5), "five")
+    assert plans and "_row" not in plans[0].split("Scan parquet")[0]
